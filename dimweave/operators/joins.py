@@ -1,0 +1,29 @@
+"""Lookup joins that broadcast the lookup side only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``facts`` to ``lookup``; broadcast ``lookup`` when it has at most ``max_rows`` rows.
+
+    Counting the lookup costs one small job and proves the bound; beyond it
+    the join is left to Spark's shuffle join, which adaptive execution can
+    still turn into a broadcast or split for skew at run time.
+    """
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and lookup.limit(max_rows + 1).count() <= max_rows:
+        return facts.join(F.broadcast(lookup), on, how)
+    return facts.join(lookup, on, how)
