@@ -17,14 +17,16 @@ from dimweave.functions.bands import QUALITY_BANDS, QUALITY_DEFAULT, band, round
 
 
 def _sort_items_desc(items: Column, field: str) -> Column:
-    """Sort an array of structs by ``field`` descending, nulls first."""
+    """Sort an array of structs by ``field`` descending, nulls first; ties are broken by
+    the whole struct ascending (nulls first), so the order is reproducible."""
     return F.array_sort(
         items,
-        lambda a, b: F.when(a[field].isNull() & b[field].isNull(), 0)
-        .when(a[field].isNull(), -1)
-        .when(b[field].isNull(), 1)
+        lambda a, b: F.when(a[field].isNull() & b[field].isNotNull(), -1)
+        .when(a[field].isNotNull() & b[field].isNull(), 1)
         .when(a[field] > b[field], -1)
         .when(a[field] < b[field], 1)
+        .when(a < b, -1)
+        .when(a > b, 1)
         .otherwise(0),
     )
 
@@ -79,7 +81,8 @@ def cumulate_backfill(
 
     ``rollup`` holds one row per (key, period) with ``items`` (already ordered
     within the period), ``klass`` (null when the period has no measure) and
-    ``label``.  ``through`` defaults to the greatest period plus one, the
+    ``label``.  Class and label carry their latest non-null value forward, as
+    repeated :func:`cumulate_step` calls would.  ``through`` defaults to the greatest period plus one, the
     period after the last in which nobody is active.  ``first`` limits the
     emitted periods to those at or after it (the history still counts).
     """
@@ -92,7 +95,7 @@ def cumulate_backfill(
     hist = rollup.where(F.col(period) <= through).select(
         key,
         period,
-        label,
+        F.last(label, ignorenulls=True).over(running).alias(label),
         F.flatten(F.reverse(F.collect_list(items).over(running))).alias(items),
         F.last(klass, ignorenulls=True).over(running).alias(klass),
         F.coalesce(F.lead(period).over(w) - 1, through).alias("_until"),
@@ -177,7 +180,7 @@ def cumulate_as_of(
     upto = rollup.where(F.col(period) <= F.lit(as_of))
     g = upto.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct(F.col(period).alias("p"), F.col(items).alias("i"))), asc=False).alias("_h"),
-        F.max_by(label, period).alias(label),
+        F.max_by(label, F.when(F.col(label).isNotNull(), F.col(period))).alias(label),
         F.max_by(klass, F.when(F.col(klass).isNotNull(), F.col(period))).alias(klass),
         F.max(period).alias("_last"),
     )

@@ -54,4 +54,4 @@ def rank_desc(df: DataFrame, value: str, rank_name: str = "rank", buckets: int |
     ranked = ranked.crossJoin(F.broadcast(total)).withColumn(
         rank_name, F.coalesce(F.col(rank_name), (F.col("_t") + 1).cast("int"))
     ).drop("_t")
-    return ranked.orderBy(F.col(value).desc_nulls_last())
+    return ranked.select(*df.columns, rank_name).orderBy(F.col(value).desc_nulls_last())

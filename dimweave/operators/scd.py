@@ -63,12 +63,13 @@ def scd2_backfill(
     version: str = "current_year",
 ) -> DataFrame:
     """Collapse each streak of unchanged ``tracked`` values up to ``as_of`` into one row
-    ``[start, end]``, stamped with ``version = as_of``.  ``label`` is carried as one
-    of the values it takes within the run."""
+    ``[start, end]``, stamped with ``version = as_of``.  ``label`` is carried as the
+    latest non-null value it takes within the run."""
     upto = snapshots.where(F.col(period) <= F.lit(as_of))
     keep = [label] if label else []
     streaks = change_streaks(upto, keys, period, tracked, keep=keep)
-    aggs = [F.max_by(label, period).alias(label)] if label else []
+    # the run's latest non-null label
+    aggs = [F.max_by(label, F.when(F.col(label).isNotNull(), F.col(period))).alias(label)] if label else []
     out = streaks.groupBy(*keys, "streak_identifier", *tracked).agg(
         *aggs,
         F.min(period).alias(start),

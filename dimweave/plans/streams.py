@@ -1,6 +1,6 @@
 """The streaming jobs run over whole input tables, to completion.
 
-Each function streams ``<root>/<table>.parquet`` through its job with an
+Each function streams the file ``<root>/<table>.parquet`` through its job with an
 ``availableNow`` trigger into a fresh folder under the checkpoint
 directory, then returns the sink as a DataFrame.
 """
@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimweave.sources.tables import read_table, table_path
+from dimweave.sources.tables import read_table
 from dimweave.sources.workspace import run_folder
 from dimweave.streaming import jobs
 
 
 def stream_web_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    run = jobs.quarantine_event_times(spark, table_path(root, "web_events"), run_folder(spark, "stream-quarantine"))
+    run = jobs.quarantine_event_times(
+        spark, root, run_folder(spark, "stream-quarantine"), pattern="web_events.parquet"
+    )
     cols = ["url", "referrer", "user_id", "device_id", "host", "event_time", "reason"]
     return spark.read.parquet(run.sink("quarantine")).select(*cols)
 
@@ -23,18 +25,21 @@ def stream_web_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def stream_user_browser_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     run = jobs.user_browser_days(
         spark,
-        table_path(root, "web_events"),
+        root,
         read_table(spark, root, "devices"),
         run_folder(spark, "stream-user-browser-days"),
+        pattern="web_events.parquet",
     )
     return spark.read.parquet(run.sink("user_browser_days")).select("user_id", "browser_type", "day")
 
 
 def stream_hosts_cumulated(spark: SparkSession, root: str) -> DataFrame:
-    run = jobs.host_datelists(spark, table_path(root, "web_events"), run_folder(spark, "stream-host-datelists"))
+    run = jobs.host_datelists(spark, root, run_folder(spark, "stream-host-datelists"), pattern="web_events.parquet")
     return jobs.read_host_datelists(spark, run)
 
 
 def stream_game_details_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    run = jobs.dedupe_game_details(spark, table_path(root, "game_details"), run_folder(spark, "stream-box-scores"))
+    run = jobs.dedupe_game_details(
+        spark, root, run_folder(spark, "stream-box-scores"), pattern="game_details.parquet"
+    )
     return spark.read.parquet(run.sink("game_details"))

@@ -1,7 +1,8 @@
 """Streaming jobs over request and box-score tables.
 
-``source`` is a Parquet file or folder; new files appearing under a folder
-are picked up by later triggers.  ``out`` is a folder that holds the sinks
+``source`` is a folder of Parquet files; ``pattern`` (a file-name glob)
+narrows it to one table's files.  Files appearing in the folder later are
+picked up by later triggers.  ``out`` is a folder that holds the sinks
 and checkpoints of one job; rerunning a job with the same ``out`` resumes
 where it stopped.
 """
@@ -31,8 +32,12 @@ class StreamRun:
         return f"{self.out.rstrip('/')}/_checkpoints/{name}"
 
 
-def _stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None) -> DataFrame:
+def _stream(
+    spark: SparkSession, source: str, table: str, files_per_trigger: int | None, pattern: str | None = None
+) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
@@ -45,13 +50,18 @@ def _run(query_builder, available_now: bool) -> None:
 
 
 def quarantine_event_times(
-    spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+    pattern: str | None = None,
 ) -> StreamRun:
     """Route requests with a missing or malformed event_time to ``quarantine`` (with a
     reason) and the valid ones, with their day, to ``valid``.  Both sinks are file
     sinks, whose commit log makes each micro-batch land exactly once."""
     run = StreamRun(out)
-    ev = _stream(spark, source, "web_events", files_per_trigger)
+    ev = _stream(spark, source, "web_events", files_per_trigger, pattern)
     ok = event_time_valid("event_time")
     bad = ev.where(~ok).withColumn("reason", event_time_problem("event_time"))
     good = ev.where(ok).withColumn("day", event_day("event_time"))
@@ -73,6 +83,7 @@ def user_browser_days(
     out: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
+    pattern: str | None = None,
 ) -> StreamRun:
     """Emit each distinct (user_id, browser_type, day) once, however late its rows come.
 
@@ -81,7 +92,7 @@ def user_browser_days(
     """
     run = StreamRun(out)
     lookup = devices.where(F.col("browser_type").isNotNull()).select("device_id", "browser_type").distinct()
-    ev = _stream(spark, source, "web_events", files_per_trigger)
+    ev = _stream(spark, source, "web_events", files_per_trigger, pattern)
     counted = ev.where(
         event_time_valid("event_time") & F.col("user_id").isNotNull() & F.col("device_id").isNotNull()
     ).select("user_id", "device_id", event_day("event_time").alias("day"))
@@ -100,7 +111,12 @@ def user_browser_days(
 
 
 def host_datelists(
-    spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+    pattern: str | None = None,
 ) -> StreamRun:
     """Keep every host's list of active days current.
 
@@ -111,7 +127,7 @@ def host_datelists(
     :func:`read_host_datelists` reads the newest list of every host.
     """
     run = StreamRun(out)
-    ev = _stream(spark, source, "web_events", files_per_trigger)
+    ev = _stream(spark, source, "web_events", files_per_trigger, pattern)
     days = ev.where(event_time_valid("event_time") & F.col("host").isNotNull()).select(
         "host", event_day("event_time").alias("day")
     )
@@ -146,12 +162,17 @@ def read_host_datelists(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def dedupe_game_details(
-    spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+    pattern: str | None = None,
 ) -> StreamRun:
     """Emit one box-score row per (game_id, team_id, player_id), null equal to null;
     the keys seen so far live in the checkpoint, so a key is never emitted twice."""
     run = StreamRun(out)
-    details = _stream(spark, source, "game_details", files_per_trigger)
+    details = _stream(spark, source, "game_details", files_per_trigger, pattern)
     _run(
         details.dropDuplicates(["game_id", "team_id", "player_id"])
         .writeStream.format("parquet")
