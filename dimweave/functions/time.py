@@ -3,8 +3,9 @@
 A valid event time is ``YYYY-MM-DD``, a space or ``T``, ``HH:MM:SS``, then
 optionally ``.`` and one to six digits, with nothing else, and it must name a
 real calendar date and time of day.  Shape is checked with a regular
-expression; calendar validity with Spark's strict datetime parser, whose
-``try_`` form yields null instead of raising under ANSI mode.
+expression; calendar validity (month lengths, leap years, hours below 24,
+minutes and seconds below 60) with a ``try_cast`` to ``timestamp_ntz``, which
+yields null instead of raising under ANSI mode.
 """
 
 from __future__ import annotations
@@ -23,17 +24,13 @@ def _as_column(c: Column | str) -> Column:
 def event_time_valid(c: Column | str) -> Column:
     """True for a well-formed, real date and time; false otherwise, also for null."""
     c = _as_column(c)
-    parsed = F.try_to_timestamp(
-        F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8)),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
-    )
-    return F.coalesce(c.rlike(EVENT_TIME_SHAPE) & parsed.isNotNull(), F.lit(False))
+    return F.coalesce(c.rlike(EVENT_TIME_SHAPE) & c.try_cast("timestamp_ntz").isNotNull(), F.lit(False))
 
 
 def event_day(c: Column | str) -> Column:
     """The date part of a valid event time, null for an invalid one."""
     c = _as_column(c)
-    return F.when(event_time_valid(c), F.to_date(F.substring(c, 1, 10)))
+    return F.when(c.rlike(EVENT_TIME_SHAPE), c.try_cast("timestamp_ntz").cast("date"))
 
 
 def event_time_problem(c: Column | str) -> Column:

@@ -56,19 +56,30 @@ def datelist_backfill(
 ) -> DataFrame:
     """Every daily snapshot from each key's first active day through ``through``.
 
-    ``activity`` holds distinct (keys, day) rows.  ``first``/``last`` bound
-    the emitted snapshot days, so a backfill can be written in chunks.
+    ``activity`` holds (keys, day) rows.  Each key's distinct days are
+    collected once; each active day then starts a run of snapshot days up to
+    the next active day, and every snapshot of the run holds the same suffix
+    of the newest-first list (a ``slice``, no per-element lambda).
+    ``first``/``last`` bound the emitted snapshot days, so a backfill can be
+    written in chunks.
     """
     through = _as_col(through)
-    per_key = _key_days(activity.where(F.col(day) <= through), keys, day)
-    lo = F.col("_first") if first is None else F.greatest(F.col("_first"), _as_col(first))
-    hi = through if last is None else F.least(through, _as_col(last))
-    snap = per_key.where(lo <= hi).select(*keys, "_days", F.explode(F.sequence(lo, hi)).alias(out_day))
-    return snap.select(
+    per_key = activity.where(F.col(day) <= through).groupBy(*keys).agg(
+        F.sort_array(F.collect_set(day)).alias("_asc")
+    )
+    runs = per_key.select(
+        *keys, "_asc", F.reverse("_asc").alias("_desc"), F.size("_asc").alias("_n"), F.posexplode("_asc").alias("_i", "_d")
+    )
+    runs = runs.select(
         *keys,
-        F.filter("_days", lambda d: d <= F.col(out_day)).alias(list_name),
-        out_day,
+        F.slice("_desc", F.col("_n") - F.col("_i"), F.col("_i") + 1).alias(list_name),
+        F.col("_d").alias("_lo"),
+        F.coalesce(F.date_sub(F.get("_asc", F.col("_i") + 1), 1), through).alias("_hi"),
     )
+    lo = F.col("_lo") if first is None else F.greatest(F.col("_lo"), _as_col(first))
+    hi = F.col("_hi") if last is None else F.least(F.col("_hi"), _as_col(last))
+    snap = runs.where(lo <= hi).select(*keys, list_name, F.explode(F.sequence(lo, hi)).alias(out_day))
+    return snap.select(*keys, list_name, out_day)
 
 
 def datelist_as_of(

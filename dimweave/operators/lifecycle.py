@@ -61,7 +61,7 @@ def lifecycle_backfill(
         period,
         F.lag(period).over(w).alias("_prev"),
         F.coalesce(previous_period(F.lead(period).over(w), dtype), through).alias("_until"),
-        F.min(period).over(Window.partitionBy(*keys)).alias(first_name),
+        F.min(period).over(w).alias(first_name),
     )
     exploded = runs.select(
         *keys,

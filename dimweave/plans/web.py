@@ -213,12 +213,7 @@ def user_lifecycle_states(spark: SparkSession, root: str) -> DataFrame:
     """Day-by-day lifecycle state of every user through the day after the last event day."""
     valid = valid_events(events(spark, root))
     through = F.date_add(last_event_day(valid), 1)
-    act = (
-        valid.where(F.col("user_id").isNotNull())
-        .select("user_id", "day")
-        .distinct()
-        .select(decimal_text("user_id").alias("user_id"), "day")
-    )
+    act = valid.where(F.col("user_id").isNotNull()).select(decimal_text("user_id").alias("user_id"), "day")
     out = lifecycle_backfill(
         act,
         ["user_id"],
