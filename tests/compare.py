@@ -55,3 +55,15 @@ def compare(spark_df, root: str, sql: str) -> tuple[bool, str]:
     only_s = list((a - b).elements())[:3]
     only_d = list((b - a).elements())[:3]
     return False, f"spark={len(srows)} duckdb={len(drows)}; only spark: {only_s}; only duckdb: {only_d}"
+
+
+def same_rows(left, right) -> tuple[bool, str]:
+    """(equal, message) for two Spark DataFrames as multisets of rows, by column name."""
+    cols = list(left.columns)
+    if sorted(cols) != sorted(right.columns):
+        return False, f"columns differ: {left.columns} vs {right.columns}"
+    a = Counter(norm(tuple(r)) for r in left.select(*cols).collect())
+    b = Counter(norm(tuple(r)) for r in right.select(*cols).collect())
+    if a == b:
+        return True, "equal"
+    return False, f"only left: {list((a - b).elements())[:3]}; only right: {list((b - a).elements())[:3]}"
