@@ -76,6 +76,7 @@ def cumulate_backfill(
     klass: str = "quality_class",
     out_period: str = "current_year",
     first: Column | int | None = None,
+    last: Column | int | None = None,
 ) -> DataFrame:
     """Every snapshot from each entity's first period through ``through``.
 
@@ -84,7 +85,8 @@ def cumulate_backfill(
     ``label``.  Class and label carry their latest non-null value forward, as
     repeated :func:`cumulate_step` calls would.  ``through`` defaults to the greatest period plus one, the
     period after the last in which nobody is active.  ``first`` limits the
-    emitted periods to those at or after it (the history still counts).
+    emitted periods to those at or after it (the history still counts) and
+    ``last`` to those at or before it, so a backfill can be written in chunks.
     """
     if through is None:
         through = rollup.select(F.max(period) + 1).scalar()
@@ -110,6 +112,8 @@ def cumulate_backfill(
     )
     if first is not None:
         out = out.where(F.col(out_period) >= (F.lit(first) if isinstance(first, int) else first))
+    if last is not None:
+        out = out.where(F.col(out_period) <= (F.lit(last) if isinstance(last, int) else last))
     return out.select(
         key,
         label,

@@ -20,7 +20,7 @@ from dimweave.operators.lifecycle import (
 from dimweave.operators.ranking import rank_desc
 from dimweave.operators.scd import scd2_backfill, scd2_increment
 from dimweave.operators.summary import summarize
-from dimweave.sources.periods import write_periods
+from dimweave.sources.periods import read_period, run_resumable_backfill, write_periods
 from dimweave.sources.tables import read_table
 from dimweave.sources.workspace import run_folder
 
@@ -303,3 +303,54 @@ def players_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def players_scoring_class_domain_violations(spark: SparkSession, root: str) -> DataFrame:
     return check_domain(players(spark, root), "scoring_class", QUALITY_LABELS, keep=["player_name", "current_season"])
+
+
+# ------------------------------------------------------------- table jobs
+
+
+def store_game_details_dedupe(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the deduplicated box scores as a table and return it."""
+    game_details_dedupe(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_player_states(spark: SparkSession, root: str, path: str, chunk: int = 16) -> list:
+    """Write player_state_change partitioned by current_season, resumably."""
+    seasons = player_seasons(spark, root)
+    lo, hi = seasons.agg(
+        F.min(F.when(F.col("player_name").isNotNull(), F.col("season"))), F.max("season")
+    ).first()
+    if lo is None:
+        return []
+
+    def build(first, last):
+        out = lifecycle_backfill(seasons, ["player_name"], "season", through=hi + 1)
+        return out.where(F.col("current_season").between(first, last)).select(*STATE_COLUMNS)
+
+    return run_resumable_backfill(spark, build, list(range(lo, hi + 2)), path, "current_season", chunk)
+
+
+def advance_player_states(spark: SparkSession, root: str, path: str, season: int) -> DataFrame:
+    """Read the ``season - 1`` folder and that season's log; replace the ``season`` folder."""
+    prev = read_period(spark, path, "current_season", season - 1)
+    now = player_seasons(spark, root).where((F.col("season") == F.lit(season)) & F.col("player_name").isNotNull())
+    write_periods(lifecycle_step(prev, now, ["player_name"], season).select(*STATE_COLUMNS), path, "current_season")
+    return read_period(spark, path, "current_season", season)
+
+
+def store_player_history(spark: SparkSession, root: str, path: str, season: int = HISTORY_SEASON) -> DataFrame:
+    """Write the players type-2 history as its ``current_season = season`` version."""
+    write_periods(players_history_scd_backfill(spark, root, season), path, "current_season")
+    return read_period(spark, path, "current_season", season)
+
+
+def advance_player_history(spark: SparkSession, root: str, path: str, season: int) -> DataFrame:
+    """Read version ``season - 1``, write version ``season`` beside it, return it."""
+    hist = read_period(spark, path, "current_season", season - 1)
+    now = _named_players(spark, root).where(F.col("current_season") == F.lit(season))
+    nxt = scd2_increment(
+        hist, now, ["player_name"], PLAYER_TRACKED, season, start="start_season", end="end_season",
+        version="current_season",
+    ).select(*PLAYER_SCD_COLUMNS)
+    write_periods(nxt, path, "current_season")
+    return read_period(spark, path, "current_season", season)

@@ -17,7 +17,7 @@ from dimweave.operators.dedupe import distinct_rows
 from dimweave.operators.joins import lookup_join
 from dimweave.operators.lifecycle import lifecycle_backfill
 from dimweave.operators.scd import change_streaks, scd2_backfill, scd2_diff, scd2_increment
-from dimweave.sources.periods import read_period, write_periods, write_version
+from dimweave.sources.periods import read_period, run_resumable_backfill, write_periods, write_version
 from dimweave.sources.tables import read_table
 from dimweave.sources.workspace import run_folder
 
@@ -211,3 +211,36 @@ def actors_quality_class_domain_violations(spark: SparkSession, root: str) -> Da
 def actors_history_scd_tiling_violations(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(store_actor_history(spark, root))
     return check_tiling(stored, "actorid")
+
+
+# ------------------------------------------------------------- table jobs
+
+
+def write_actors(spark: SparkSession, root: str, path: str, chunk: int = 16) -> list:
+    """Write the actor dimension partitioned by current_year, ``chunk`` years per job.
+
+    Committed years are recorded, so a rerun after a stop resumes with the
+    first year not yet written; each year's folder is replaced as a whole.
+    Returns the years written by this call.
+    """
+    cr = keyed_credits(spark, root)
+    lo, hi = cr.agg(F.min("year"), F.max("year")).first()
+    if lo is None:
+        return []
+    rollup = yearly_rollup(cr)
+
+    def build(first, last):
+        return cumulate_backfill(rollup, "actorid", "year", through=hi + 1, first=first, last=last).select(
+            *ACTOR_COLUMNS
+        )
+
+    return run_resumable_backfill(spark, build, list(range(lo, hi + 2)), path, "current_year", chunk)
+
+
+def advance_actors(spark: SparkSession, root: str, path: str, year: int) -> DataFrame:
+    """Read the ``year - 1`` folder of the stored dimension and that year's credits,
+    replace the ``year`` folder with the next snapshot, and return it."""
+    prev = read_period(spark, path, "current_year", year - 1)
+    today = yearly_rollup(keyed_credits(spark, root).where(F.col("year") == F.lit(year)))
+    write_periods(cumulate_step(prev, today, "actorid", "year", year).select(*ACTOR_COLUMNS), path, "current_year")
+    return read_period(spark, path, "current_year", year)

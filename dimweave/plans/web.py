@@ -26,6 +26,7 @@ from dimweave.operators.activity import (
 from dimweave.operators.dedupe import distinct_rows
 from dimweave.operators.joins import lookup_join
 from dimweave.operators.lifecycle import lifecycle_backfill
+from dimweave.sources.periods import read_period, run_resumable_backfill, write_periods
 from dimweave.sources.tables import read_table
 
 USER_BROWSER = ["user_id", "browser_type"]
@@ -267,3 +268,65 @@ def host_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list("host")).alias("spellings"), F.sum("_n").alias("events"))
         .where(F.size("spellings") >= 2)
     )
+
+
+# ------------------------------------------------------------- table jobs
+
+
+def store_event_times(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
+    """Write the quarantined rows and the valid rows (with their day) as two tables;
+    returns their paths.  The activity jobs read only valid rows."""
+    valid, bad = split_event_times(events(spark, root))
+    bad.write.mode("overwrite").parquet(f"{out}/web_events_quarantine")
+    valid.write.mode("overwrite").parquet(f"{out}/web_events_valid")
+    return f"{out}/web_events_quarantine", f"{out}/web_events_valid"
+
+
+def _write_datelists(spark, valid, act, keys, list_name, cols, path, chunk) -> list:
+    lo, hi = valid.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
+        return []
+    through = hi + datetime.timedelta(days=1)
+    days = [lo + datetime.timedelta(days=i) for i in range((through - lo).days + 1)]
+
+    def build(first, last):
+        return datelist_backfill(act, keys, through, list_name=list_name, first=first, last=last).select(*cols)
+
+    return run_resumable_backfill(spark, build, days, path, "today_date", chunk)
+
+
+USER_DEVICE_COLUMNS = ["user_id", "device_activity_datelist", "today_date", "browser_type"]
+HOST_COLUMNS = ["host", "host_activity_datelist", "today_date"]
+
+
+def write_user_devices(spark: SparkSession, root: str, path: str, chunk: int = 8) -> list:
+    """Write user_devices_cumulated partitioned by today_date, resumably; returns the
+    days written by this call."""
+    valid = valid_events(events(spark, root))
+    act = user_browser_days(valid, devices(spark, root))
+    return _write_datelists(
+        spark, valid, act, USER_BROWSER, "device_activity_datelist", USER_DEVICE_COLUMNS, path, chunk
+    )
+
+
+def write_hosts(spark: SparkSession, root: str, path: str, chunk: int = 8) -> list:
+    """Write hosts_cumulated partitioned by today_date, resumably."""
+    valid = valid_events(events(spark, root))
+    return _write_datelists(spark, valid, host_days(valid), ["host"], "host_activity_datelist", HOST_COLUMNS, path, chunk)
+
+
+def advance_user_devices(spark: SparkSession, root: str, path: str, day: datetime.date) -> DataFrame:
+    """Read the day-before folder and ``day``'s events; replace the ``day`` folder."""
+    prev = read_period(spark, path, "today_date", day - datetime.timedelta(days=1))
+    today = user_browser_days(events_of_day(events(spark, root), day), devices(spark, root))
+    out = datelist_step(prev, today, USER_BROWSER, day, list_name="device_activity_datelist")
+    write_periods(out.select(*USER_DEVICE_COLUMNS), path, "today_date")
+    return read_period(spark, path, "today_date", day)
+
+
+def advance_hosts(spark: SparkSession, root: str, path: str, day: datetime.date) -> DataFrame:
+    prev = read_period(spark, path, "today_date", day - datetime.timedelta(days=1))
+    today = host_days(events_of_day(events(spark, root), day))
+    out = datelist_step(prev, today, ["host"], day, list_name="host_activity_datelist")
+    write_periods(out.select(*HOST_COLUMNS), path, "today_date")
+    return read_period(spark, path, "today_date", day)

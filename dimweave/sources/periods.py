@@ -34,11 +34,17 @@ def write_periods(df: DataFrame, path: str, period: str, schema: StructType | No
 
 
 def read_period(spark: SparkSession, path: str, period: str, value, schema: StructType | None = None) -> DataFrame:
-    """Read one period of a partitioned table; the filter prunes to one folder."""
-    reader = spark.read
+    """Read one period of a partitioned table; the filter prunes to one folder.
+
+    The period's folder itself is the input path (with the table root as the
+    base path, so the period column is kept).  Reading it therefore never
+    counts as reading the table root, which the same job may then write other
+    periods of.
+    """
+    reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path).where(F.col(period) == F.lit(value))
+    return reader.parquet(f"{path.rstrip('/')}/{period}={value}").where(F.col(period) == F.lit(value))
 
 
 def write_version(df: DataFrame, path: str, version_col: str) -> None:

@@ -9,9 +9,10 @@ where it stopped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from dimweave.functions.ids import decimal_text
@@ -21,9 +22,19 @@ from dimweave.sources.tables import SCHEMAS
 
 @dataclass
 class StreamRun:
-    """Where a streaming job keeps its outputs and checkpoints."""
+    """Where a streaming job keeps its outputs and checkpoints, and its running queries."""
 
     out: str
+    queries: list[StreamingQuery] = field(default_factory=list)
+
+    def process_available(self) -> None:
+        """Block until every query has processed all input available now."""
+        for q in self.queries:
+            q.processAllAvailable()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
 
     def sink(self, name: str) -> str:
         return f"{self.out.rstrip('/')}/{name}"
@@ -43,10 +54,12 @@ def _stream(
     return reader.parquet(source)
 
 
-def _run(query_builder, available_now: bool) -> None:
+def _run(run: StreamRun, query_builder, available_now: bool) -> None:
+    """Start a query; with ``available_now`` process the input present now and finish."""
     q = query_builder.trigger(availableNow=True).start() if available_now else query_builder.start()
     if available_now:
         q.awaitTermination()
+    run.queries.append(q)
 
 
 def quarantine_event_times(
@@ -67,6 +80,7 @@ def quarantine_event_times(
     good = ev.where(ok).withColumn("day", event_day("event_time"))
     for name, df in (("quarantine", bad), ("valid", good)):
         _run(
+            run,
             df.writeStream.format("parquet")
             .option("path", run.sink(name))
             .option("checkpointLocation", run.checkpoint(name))
@@ -101,6 +115,7 @@ def user_browser_days(
     )
     distinct = rows.dropDuplicates(["user_id", "browser_type", "day"])
     _run(
+        run,
         distinct.writeStream.format("parquet")
         .option("path", run.sink("user_browser_days"))
         .option("checkpointLocation", run.checkpoint("user_browser_days"))
@@ -146,6 +161,7 @@ def host_datelists(
         )
 
     _run(
+        run,
         agg.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", run.checkpoint("host_datelists")),
@@ -174,6 +190,7 @@ def dedupe_game_details(
     run = StreamRun(out)
     details = _stream(spark, source, "game_details", files_per_trigger, pattern)
     _run(
+        run,
         details.dropDuplicates(["game_id", "team_id", "player_id"])
         .writeStream.format("parquet")
         .option("path", run.sink("game_details"))
