@@ -228,18 +228,29 @@ def user_lifecycle_states(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def distinct_estimate(c, lg_k: int):
+    """HyperLogLog estimate of distinct values (DataSketches, ``2 ** lg_k`` buckets).
+
+    The sketch keeps small groups as an exact list of hash coupons and turns
+    into registers only as it grows, so tiny groups are not hurt by register
+    collisions; relative standard error beyond that is about
+    ``1.04 / sqrt(2 ** lg_k)``.  Sketches merge map-side before the shuffle.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
 def host_daily_distinct_users_approx(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per host and day (2% relative sd)."""
+    """Estimated distinct users per host and day (about 1.6% relative error)."""
     valid = valid_events(events(spark, root))
     return (
         valid.where(F.col("host").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("host", "day")
-        .agg(F.approx_count_distinct("user_id", 0.02).cast("double").alias("approx_users"))
+        .agg(distinct_estimate(decimal_text("user_id"), 12).alias("approx_users"))
     )
 
 
 def browser_distinct_users_approx(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per browser over all days (1% relative sd)."""
+    """Estimated distinct users per browser over all days (about 0.8% relative error)."""
     valid = valid_events(events(spark, root))
     ev = (
         valid.where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
@@ -247,9 +258,7 @@ def browser_distinct_users_approx(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     j = lookup_join(ev, browsers(devices(spark, root)), "device_id", "inner")
-    return j.groupBy("browser_type").agg(
-        F.approx_count_distinct(decimal_text("user_id"), 0.01).cast("double").alias("approx_users")
-    )
+    return j.groupBy("browser_type").agg(distinct_estimate(decimal_text("user_id"), 14).alias("approx_users"))
 
 
 def host_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
