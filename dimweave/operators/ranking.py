@@ -6,6 +6,10 @@ value buckets at approximate quantiles.  A value's rank is the number of rows
 in higher buckets (a prefix sum over one row per bucket) plus the rows of
 greater values in its own bucket (a window per bucket).  The bucket bounds are
 fixed literals, so every branch of the plan assigns the same bucket.
+
+The rows to rank are written once as a table in the session's checkpoint
+folder, so the (often expensive) plan that produced them runs once although
+the quantile pass, the size check and the final join all read them.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.operators.joins import lookup_join
+from dimweave.sources.workspace import materialize
 
 
 def rank_desc(df: DataFrame, value: str, rank_name: str = "rank", buckets: int | None = None) -> DataFrame:
@@ -23,6 +28,7 @@ def rank_desc(df: DataFrame, value: str, rank_name: str = "rank", buckets: int |
     spark = df.sparkSession
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    df = materialize(df, "ranked-rows")
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(counts.approxQuantile(value, probs, 0.001))) if probs else []

@@ -14,7 +14,6 @@ from dimweave.functions.bands import QUALITY_LABELS
 from dimweave.operators.checks import check_domain, check_key, check_tiling
 from dimweave.operators.cumulative import cumulate_as_of, cumulate_backfill, cumulate_step, period_rollup
 from dimweave.operators.dedupe import distinct_rows
-from dimweave.operators.joins import lookup_join
 from dimweave.operators.lifecycle import lifecycle_backfill
 from dimweave.operators.scd import change_streaks, scd2_backfill, scd2_diff, scd2_increment
 from dimweave.sources.periods import read_period, run_resumable_backfill, write_periods, write_version
@@ -44,8 +43,14 @@ def yearly_rollup(credits_df: DataFrame) -> DataFrame:
 
 
 def actor_snapshots(credits_df: DataFrame, through=None) -> DataFrame:
-    """All yearly snapshots through ``through`` (default: greatest year plus one)."""
-    return cumulate_backfill(yearly_rollup(credits_df), "actorid", "year", through=through).select(*ACTOR_COLUMNS)
+    """All yearly snapshots through ``through`` (default: greatest year plus one).
+
+    Credits are hash-partitioned by actor id once; the yearly rollup, the
+    per-actor window and everything after it (streaks, history runs) reuse
+    that partitioning, so the whole chain has a single shuffle of credits.
+    """
+    rollup = yearly_rollup(credits_df.repartition("actorid"))
+    return cumulate_backfill(rollup, "actorid", "year", through=through).select(*ACTOR_COLUMNS)
 
 
 def snapshots_through(credits_df: DataFrame, year: int) -> DataFrame:
@@ -149,13 +154,15 @@ def actor_credits_with_class(spark: SparkSession, root: str, year: int = HISTORY
     """Every credit with the class its actor held that year, from the type-2 history.
 
     History rows are expanded to one row per covered year, which turns the
-    interval lookup into an equi-join on (actorid, year).
+    interval lookup into an equi-join on (actorid, year).  The expanded side
+    is derived, so its size is left to adaptive execution to measure at run
+    time: it is broadcast when small, else both sides are shuffled.
     """
     cr = keyed_credits(spark, root)
     years = history_as_of(cr, year).select(
         "actorid", F.explode(F.sequence("start_date", "end_date")).alias("year"), "quality_class"
     )
-    return lookup_join(cr, years, ["actorid", "year"], "left").select(
+    return cr.join(years, ["actorid", "year"], "left").select(
         "actor", "actorid", "film", "year", "votes", "rating", "filmid", "quality_class"
     )
 

@@ -22,7 +22,12 @@ LEDGER = "_ledger"
 
 
 def write_periods(df: DataFrame, path: str, period: str, schema: StructType | None = None) -> None:
-    """Store ``df`` partitioned by ``period``, replacing only the periods it holds."""
+    """Store ``df`` partitioned by ``period``, replacing only the periods it holds.
+
+    No shuffle is added before the write: each task writes one file per
+    period it holds, which at scale gives files of about
+    ``output size / (tasks x periods)``.
+    """
     if schema is not None:
         df = df.to(schema)
     (
