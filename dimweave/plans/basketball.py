@@ -205,7 +205,8 @@ def player_state_change(spark: SparkSession, root: str) -> DataFrame:
 
 def player_state_change_step(spark: SparkSession, root: str, season: int = HISTORY_SEASON + 1) -> DataFrame:
     seasons = player_seasons(spark, root)
-    prev = lifecycle_as_of(seasons, ["player_name"], "season", season - 1)
+    top = seasons.select(F.max("season") + 1).scalar()
+    prev = lifecycle_as_of(seasons, ["player_name"], "season", season - 1).where(F.lit(season - 1) <= top)
     now = seasons.where((F.col("season") == F.lit(season)) & F.col("player_name").isNotNull())
     return lifecycle_step(prev, now, ["player_name"], season).select(*STATE_COLUMNS)
 

@@ -133,13 +133,19 @@ def hosts_cumulated(spark: SparkSession, root: str) -> DataFrame:
     return snap.select("host", "host_activity_datelist", "today_date")
 
 
+def _snapshot_exists(valid: DataFrame, day: datetime.date):
+    """True when ``day`` is within the daily snapshots (at most the day after the last event day)."""
+    return F.lit(day) <= F.date_add(last_event_day(valid), 1)
+
+
 def user_devices_cumulated_step(spark: SparkSession, root: str, day: datetime.date = SNAPSHOT_DAY) -> DataFrame:
     """The snapshot of ``day`` from the snapshot of the day before and ``day``'s events."""
     ev, dev = events(spark, root), devices(spark, root)
     before = day - datetime.timedelta(days=1)
+    valid = valid_events(ev)
     prev = datelist_as_of(
-        user_browser_days(valid_events(ev), dev), USER_BROWSER, before, list_name="device_activity_datelist"
-    )
+        user_browser_days(valid, dev), USER_BROWSER, before, list_name="device_activity_datelist"
+    ).where(_snapshot_exists(valid, before))
     today = user_browser_days(events_of_day(ev, day), dev)
     out = datelist_step(prev, today, USER_BROWSER, day, list_name="device_activity_datelist")
     return out.select("user_id", "device_activity_datelist", "today_date", "browser_type")
@@ -148,7 +154,10 @@ def user_devices_cumulated_step(spark: SparkSession, root: str, day: datetime.da
 def hosts_cumulated_step(spark: SparkSession, root: str, day: datetime.date = SNAPSHOT_DAY) -> DataFrame:
     ev = events(spark, root)
     before = day - datetime.timedelta(days=1)
-    prev = datelist_as_of(host_days(valid_events(ev)), ["host"], before, list_name="host_activity_datelist")
+    valid = valid_events(ev)
+    prev = datelist_as_of(host_days(valid), ["host"], before, list_name="host_activity_datelist").where(
+        _snapshot_exists(valid, before)
+    )
     today = host_days(events_of_day(ev, day))
     out = datelist_step(prev, today, ["host"], day, list_name="host_activity_datelist")
     return out.select("host", "host_activity_datelist", "today_date")
@@ -156,8 +165,11 @@ def hosts_cumulated_step(spark: SparkSession, root: str, day: datetime.date = SN
 
 def datelist_int(spark: SparkSession, root: str, day: datetime.date = SNAPSHOT_DAY) -> DataFrame:
     """Activity bitmask of each user-browser date list as of ``day``."""
-    act = user_browser_days(valid_events(events(spark, root)), devices(spark, root))
-    snap = datelist_as_of(act, USER_BROWSER, day, list_name="device_activity_datelist")
+    valid = valid_events(events(spark, root))
+    act = user_browser_days(valid, devices(spark, root))
+    snap = datelist_as_of(act, USER_BROWSER, day, list_name="device_activity_datelist").where(
+        _snapshot_exists(valid, day)
+    )
     return datelist_bitmask(snap, "device_activity_datelist").select(
         "user_id",
         "browser_type",
@@ -170,7 +182,10 @@ def datelist_int(spark: SparkSession, root: str, day: datetime.date = SNAPSHOT_D
 
 
 def host_datelist_int(spark: SparkSession, root: str, day: datetime.date = SNAPSHOT_DAY) -> DataFrame:
-    snap = datelist_as_of(host_days(valid_events(events(spark, root))), ["host"], day, list_name="host_activity_datelist")
+    valid = valid_events(events(spark, root))
+    snap = datelist_as_of(host_days(valid), ["host"], day, list_name="host_activity_datelist").where(
+        _snapshot_exists(valid, day)
+    )
     return datelist_bitmask(snap, "host_activity_datelist").select(
         "host", "today_date", "host_activity_datelist", "datelist_int_binary", "cnt_active_dates", "datelist_int"
     )
