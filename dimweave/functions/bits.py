@@ -36,3 +36,13 @@ def popcount_low(bits: Column, width: int = 32) -> Column:
     """Number of set bits among the low ``width`` bits."""
     mask = (1 << width) - 1
     return F.bit_count(bits.bitwiseAND(F.lit(mask).cast("long"))).cast("long")
+
+
+def age_mask(max_age: int, top_bit: int = 32) -> int:
+    """Bits of ages 0 to ``max_age`` inclusive, with age ``a`` at bit ``top_bit - a``."""
+    return sum(1 << (top_bit - a) for a in range(0, max_age + 1))
+
+
+def active_within(bits: Column, days: int, top_bit: int = 32) -> Column:
+    """True when the bitmask has activity in the ``days`` days ending on its snapshot day."""
+    return bits.bitwiseAND(F.lit(age_mask(days - 1, top_bit)).cast("long")) != F.lit(0).cast("long")

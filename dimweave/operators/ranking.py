@@ -55,9 +55,8 @@ def rank_desc(df: DataFrame, value: str, rank_name: str = "rank", buckets: int |
     value_rank = within.join(F.broadcast(offsets), "_b").select(
         value, (F.col("_off") + F.col("_before") + 1).cast("int").alias(rank_name)
     )
-    total = per_bucket.select(F.coalesce(F.sum("_bn"), F.lit(0)).alias("_t"))
-    ranked = lookup_join(df, value_rank, value, "left")
-    ranked = ranked.crossJoin(F.broadcast(total)).withColumn(
-        rank_name, F.coalesce(F.col(rank_name), (F.col("_t") + 1).cast("int"))
-    ).drop("_t")
+    total = per_bucket.select(F.coalesce(F.sum("_bn"), F.lit(0))).scalar()
+    ranked = lookup_join(df, value_rank, value, "left").withColumn(
+        rank_name, F.coalesce(F.col(rank_name), (total + 1).cast("int"))
+    )
     return ranked.select(*df.columns, rank_name).orderBy(F.col(value).desc_nulls_last())

@@ -3,7 +3,7 @@ and the type-2 history of the players snapshot."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimweave.functions.bands import QUALITY_LABELS
@@ -355,3 +355,21 @@ def advance_player_history(spark: SparkSession, root: str, path: str, season: in
     ).select(*PLAYER_SCD_COLUMNS)
     write_periods(nxt, path, "current_season")
     return read_period(spark, path, "current_season", season)
+
+
+def team_season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Teams ranked by wins within each season (ties share a rank), with the win share.
+
+    The window is partitioned by season over one row per team and season, so
+    each window partition holds only that season's teams.
+    """
+    wins = team_season_wins(spark, root)
+    w = Window.partitionBy("season").orderBy(F.col("wins").desc())
+    return wins.select(
+        "season",
+        "team_id",
+        "games_played",
+        "wins",
+        F.when(F.col("games_played") > 0, F.col("wins") / F.col("games_played")).alias("win_share"),
+        F.rank().over(w).alias("rank"),
+    )

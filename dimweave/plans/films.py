@@ -251,3 +251,16 @@ def advance_actors(spark: SparkSession, root: str, path: str, year: int) -> Data
     today = yearly_rollup(keyed_credits(spark, root).where(F.col("year") == F.lit(year)))
     write_periods(cumulate_step(prev, today, "actorid", "year", year).select(*ACTOR_COLUMNS), path, "current_year")
     return read_period(spark, path, "current_year", year)
+
+
+def actor_quality_transitions(spark: SparkSession, root: str, year: int = HISTORY_YEAR) -> DataFrame:
+    """Per year up to ``year``: how many actors moved from one quality class to another
+    since the year before (both classes known and different)."""
+    streaks = actor_change_streaks(spark, root, year)
+    moved = streaks.where(
+        F.col("previous_quality_class").isNotNull()
+        & F.col("quality_class").isNotNull()
+        & (F.col("previous_quality_class") != F.col("quality_class"))
+    )
+    return moved.groupBy("current_year", F.col("previous_quality_class").alias("from_class"),
+                         F.col("quality_class").alias("to_class")).agg(F.count(F.lit(1)).alias("actors"))

@@ -13,6 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimweave.functions.bits import active_within
 from dimweave.functions.ids import decimal_text
 from dimweave.functions.time import event_day, event_time_problem, event_time_valid
 from dimweave.operators.activity import (
@@ -354,3 +355,17 @@ def advance_hosts(spark: SparkSession, root: str, path: str, day: datetime.date)
     out = datelist_step(prev, today, ["host"], day, list_name="host_activity_datelist")
     write_periods(out.select(*HOST_COLUMNS), path, "today_date")
     return read_period(spark, path, "today_date", day)
+
+
+def browser_active_users(spark: SparkSession, root: str, day: datetime.date = SNAPSHOT_DAY) -> DataFrame:
+    """Per browser: users active on ``day``, in the 7 days and in the 28 days ending on it.
+
+    Read off each user-browser bitmask with one bit mask per window, the way
+    such masks are meant to be used: no date arithmetic per active day.
+    """
+    masks = datelist_int(spark, root, day)
+    return masks.groupBy("browser_type", "today_date").agg(
+        F.count(F.when(active_within(F.col("datelist_int"), 1), 1)).alias("daily_active"),
+        F.count(F.when(active_within(F.col("datelist_int"), 7), 1)).alias("weekly_active"),
+        F.count(F.when(active_within(F.col("datelist_int"), 28), 1)).alias("monthly_active"),
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dimweave.functions.ids import decimal_text
 from dimweave.functions.time import event_day, event_time_problem, event_time_valid
+from dimweave.operators.joins import lookup_join
 from dimweave.sources.tables import SCHEMAS
 
 
@@ -101,8 +102,9 @@ def user_browser_days(
 ) -> StreamRun:
     """Emit each distinct (user_id, browser_type, day) once, however late its rows come.
 
-    ``devices`` is a static lookup joined to every micro-batch; the
-    de-duplication state (one entry per emitted row) lives in the checkpoint.
+    ``devices`` is a static lookup joined to every micro-batch, broadcast when
+    its size check allows; the de-duplication state (one entry per emitted
+    row) lives in the checkpoint.
     """
     run = StreamRun(out)
     lookup = devices.where(F.col("browser_type").isNotNull()).select("device_id", "browser_type").distinct()
@@ -110,7 +112,7 @@ def user_browser_days(
     counted = ev.where(
         event_time_valid("event_time") & F.col("user_id").isNotNull() & F.col("device_id").isNotNull()
     ).select("user_id", "device_id", event_day("event_time").alias("day"))
-    rows = counted.join(F.broadcast(lookup), "device_id", "inner").select(
+    rows = lookup_join(counted, lookup, "device_id", "inner").select(
         decimal_text("user_id").alias("user_id"), "browser_type", "day"
     )
     distinct = rows.dropDuplicates(["user_id", "browser_type", "day"])

@@ -278,3 +278,22 @@ def test_rank_ties_and_nulls(spark):
     got = [(r.id, r.rank) for r in rank_desc(df, "v", buckets=3).collect()]
     assert dict(got) == {5: 1, 1: 2, 2: 2, 3: 4, 4: 5}
     assert [i for i, _ in got][0] == 5 and [i for i, _ in got][-1] == 4
+
+
+def test_activity_windows_from_the_bitmask(spark):
+    from dimweave.functions.bits import active_within
+
+    as_of = D(2023, 1, 31)
+    ages = {"a": [0], "b": [6], "c": [7], "d": [27], "e": [28], "f": [1, 30]}
+    rows = [(k, [as_of - datetime.timedelta(days=a) for a in v], as_of) for k, v in ages.items()]
+    df = datelist_bitmask(spark.createDataFrame(rows, "k string, days array<date>, today_date date"), "days")
+    got = {r.k: (r.d1, r.d7, r.d28) for r in df.select(
+        "k",
+        active_within(F.col("datelist_int"), 1).alias("d1"),
+        active_within(F.col("datelist_int"), 7).alias("d7"),
+        active_within(F.col("datelist_int"), 28).alias("d28"),
+    ).collect()}
+    assert got == {
+        "a": (True, True, True), "b": (False, True, True), "c": (False, False, True),
+        "d": (False, False, True), "e": (False, False, False), "f": (False, True, True),
+    }
