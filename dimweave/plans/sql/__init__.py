@@ -1,7 +1,7 @@
 """DuckDB statements that state what a query returns, one ``<query>.sql`` file each.
 
 They are written independently of the Spark code, in plain SQL over the
-input tables, and serve as the reference the Spark results are compared with.
+input tables; the tests compare each Spark result with its statement's rows.
 """
 
 from __future__ import annotations

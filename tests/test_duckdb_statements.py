@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as DuckDB.
+"""Every query with a DuckDB statement in ``dimweave/plans/sql`` returns the same rows.
 
 The SQL files state each result independently of the Spark code (spines
 joined on ``<=``, correlated subqueries, unions instead of grouping sets)
@@ -24,7 +24,7 @@ def test_every_statement_has_a_query():
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_duckdb_statement(spark, name, dataset):
     root = data_dir(dataset)
     ok, msg = compare(FUNCS[name](spark, root), root, SQL[name])
     assert ok, msg
