@@ -141,10 +141,20 @@ def host_datelists(
     emits, per micro-batch, the hosts whose list changed.  Each batch's rows
     are written under their batch id, replacing any earlier attempt of the
     same batch, so a replayed batch after a failure lands once.
-    :func:`read_host_datelists` reads the newest list of every host.
+    :func:`read_host_datelists` reads the newest list of every host.  Rows
+    with a missing or malformed event_time go to a ``quarantine`` file sink.
     """
     run = StreamRun(out)
     ev = _stream(spark, source, "web_events", files_per_trigger, pattern)
+    bad = ev.where(~event_time_valid("event_time")).withColumn("reason", event_time_problem("event_time"))
+    _run(
+        run,
+        bad.writeStream.format("parquet")
+        .option("path", run.sink("quarantine"))
+        .option("checkpointLocation", run.checkpoint("quarantine"))
+        .outputMode("append"),
+        available_now,
+    )
     days = ev.where(event_time_valid("event_time") & F.col("host").isNotNull()).select(
         "host", event_day("event_time").alias("day")
     )
