@@ -373,3 +373,20 @@ def team_season_standings(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("games_played") > 0, F.col("wins") / F.col("games_played")).alias("win_share"),
         F.rank().over(w).alias("rank"),
     )
+
+
+def player_scoring_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: how many players moved from one scoring class to another since
+    their previous snapshot row (both classes known and different)."""
+    snaps = _named_players(spark, root)
+    w = Window.partitionBy("player_name").orderBy("current_season")
+    paired = snaps.select(
+        "player_name", "current_season", "scoring_class", F.lag("scoring_class").over(w).alias("from_class")
+    )
+    moved = paired.where(
+        F.col("from_class").isNotNull() & F.col("scoring_class").isNotNull()
+        & (F.col("from_class") != F.col("scoring_class"))
+    )
+    return moved.groupBy("current_season", "from_class", F.col("scoring_class").alias("to_class")).agg(
+        F.count(F.lit(1)).alias("players")
+    )

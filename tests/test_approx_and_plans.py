@@ -74,3 +74,22 @@ def test_the_history_does_not_carry_film_lists(spark):
 def test_summary_expands_once(spark):
     plan = _plan(basketball.player_points_team_wins(spark, data_dir("sf0.001")))
     assert plan.count("Expand") <= 2
+
+
+def _node_count(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("+-")
+
+
+def test_backfill_plans_do_not_grow_with_the_periods(spark, scratch):
+    from tests.handmade import write_table
+
+    def credits(years):
+        return [{"actor": "n", "actorid": f"a{i % 3}", "film": "f", "year": y, "votes": 1, "rating": 7.5,
+                 "filmid": f"tt{i}"} for i, y in enumerate(years)]
+
+    short, long_ = f"{scratch}/short", f"{scratch}/long"
+    write_table(spark, short, "actor_films", credits([2000, 2001, 2002]))
+    write_table(spark, long_, "actor_films", credits(list(range(1950, 2020))))
+    for query in (films.actors_cumulative, films.actors_history_scd_backfill, films.actor_lifecycle_states):
+        assert _node_count(query(spark, short)) == _node_count(query(spark, long_))
+    assert films.actors_cumulative(spark, long_).count() == 3 * 71 - 3
