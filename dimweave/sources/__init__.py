@@ -9,11 +9,13 @@ from dimweave.sources.periods import (
     write_periods,
     write_version,
 )
-from dimweave.sources.workspace import run_folder
+from dimweave.sources.workspace import checkpoint_root, materialize, run_folder
 
 __all__ = [
     "SCHEMAS",
+    "checkpoint_root",
     "completed_periods",
+    "materialize",
     "read_period",
     "read_table",
     "read_versions",
