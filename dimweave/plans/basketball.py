@@ -38,18 +38,22 @@ HISTORY_SEASON = 2021
 
 
 def game_details(spark: SparkSession, root: str) -> DataFrame:
+    """The box scores, read with their declared schema."""
     return read_table(spark, root, "game_details")
 
 
 def games(spark: SparkSession, root: str) -> DataFrame:
+    """The game results, read with their declared schema."""
     return read_table(spark, root, "games")
 
 
 def player_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """The season log, read with its declared schema."""
     return read_table(spark, root, "player_seasons")
 
 
 def players(spark: SparkSession, root: str) -> DataFrame:
+    """The dense players snapshot, read with its declared schema."""
     return read_table(spark, root, "players")
 
 
@@ -96,10 +100,12 @@ def points_and_wins(outcomes: DataFrame) -> DataFrame:
 
 
 def game_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every box-score row with its season, points (0 when missing) and win flag."""
     return attach_outcome(game_details(spark, root), games(spark, root))
 
 
 def player_points_team_wins(spark: SparkSession, root: str) -> DataFrame:
+    """Points and games won per player and team, per player and season, and per team."""
     return points_and_wins(game_outcomes(spark, root))
 
 
@@ -120,11 +126,13 @@ def _level(summary: DataFrame, level: str) -> DataFrame:
 
 
 def team_wins_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Teams by games won, highest first, with ties sharing a rank."""
     teams = _level(player_points_team_wins(spark, root), "team").select("team_id", "team_city", "total_wins_by_team")
     return rank_desc(teams, "total_wins_by_team")
 
 
 def player_team_points_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Player-team pairs by points, highest first, with ties sharing a rank."""
     rows = _level(player_points_team_wins(spark, root), "player_pts_by_team").select(
         "player_id", "player_name", "team_id", "team_city", "total_pts_by_player"
     )
@@ -132,6 +140,7 @@ def player_team_points_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_season_points_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Player-season pairs by points, highest first, with ties sharing a rank."""
     rows = _level(player_points_team_wins(spark, root), "player_pts_by_season").select(
         "player_id", "player_name", "season", "total_pts_by_player"
     )
@@ -139,10 +148,12 @@ def player_season_points_leaderboard(spark: SparkSession, root: str) -> DataFram
 
 
 def game_details_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Box-score keys (game, team, player) held by more than one row."""
     return find_duplicates(game_details(spark, root), BOX_KEY)
 
 
 def game_details_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """One box-score row per game, team and player."""
     return dedupe(game_details(spark, root), BOX_KEY)
 
 
@@ -154,6 +165,7 @@ def game_details_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def games_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Game ids held by more than one games row."""
     return find_duplicates(games(spark, root), ["game_id"])
 
 
@@ -204,6 +216,7 @@ def player_state_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_state_change_step(spark: SparkSession, root: str, season: int = HISTORY_SEASON + 1) -> DataFrame:
+    """The ``season`` states from the states of the season before and the ``season`` log."""
     seasons = player_seasons(spark, root)
     top = seasons.select(F.max("season") + 1).scalar()
     prev = lifecycle_as_of(seasons, ["player_name"], "season", season - 1).where(F.lit(season - 1) <= top)
@@ -212,6 +225,7 @@ def player_state_change_step(spark: SparkSession, root: str, season: int = HISTO
 
 
 def player_state_from_players(spark: SparkSession, root: str) -> DataFrame:
+    """Lifecycle states derived from the dense snapshot's activity flag."""
     snaps = players(spark, root).where(F.col("player_name").isNotNull())
     return lifecycle_from_snapshots(snaps, ["player_name"], "current_season", "is_active").select(
         "player_name", "current_season", "is_active", "season_state"
@@ -222,10 +236,12 @@ TRIPLE = ["player_name", "season_state", "current_season"]
 
 
 def player_state_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot-derived (player, state, season) triples the log-derived states lack."""
     return reconcile(player_state_from_players(spark, root), player_state_change(spark, root), TRIPLE)
 
 
 def player_state_reconcile_symmetric(spark: SparkSession, root: str) -> DataFrame:
+    """Triples found in only one of the two lifecycle derivations, tagged by side."""
     return reconcile_sides(
         player_state_from_players(spark, root),
         player_state_change(spark, root),
@@ -236,6 +252,7 @@ def player_state_reconcile_symmetric(spark: SparkSession, root: str) -> DataFram
 
 
 def player_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of players in each lifecycle state per season."""
     return (
         player_state_change(spark, root)
         .groupBy("current_season", "season_state")
@@ -244,12 +261,14 @@ def player_state_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_player_states(spark: SparkSession, root: str, path: str | None = None) -> str:
+    """Write the player states partitioned by current_season; returns the path."""
     path = path or run_folder(spark, "player_state_change")
     write_periods(player_state_change(spark, root), path, "current_season")
     return path
 
 
 def player_state_change_domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Stored player states that are null or outside the five labels."""
     stored = spark.read.parquet(store_player_states(spark, root))
     return check_domain(stored, "season_state", STATES, keep=["player_name", "current_season"], null_ok=False)
 
@@ -275,10 +294,12 @@ def _player_history(snaps: DataFrame, season: int) -> DataFrame:
 
 
 def players_history_scd_backfill(spark: SparkSession, root: str, season: int = HISTORY_SEASON) -> DataFrame:
+    """Type-2 history of each player's scoring class and activity flag as of ``season``."""
     return _player_history(_named_players(spark, root), season)
 
 
 def players_history_scd_increment(spark: SparkSession, root: str, season: int = HISTORY_SEASON + 1) -> DataFrame:
+    """The players history as of ``season`` from the history before and the ``season`` snapshot."""
     snaps = _named_players(spark, root)
     hist = _player_history(snaps, season - 1)
     now = snaps.where(F.col("current_season") == F.lit(season))
@@ -295,14 +316,17 @@ def players_history_scd_increment(spark: SparkSession, root: str, season: int =
 
 
 def player_seasons_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Null or repeated (player_name, season) keys of the season log."""
     return check_key(player_seasons(spark, root), ["player_name", "season"])
 
 
 def players_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Null or repeated (player_name, current_season) keys of the players snapshot."""
     return check_key(players(spark, root), ["player_name", "current_season"])
 
 
 def players_scoring_class_domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows with a scoring class outside the four labels."""
     return check_domain(players(spark, root), "scoring_class", QUALITY_LABELS, keep=["player_name", "current_season"])
 
 

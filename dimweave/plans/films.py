@@ -29,6 +29,7 @@ STEP_YEAR = 2021
 
 
 def credits(spark: SparkSession, root: str) -> DataFrame:
+    """The credit log, read with its declared schema."""
     return read_table(spark, root, "actor_films")
 
 
@@ -67,6 +68,7 @@ def snapshot_of(credits_df: DataFrame, year: int) -> DataFrame:
 
 
 def history_as_of(credits_df: DataFrame, year: int = HISTORY_YEAR) -> DataFrame:
+    """Type-2 history of class and activity, rebuilt from the snapshots up to ``year``."""
     snaps = snapshots_through(credits_df, year)
     return scd2_backfill(snaps, ["actorid"], "current_year", TRACKED, year, label="actor").select(*SCD_COLUMNS)
 
@@ -80,6 +82,7 @@ def actor_year_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actors_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly actor dimension from each actor's first year through the year after the last."""
     return actor_snapshots(keyed_credits(spark, root))
 
 
@@ -92,6 +95,7 @@ def actors_cumulative_step(spark: SparkSession, root: str, year: int = STEP_YEAR
 
 
 def actor_change_streaks(spark: SparkSession, root: str, year: int = HISTORY_YEAR) -> DataFrame:
+    """Per actor-year snapshot up to ``year``: previous values, a change flag and the run number."""
     snaps = snapshots_through(keyed_credits(spark, root), year)
     return change_streaks(snaps, ["actorid"], "current_year", TRACKED, keep=["actor"]).select(
         "actorid",
@@ -107,10 +111,12 @@ def actor_change_streaks(spark: SparkSession, root: str, year: int = HISTORY_YEA
 
 
 def actors_history_scd_backfill(spark: SparkSession, root: str, year: int = HISTORY_YEAR) -> DataFrame:
+    """Type-2 history of each actor's quality class and activity flag as of ``year``."""
     return history_as_of(keyed_credits(spark, root), year)
 
 
 def actors_history_scd_increment(spark: SparkSession, root: str, year: int = HISTORY_YEAR + 1) -> DataFrame:
+    """The history as of ``year`` from the history of the year before and the ``year`` snapshot."""
     cr = keyed_credits(spark, root)
     hist = history_as_of(cr, year - 1)
     snap = snapshot_of(cr, year)
@@ -118,6 +124,7 @@ def actors_history_scd_increment(spark: SparkSession, root: str, year: int = HIS
 
 
 def actors_scd_diff(spark: SparkSession, root: str, year: int = HISTORY_YEAR + 1) -> DataFrame:
+    """Each actor labelled unchanged, changed, new or absent against the ``year`` snapshot."""
     cr = keyed_credits(spark, root)
     return scd2_diff(history_as_of(cr, year - 1), snapshot_of(cr, year), ["actorid"], TRACKED, year - 1)
 
@@ -147,6 +154,7 @@ def actor_namesakes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_films_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct credit row once."""
     return distinct_rows(credits(spark, root))
 
 
@@ -168,6 +176,7 @@ def actor_credits_with_class(spark: SparkSession, root: str, year: int = HISTORY
 
 
 def actor_lifecycle_states(spark: SparkSession, root: str) -> DataFrame:
+    """Year-by-year lifecycle state of every actor from the credit log."""
     return lifecycle_backfill(
         keyed_credits(spark, root),
         ["actorid"],
@@ -206,16 +215,19 @@ def advance_actor_history(spark: SparkSession, root: str, path: str, year: int)
 
 
 def actors_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Null or repeated (actorid, current_year) keys of the stored actor dimension."""
     stored = spark.read.parquet(store_actors(spark, root))
     return check_key(stored, ["actorid", "current_year"])
 
 
 def actors_quality_class_domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the stored actor dimension with a class outside the four labels."""
     stored = spark.read.parquet(store_actors(spark, root))
     return check_domain(stored, "quality_class", QUALITY_LABELS, keep=["actorid", "current_year"])
 
 
 def actors_history_scd_tiling_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Actors whose stored history intervals have a gap, an overlap, reversed bounds or no open row."""
     stored = spark.read.parquet(store_actor_history(spark, root))
     return check_tiling(stored, "actorid")
 

@@ -15,6 +15,7 @@ from dimweave.streaming import jobs
 
 
 def stream_web_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Requests with a missing or malformed event_time, routed by the streaming job."""
     run = jobs.quarantine_event_times(
         spark, root, run_folder(spark, "stream-quarantine"), pattern="web_events.parquet"
     )
@@ -23,6 +24,7 @@ def stream_web_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_user_browser_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct user-browser active days emitted once each by the streaming job."""
     run = jobs.user_browser_days(
         spark,
         root,
@@ -34,11 +36,13 @@ def stream_user_browser_daily_activity(spark: SparkSession, root: str) -> DataFr
 
 
 def stream_hosts_cumulated(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's current list of active days kept by the streaming job."""
     run = jobs.host_datelists(spark, root, run_folder(spark, "stream-host-datelists"), pattern="web_events.parquet")
     return jobs.read_host_datelists(spark, run)
 
 
 def stream_game_details_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """One box-score row per key, emitted once by the streaming job."""
     run = jobs.dedupe_game_details(
         spark, root, run_folder(spark, "stream-box-scores"), pattern="game_details.parquet"
     )

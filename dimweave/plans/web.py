@@ -38,10 +38,12 @@ SNAPSHOT_DAY = datetime.date(2023, 1, 10)
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
+    """The request log, read with its declared schema."""
     return read_table(spark, root, "web_events")
 
 
 def devices(spark: SparkSession, root: str) -> DataFrame:
+    """The device registrations, read with their declared schema."""
     return read_table(spark, root, "devices")
 
 
@@ -55,6 +57,7 @@ def split_event_times(events_df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def valid_events(events_df: DataFrame) -> DataFrame:
+    """Requests with a valid event_time, with their ``day``."""
     return split_event_times(events_df)[0]
 
 
@@ -93,6 +96,7 @@ def user_browser_days(valid: DataFrame, devices_df: DataFrame) -> DataFrame:
 
 
 def host_days(valid: DataFrame) -> DataFrame:
+    """Distinct (host, day) of valid requests with a host; hosts compared as stored."""
     return daily_activity(valid, ["host"], "day")
 
 
@@ -110,10 +114,12 @@ def date_spine_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_browser_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct days on which each user was active with each browser."""
     return user_browser_days(valid_events(events(spark, root)), devices(spark, root))
 
 
 def host_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct days on which each host received valid requests."""
     return host_days(valid_events(events(spark, root)))
 
 
@@ -153,6 +159,7 @@ def user_devices_cumulated_step(spark: SparkSession, root: str, day: datetime.da
 
 
 def hosts_cumulated_step(spark: SparkSession, root: str, day: datetime.date = SNAPSHOT_DAY) -> DataFrame:
+    """The host lists of ``day`` from the lists of the day before and ``day``'s requests."""
     ev = events(spark, root)
     before = day - datetime.timedelta(days=1)
     valid = valid_events(ev)
@@ -183,6 +190,7 @@ def datelist_int(spark: SparkSession, root: str, day: datetime.date = SNAPSHOT_D
 
 
 def host_datelist_int(spark: SparkSession, root: str, day: datetime.date = SNAPSHOT_DAY) -> DataFrame:
+    """Activity bitmask of each host's date list as of ``day``."""
     valid = valid_events(events(spark, root))
     snap = datelist_as_of(host_days(valid), ["host"], day, list_name="host_activity_datelist").where(
         _snapshot_exists(valid, day)
@@ -218,10 +226,12 @@ def web_events_orphan_devices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_events_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct request row once: resends and other exact repeats removed."""
     return distinct_rows(events(spark, root))
 
 
 def daily_active_users_by_browser(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active users per day and browser."""
     days = user_browser_daily_activity(spark, root)
     return days.groupBy("day", "browser_type").agg(F.count(F.lit(1)).alias("active_users"))
 
@@ -350,6 +360,7 @@ def advance_user_devices(spark: SparkSession, root: str, path: str, day: datetim
 
 
 def advance_hosts(spark: SparkSession, root: str, path: str, day: datetime.date) -> DataFrame:
+    """Read the day-before folder and ``day``'s requests; replace the ``day`` folder."""
     prev = read_period(spark, path, "today_date", day - datetime.timedelta(days=1))
     today = host_days(events_of_day(events(spark, root), day))
     out = datelist_step(prev, today, ["host"], day, list_name="host_activity_datelist")
