@@ -9,10 +9,20 @@ aggregation state is kept for every key.
 
 from dimweave.streaming.jobs import (
     StreamRun,
+    compact_host_datelists,
     dedupe_game_details,
     host_datelists,
     quarantine_event_times,
+    read_host_datelists,
     user_browser_days,
 )
 
-__all__ = ["StreamRun", "dedupe_game_details", "host_datelists", "quarantine_event_times", "user_browser_days"]
+__all__ = [
+    "StreamRun",
+    "compact_host_datelists",
+    "dedupe_game_details",
+    "host_datelists",
+    "quarantine_event_times",
+    "read_host_datelists",
+    "user_browser_days",
+]

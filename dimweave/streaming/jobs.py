@@ -182,13 +182,55 @@ def host_datelists(
     return run
 
 
+def _latest_lists(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("host").agg(
+        F.max_by("host_activity_datelist", "batch_id").alias("host_activity_datelist"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
+def _compacted(spark: SparkSession, run: StreamRun) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot of the lists and the last batch id it covers."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        snaps = spark.read.parquet(run.sink("host_datelists_compacted"))
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == F.lit(upto)).drop("upto"), upto
+
+
 def read_host_datelists(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The newest list per host across the written micro-batches."""
-    rows = spark.read.parquet(run.sink("host_datelists"))
-    latest = rows.groupBy("host").agg(F.max_by("host_activity_datelist", "batch_id").alias("host_activity_datelist"))
+    """The newest list per host: the latest compacted snapshot, updated by the
+    micro-batches written after it."""
+    base, upto = _compacted(spark, run)
+    rows = spark.read.parquet(run.sink("host_datelists")).where(F.col("batch_id") > F.lit(upto))
+    if base is not None:
+        rows = rows.unionByName(base.select("host", "host_activity_datelist", "batch_id"))
+    latest = _latest_lists(rows)
     return latest.select("host", "host_activity_datelist", F.element_at("host_activity_datelist", 1).alias("last_active_day"))
 
 
+def compact_host_datelists(spark: SparkSession, run: StreamRun) -> int:
+    """Fold the micro-batch folders written so far into a new compacted snapshot.
+
+    The snapshot is written under ``upto=<last batch id>`` and only then
+    becomes visible to readers, so a compaction that stops half-way changes
+    nothing.  Later reads start from it instead of every batch folder.
+    Returns the last batch id covered.
+    """
+    base, upto = _compacted(spark, run)
+    rows = spark.read.parquet(run.sink("host_datelists")).where(F.col("batch_id") > F.lit(upto))
+    new_upto = rows.agg(F.max("batch_id")).first()[0]
+    if new_upto is None:
+        return upto
+    if base is not None:
+        rows = rows.unionByName(base.select("host", "host_activity_datelist", "batch_id"))
+    _latest_lists(rows).write.mode("overwrite").parquet(f"{run.sink('host_datelists_compacted')}/upto={new_upto}")
+    return new_upto
+
+
 def dedupe_game_details(
     spark: SparkSession,
     source: str,

@@ -83,7 +83,9 @@ def test_user_browser_stream_emits_each_row_once(spark, scratch):
 def test_host_stream_keeps_lists_current(spark, scratch):
     src, rest = staged(scratch, "web_events")
     out = os.path.join(scratch, "out")
-    jobs.host_datelists(spark, src, out, files_per_trigger=1)
+    first = jobs.host_datelists(spark, src, out, files_per_trigger=1)
+    # fold the first batches into a snapshot; later reads start from it
+    assert jobs.compact_host_datelists(spark, first) >= 0
     arrive(src, rest)
     run = jobs.host_datelists(spark, src, out, files_per_trigger=1)
     got = jobs.read_host_datelists(spark, run)
