@@ -2,6 +2,7 @@
 DataFrame, built from Spark's own relational and array expressions."""
 
 from dimweave.operators.activity import (
+    cohort_retention,
     daily_activity,
     date_spine,
     datelist_as_of,
@@ -31,6 +32,7 @@ __all__ = [
     "check_domain",
     "check_key",
     "check_tiling",
+    "cohort_retention",
     "cumulate_as_of",
     "cumulate_backfill",
     "cumulate_step",

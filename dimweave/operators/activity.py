@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.functions.bits import activity_bits, low_bits_string, popcount_low
@@ -133,3 +133,23 @@ def datelist_bitmask(
         .withColumn("datelist_int_binary", low_bits_string(F.col("datelist_int")))
         .withColumn("cnt_active_dates", popcount_low(F.col("datelist_int")))
     )
+
+
+def cohort_retention(activity: DataFrame, keys: Sequence[str], day: str = "day", unit: str = "week") -> DataFrame:
+    """Cohorts of keys by the ``unit`` (``week``, Monday-starting, or ``month``) of their
+    first active day; for each later unit, the cohort's size, its active keys and their share.
+
+    One window per key finds its first day; counts per (cohort, offset) are
+    partially aggregated; the cohort size comes from a window over one
+    cohort's offsets only.
+    """
+    first = F.min(day).over(Window.partitionBy(*keys))
+    units = activity.select(*keys, F.trunc(first, unit).alias("cohort"), F.trunc(day, unit).alias("_u"))
+    if unit == "week":
+        offset = (F.datediff("_u", "cohort") / 7).cast("int")
+    else:
+        offset = F.months_between("_u", "cohort").cast("int")
+    marked = units.select(*keys, "cohort", offset.alias("offset")).distinct()
+    counts = marked.groupBy("cohort", "offset").agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("offset") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "offset", size.alias("size"), "active", (F.col("active") / size).alias("share"))

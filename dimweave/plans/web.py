@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.functions.bits import active_within
 from dimweave.functions.ids import decimal_text
 from dimweave.functions.time import event_day, event_time_problem, event_time_valid
 from dimweave.operators.activity import (
+    cohort_retention,
     daily_activity,
     date_spine,
     datelist_as_of,
@@ -382,27 +383,24 @@ def browser_active_users(spark: SparkSession, root: str, day: datetime.date = SN
     )
 
 
+def _weekly(retention: DataFrame, noun: str) -> DataFrame:
+    return retention.select(
+        F.col("cohort").alias("cohort_week"),
+        F.col("offset").alias("week_offset"),
+        F.col("size").alias(f"cohort_{noun}"),
+        F.col("active").alias(f"active_{noun}"),
+        F.col("share").alias("retention"),
+    )
+
+
 def host_weekly_retention(spark: SparkSession, root: str) -> DataFrame:
     """Weekly cohorts of hosts by the (Monday-starting) week of their first active day:
-    for each later week, how many of the cohort's hosts were active and what share.
-
-    One window per host finds its first day; the counts per cohort and week
-    are partially aggregated; the cohort size comes from a window over one
-    cohort's weeks only.
-    """
+    for each later week, how many of the cohort's hosts were active and what share."""
     days = host_days(valid_events(events(spark, root)))
-    first = F.min("day").over(Window.partitionBy("host"))
-    weeks = days.select(
-        "host", F.trunc(first, "week").alias("cohort_week"), F.trunc("day", "week").alias("_week")
-    ).select(
-        "host", "cohort_week", (F.datediff("_week", "cohort_week") / 7).cast("int").alias("week_offset")
-    ).distinct()
-    counts = weeks.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_hosts"))
-    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_hosts"))).over(Window.partitionBy("cohort_week"))
-    return counts.select(
-        "cohort_week",
-        "week_offset",
-        size.alias("cohort_hosts"),
-        "active_hosts",
-        (F.col("active_hosts") / size).alias("retention"),
-    )
+    return _weekly(cohort_retention(days, ["host"], "day", "week"), "hosts")
+
+
+def user_browser_weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """The same weekly cohorts for user-browser keys, from their distinct active days."""
+    act = user_browser_days(valid_events(events(spark, root)), devices(spark, root))
+    return _weekly(cohort_retention(act, USER_BROWSER, "day", "week"), "keys")

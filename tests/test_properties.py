@@ -103,3 +103,27 @@ def test_bitmask_matches_brute_force(spark, age_sets):
         assert got[i].datelist_int == value
         assert got[i].datelist_int_binary == format(low, "032b")
         assert got[i].cnt_active_dates == bin(low).count("1")
+
+
+@SETTINGS
+@given(st.lists(st.tuples(KEYS, st.integers(0, 40)), min_size=1, max_size=25))
+def test_weekly_retention_matches_brute_force(spark, rows):
+    from dimweave.operators.activity import cohort_retention
+
+    def monday(d):
+        return d - datetime.timedelta(days=d.weekday())
+
+    dated = [(k, D0 + datetime.timedelta(days=d)) for k, d in rows]
+    df = spark.createDataFrame(dated, "k string, day date")
+    got = {(r.cohort, r.offset): (r.size, r.active) for r in cohort_retention(df, ["k"]).collect()}
+    firsts = {}
+    for k, d in dated:
+        firsts[k] = min(firsts.get(k, d), d)
+    sizes = {}
+    for k, d in firsts.items():
+        sizes[monday(d)] = sizes.get(monday(d), 0) + 1
+    active = {}
+    for k, d in set(dated):
+        cohort = monday(firsts[k])
+        active.setdefault((cohort, (monday(d) - cohort).days // 7), set()).add(k)
+    assert got == {key: (sizes[key[0]], len(ks)) for key, ks in active.items()}
