@@ -127,3 +127,30 @@ def test_weekly_retention_matches_brute_force(spark, rows):
         cohort = monday(firsts[k])
         active.setdefault((cohort, (monday(d) - cohort).days // 7), set()).add(k)
     assert got == {key: (sizes[key[0]], len(ks)) for key, ks in active.items()}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(KEYS, st.integers(0, 200)), min_size=1, max_size=25))
+def test_monthly_retention_matches_brute_force(spark, rows):
+    from dimweave.operators.activity import cohort_retention
+
+    def month(d):
+        return d.replace(day=1)
+
+    def months_apart(a, b):
+        return (a.year - b.year) * 12 + a.month - b.month
+
+    dated = [(k, D0 + datetime.timedelta(days=d)) for k, d in rows]
+    df = spark.createDataFrame(dated, "k string, day date")
+    got = {(r.cohort, r.offset): (r.size, r.active) for r in cohort_retention(df, ["k"], unit="month").collect()}
+    firsts = {}
+    for k, d in dated:
+        firsts[k] = min(firsts.get(k, d), d)
+    sizes = {}
+    for k, d in firsts.items():
+        sizes[month(d)] = sizes.get(month(d), 0) + 1
+    active = {}
+    for k, d in set(dated):
+        cohort = month(firsts[k])
+        active.setdefault((cohort, months_apart(month(d), cohort)), set()).add(k)
+    assert got == {key: (sizes[key[0]], len(ks)) for key, ks in active.items()}
