@@ -50,10 +50,17 @@ def actor_snapshots(credits_df: DataFrame, through=None) -> DataFrame:
     per-actor window and everything after it (streaks, history runs) reuse
     that partitioning, so the whole chain has a single shuffle of credits.
     """
-    rollup = yearly_rollup(credits_df.repartition("actorid"))
+    rollup = yearly_rollup(by_actor(credits_df))
     return cumulate_backfill(rollup, "actorid", "year", through=through).select(*ACTOR_COLUMNS)
 
 
+def by_actor(credits_df: DataFrame) -> DataFrame:
+    """Credits hash-partitioned by actor id.  Every per-actor plan starts from this
+    same exchange, so plans that combine two of them (a history and a snapshot)
+    shuffle the credits once and join without a further shuffle."""
+    return credits_df.repartition("actorid")
+
+
 def snapshots_through(credits_df: DataFrame, year: int) -> DataFrame:
     """Snapshots up to ``year`` (never past the greatest year plus one)."""
     top = credits_df.select(F.max("year") + 1).scalar()
@@ -63,7 +70,7 @@ def snapshots_through(credits_df: DataFrame, year: int) -> DataFrame:
 def snapshot_of(credits_df: DataFrame, year: int) -> DataFrame:
     """The snapshot of one year, or nothing past the greatest year plus one."""
     top = credits_df.select(F.max("year") + 1).scalar()
-    snap = cumulate_as_of(yearly_rollup(credits_df), "actorid", "year", year)
+    snap = cumulate_as_of(yearly_rollup(by_actor(credits_df)), "actorid", "year", year)
     return snap.where(F.lit(year) <= top).select(*ACTOR_COLUMNS)
 
 
