@@ -43,14 +43,16 @@ def yearly_rollup(credits_df: DataFrame) -> DataFrame:
     return period_rollup(credits_df, ["actorid"], "year", FILM_FIELDS, "filmid", "rating", label="actor")
 
 
-def actor_snapshots(credits_df: DataFrame, through=None) -> DataFrame:
+def actor_snapshots(credits_df: DataFrame, through=None, films: bool = True) -> DataFrame:
     """All yearly snapshots through ``through`` (default: greatest year plus one).
 
-    Credits are hash-partitioned by actor id once; the yearly rollup, the
-    per-actor window and everything after it (streaks, history runs) reuse
-    that partitioning, so the whole chain has a single shuffle of credits.
+    With ``films`` the credit lists are kept: they cannot be pre-aggregated,
+    so credits are hash-partitioned by actor id once and the rollup and the
+    per-actor window reuse that partitioning (one shuffle).  Without them
+    (histories, streaks) the rollup is a partially aggregated grouping, which
+    collapses repeated credits inside each input task before its shuffle.
     """
-    rollup = yearly_rollup(by_actor(credits_df))
+    rollup = yearly_rollup(by_actor(credits_df) if films else credits_df)
     return cumulate_backfill(rollup, "actorid", "year", through=through).select(*ACTOR_COLUMNS)
 
 
@@ -61,22 +63,22 @@ def by_actor(credits_df: DataFrame) -> DataFrame:
     return credits_df.repartition("actorid")
 
 
-def snapshots_through(credits_df: DataFrame, year: int) -> DataFrame:
+def snapshots_through(credits_df: DataFrame, year: int, films: bool = True) -> DataFrame:
     """Snapshots up to ``year`` (never past the greatest year plus one)."""
     top = credits_df.select(F.max("year") + 1).scalar()
-    return actor_snapshots(credits_df, through=F.least(top, F.lit(year)))
+    return actor_snapshots(credits_df, through=F.least(top, F.lit(year)), films=films)
 
 
-def snapshot_of(credits_df: DataFrame, year: int) -> DataFrame:
+def snapshot_of(credits_df: DataFrame, year: int, films: bool = True) -> DataFrame:
     """The snapshot of one year, or nothing past the greatest year plus one."""
     top = credits_df.select(F.max("year") + 1).scalar()
-    snap = cumulate_as_of(yearly_rollup(by_actor(credits_df)), "actorid", "year", year)
+    snap = cumulate_as_of(yearly_rollup(by_actor(credits_df) if films else credits_df), "actorid", "year", year)
     return snap.where(F.lit(year) <= top).select(*ACTOR_COLUMNS)
 
 
 def history_as_of(credits_df: DataFrame, year: int = HISTORY_YEAR) -> DataFrame:
     """Type-2 history of class and activity, rebuilt from the snapshots up to ``year``."""
-    snaps = snapshots_through(credits_df, year)
+    snaps = snapshots_through(credits_df, year, films=False)
     return scd2_backfill(snaps, ["actorid"], "current_year", TRACKED, year, label="actor").select(*SCD_COLUMNS)
 
 
@@ -103,7 +105,7 @@ def actors_cumulative_step(spark: SparkSession, root: str, year: int = STEP_YEAR
 
 def actor_change_streaks(spark: SparkSession, root: str, year: int = HISTORY_YEAR) -> DataFrame:
     """Per actor-year snapshot up to ``year``: previous values, a change flag and the run number."""
-    snaps = snapshots_through(keyed_credits(spark, root), year)
+    snaps = snapshots_through(keyed_credits(spark, root), year, films=False)
     return change_streaks(snaps, ["actorid"], "current_year", TRACKED, keep=["actor"]).select(
         "actorid",
         "actor",
@@ -126,14 +128,14 @@ def actors_history_scd_increment(spark: SparkSession, root: str, year: int = HIS
     """The history as of ``year`` from the history of the year before and the ``year`` snapshot."""
     cr = keyed_credits(spark, root)
     hist = history_as_of(cr, year - 1)
-    snap = snapshot_of(cr, year)
+    snap = snapshot_of(cr, year, films=False)
     return scd2_increment(hist, snap, ["actorid"], TRACKED, year, label="actor").select(*SCD_COLUMNS)
 
 
 def actors_scd_diff(spark: SparkSession, root: str, year: int = HISTORY_YEAR + 1) -> DataFrame:
     """Each actor labelled unchanged, changed, new or absent against the ``year`` snapshot."""
     cr = keyed_credits(spark, root)
-    return scd2_diff(history_as_of(cr, year - 1), snapshot_of(cr, year), ["actorid"], TRACKED, year - 1)
+    return scd2_diff(history_as_of(cr, year - 1), snapshot_of(cr, year, films=False), ["actorid"], TRACKED, year - 1)
 
 
 def actor_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +217,7 @@ def store_actor_history(spark: SparkSession, root: str, path: str | None = None,
 def advance_actor_history(spark: SparkSession, root: str, path: str, year: int) -> DataFrame:
     """Read version ``year - 1`` of a stored history, write version ``year`` beside it."""
     hist = read_period(spark, path, "current_year", year - 1)
-    snap = snapshot_of(keyed_credits(spark, root), year)
+    snap = snapshot_of(keyed_credits(spark, root), year, films=False)
     nxt = scd2_increment(hist, snap, ["actorid"], TRACKED, year, label="actor").select(*SCD_COLUMNS)
     write_version(nxt, path, "current_year")
     return read_period(spark, path, "current_year", year)
