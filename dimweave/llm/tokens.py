@@ -28,6 +28,8 @@ ALPHANUMERIC = (
     | ((_BYTES >= 97) & (_BYTES <= 122))
     | (_BYTES >= 128)
 )
+#: Runs without ASCII white space, parted also where an ASCII letter or digit meets an ASCII mark other than '.
+LETTERS_OR_MARKS = np.where(~SPACED, 0, np.where((_BYTES >= 128) | (_BYTES < 32) | np.isin(_BYTES, list(b"'\x7f")), 3, np.where(ALPHANUMERIC, 1, 2)))
 
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 20
@@ -113,9 +115,11 @@ def words(
 ) -> Iterator[Words]:
     """The words of ``texts``, in blocks of whole texts of about ``block`` bytes.
 
-    A text longer than a block is a block of its own.  ``lower`` turns A-Z,
-    and no other letter, into lower case.
+    A text longer than a block is a block of its own.  ``kind`` has 0 for the
+    bytes outside words; a word also ends where kinds 1 and 2 meet.  ``lower``
+    turns A-Z, and no other letter, into lower case.
     """
+    kind = kind.astype(np.uint8)
     bounds, data = text_buffers(texts)
     at = 0
     while at < len(texts):
@@ -123,13 +127,14 @@ def words(
         stop = min(stop, len(texts))
         own = bounds[at : stop + 1] - bounds[at]
         part = (_LOWER if lower else _KEEP_CASE)[data[bounds[at] : bounds[stop]]]
-        inside = np.zeros(len(part) + 2, dtype=bool)
-        inside[1:-1] = kind[part]
-        edge = np.zeros(len(part) + 1, dtype=bool)
-        edge[own] = True
-        here = inside[1:-1]
-        start = np.flatnonzero(here & (~inside[:-2] | edge[:-1]))
-        end = np.flatnonzero(here & (~inside[2:] | edge[1:])) + 1
+        kinds = np.zeros(len(part) + 2, dtype=np.uint8)
+        kinds[1:-1] = kind[part]
+        # 0 beside anything, and 1 beside 2, part two bytes; so does the edge of a text
+        parted = ((kinds[:-1] ^ kinds[1:]) == 3) | (kinds[:-1] == 0) | (kinds[1:] == 0)
+        parted[own] = True
+        here = kinds[1:-1] > 0
+        start = np.flatnonzero(here & parted[:-1])
+        end = np.flatnonzero(here & parted[1:]) + 1
         yield Words(at, np.searchsorted(start, own), start, end, part)
         at = stop
 
