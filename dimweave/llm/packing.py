@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dimweave.llm.tables import read_texts
-from dimweave.llm.tokens import LETTERS_OR_MARKS, Words, words
+from dimweave.llm.tokens import LETTERS_OR_MARKS, Words, WordSlots, words
 
 _PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -48,7 +48,7 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.slots = WordSlots()
         self.ids = np.empty(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 16, dtype=np.int64)  # ends[i] to ends[i + 1] are the ids of word i
 
@@ -87,17 +87,16 @@ class WordTokenizer:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         self.ids[used : used + len(flat)] = flat
         self.ends[count + 1 : count + 1 + len(new)] = used + np.cumsum(sizes)
-        self.slots.update(zip(hashes[order].tolist(), range(count, count + len(new)), strict=True))
+        self.slots.add(hashes[order])
 
     def _by_word(self, block: Words) -> list[np.ndarray]:
         distinct, first, word = np.unique(block.hashes(), return_index=True, return_inverse=True)
         if len(self.slots) + len(distinct) > self.limit:
             self._forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.slots]
-        if new:
-            self._learn(distinct[new], [block.word(first[i]).decode() for i in new])
-        slot = np.fromiter((self.slots[key] for key in keys), dtype=np.int64, count=len(keys))[word]
+        new = self.slots.new(distinct)
+        if len(new):
+            self._learn(distinct[new], [block.word(i).decode() for i in first[new]])
+        slot = self.slots.of(distinct)[word]
         sizes = self.ends[slot + 1] - self.ends[slot]
         to = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.ends[slot] - to[:-1], sizes) + np.arange(to[-1])]

@@ -77,12 +77,14 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 class Words(NamedTuple):
     """The words of some consecutive texts.
 
-    ``bounds[i]`` to ``bounds[i + 1]`` are the words of text ``first + i``;
-    ``start`` and ``end`` point into ``data``, the texts' bytes.
+    ``bounds[i]`` to ``bounds[i + 1]`` are the words of text ``first + i``, and
+    ``edges[i]`` to ``edges[i + 1]`` its bytes; ``start`` and ``end`` point
+    into ``data``, the texts' bytes.
     """
 
     first: int
     bounds: np.ndarray
+    edges: np.ndarray
     start: np.ndarray
     end: np.ndarray
     data: np.ndarray
@@ -95,8 +97,8 @@ class Words(NamedTuple):
         """For each word, the number of its text, from 0."""
         return np.repeat(np.arange(self.texts), np.diff(self.bounds))
 
-    def hashes(self) -> np.ndarray:
-        return hash_spans(self.data, self.start, self.end)
+    def hashes(self, lower: bool = False) -> np.ndarray:
+        return hash_spans(_LOWER[self.data] if lower else self.data, self.start, self.end)
 
     def word(self, i: int) -> bytes:
         return self.data[self.start[i] : self.end[i]].tobytes()
@@ -135,10 +137,30 @@ def words(
         here = kinds[1:-1] > 0
         start = np.flatnonzero(here & parted[:-1])
         end = np.flatnonzero(here & parted[1:]) + 1
-        yield Words(at, np.searchsorted(start, own), start, end, part)
+        yield Words(at, np.searchsorted(start, own), own, start, end, part)
         at = stop
 
 
+class WordSlots:
+    """Numbers distinct words in the order in which they are added."""
+
+    def __init__(self) -> None:
+        self.slots: dict[int, int] = {}
+
+    def __len__(self) -> int:
+        return len(self.slots)
+
+    def new(self, distinct: np.ndarray) -> np.ndarray:
+        """Where ``distinct`` has words without a number."""
+        return np.flatnonzero([key not in self.slots for key in distinct.tolist()])
+
+    def add(self, hashes: np.ndarray) -> None:
+        self.slots.update(zip(hashes.tolist(), range(len(self), len(self) + len(hashes)), strict=True))
+
+    def of(self, distinct: np.ndarray) -> np.ndarray:
+        return np.fromiter((self.slots[key] for key in distinct.tolist()), dtype=np.int64, count=len(distinct))
+
+
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of each run of ``n`` consecutive words, text bounds aside."""
     size = max(0, len(hashes) - n + 1)
