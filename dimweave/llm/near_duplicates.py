@@ -10,7 +10,7 @@ The size of a group is never squared in rows:
 2. Each bucket's documents are compared with its first document only.
 3. Buckets that still hold documents of several components are cut into
    blocks, and pairs of blocks are compared inside a task, which returns
-   components, not pairs.
+   the components that it found joined, not pairs of documents.
 
 Every link is confirmed on the full sets.
 """
@@ -122,10 +122,10 @@ def _alike(percent: int):
 
 
 def _link_blocks(percent: int):
-    """Components among the documents of two blocks, as links to each one's smallest document."""
+    """Which components the documents of two blocks join, as links between their roots."""
 
     def link(table: pa.Table) -> pa.Table:
-        ids, sets = table["id"].to_numpy(), [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["set"]]
+        known, sets = table["root"].to_numpy(), [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["set"]]
         size = np.array([len(s) for s in sets])
         _, column = np.unique(np.concatenate(sets), return_inverse=True)
         row = np.repeat(np.arange(len(sets)), size)
@@ -137,23 +137,38 @@ def _link_blocks(percent: int):
             has = np.zeros((len(sets), 8192), dtype=np.float32)
             has[row[own], column[own] - low] = 1
             common += has @ has.T
-        linked = 100 * common >= percent * (size[:, None] + size[None] - common)
-        root, before = ids.copy(), None
+        linked = (100 * common >= percent * (size[:, None] + size[None] - common)) | (known[:, None] == known[None])
+        root, before = known, None
         while before is None or (root != before).any():
             before, root = root, np.where(linked, root[None], np.iinfo(np.int64).max).min(axis=1)
-        return pa.table({"a": ids, "b": root}).filter(pa.array(ids != root))
+        joined = np.unique(np.stack([known, root], axis=1)[known != root], axis=0)
+        return pa.table({"a": joined[:, 0], "b": joined[:, 1]})
 
     return link
 
 
 def _more_links(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Links inside the buckets whose documents are not yet one component."""
+    """Links inside the buckets whose documents are not yet one component.
+
+    In each such bucket the documents outside its largest component are
+    compared with all.  Both sides are cut into blocks.
+    """
     placed = members.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
-    open_ = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    blocks = open_.where("low <> high and n > 2").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    own = members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    each = own.select("key", "id", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = each.select("key", "id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    parts = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
+    open_ = parts.groupBy("key").agg(
+        F.max_by("root", "n").alias("largest"),
+        F.sum("n").alias("all"),
+        (F.sum("n") - F.max("n")).alias("others"),
+    )
+    own = placed.join(open_.where("others > 0 and all > 2"), "key")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    block = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    pair = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    counted = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
+    with_others = F.transform(counted("others"), lambda j: pair(block("all"), j))
+    with_all = F.when(F.col("root") != F.col("largest"), F.transform(counted("all"), lambda i: pair(i, block("others"))))
+    tasks = F.coalesce(F.array_union(with_others, with_all), with_others)
+    dealt = own.select("key", "id", "root", F.explode(tasks).alias("task")).select("key", "id", "root", "task.*")
     return dealt.join(sets, "id").groupBy("key", "i", "j").applyInArrow(_link_blocks(percent), "a bigint, b bigint")
 
 
