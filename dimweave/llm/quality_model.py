@@ -137,7 +137,7 @@ def fit_quality(
                 index = pa.ListArray.from_arrays(ends, pa.array(x.index, pa.int32()))
                 yield pa.RecordBatch.from_arrays([label, index, pa.ListArray.from_arrays(ends, pa.array(x.value))], ["quality", "index", "value"])
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(chosen, "id").select("quality", "text")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id").select("quality", "text")
     rows = texts.mapInArrow(describe, "quality int, index array<int>, value array<float>").toArrow()
     label = rows["quality"].to_numpy()
     if len(set(label.tolist())) < 2:
