@@ -167,16 +167,17 @@ class TextTagger:
         return out
 
 
-def fit_language(docs: DataFrame, per_language: int = 1500, words_each: int = 40) -> ByteTagger | None:
+def fit_language(docs: DataFrame, per_language: int = 1000, words_each: int = 40) -> ByteTagger | None:
     """Learn from the ``text`` and ``lang`` of documents outside the held-out fold.
 
     The sample has at most ``per_language`` documents of each language, those
     with the lowest hash of their id, and ``words_each`` words of each, evenly
-    spread over its text.  Without any there is no model.
+    spread over its text; 200 languages fit in it.  Without any document there
+    is no model.
     """
     own = docs.select(F.col("doc_id").alias("id"), "text", "lang").where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = own.select("id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language)
+    chosen = own.select("id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language).limit(200 * per_language)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +189,7 @@ def fit_language(docs: DataFrame, per_language: int = 1500, words_each: int = 40
                     langs += [batch["lang"][block.first + i].as_py()] * len(at)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(langs, pa.string())], ["word", "lang"])
 
-    sample = own.drop("lang").join(chosen.drop("rank"), "id").select("text", "lang")
+    sample = own.drop("lang").join(F.broadcast(chosen.drop("rank")), "id").select("text", "lang")
     rows = sample.mapInArrow(pick, "word binary, lang string").toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])
     if not len(rows):
         return None
