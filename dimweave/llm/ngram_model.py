@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,12 @@ from pyspark.sql import functions as F
 
 from dimweave.llm.labels import fold
 from dimweave.llm.tables import read_texts
-from dimweave.llm.tokens import SPACED, mix, words
+from dimweave.llm.tokens import SPACED, mix, text_buffers, words
 from dimweave.sources.workspace import materialize
 
 _END, _START = (mix(np.array([i], dtype=np.uint64))[0] for i in (101, 102))
 #: Text in a run, and in a trie's share of all text.
-_RUN_BYTES, _TRIE_BYTES = 4 << 20, 16 << 20
+_RUN_BYTES, _TRIE_BYTES = 4 << 20, 8 << 20
 
 
 class Monotone:
@@ -100,7 +101,7 @@ class Trie:
 
 
 def _collect_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of whole runs: the documents' ids, texts and whether to learn from them."""
+    """Rows of whole runs: the documents' ids, texts and whether to learn from them, and a checksum of the texts."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -109,7 +110,8 @@ def _collect_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         runs = pa.array(number + np.arange(len(cuts)))
         number += len(cuts)
         lists = [pa.ListArray.from_arrays(bounds, batch[c]) for c in ("id", "text", "learn")]
-        yield pa.RecordBatch.from_arrays([runs, *lists], ["run", "id", "text", "learn"])
+        sums = [crc32(b"".join(x.tobytes() for x in text_buffers(t.values))) for t in lists[1]]
+        yield pa.RecordBatch.from_arrays([runs, pa.array(sums, pa.int64()), *lists], ["run", "sum", "id", "text", "learn"])
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,7 +133,9 @@ def _entries(token: np.ndarray, context: np.ndarray, weight: np.ndarray | None)
     pair = mix(context * np.uint64(3) + mix(token))
     _, first, place = np.unique(pair, return_index=True, return_inverse=True)
     word, at = np.unique(token, return_inverse=True)
-    both = np.concatenate([context[first], word, [_START]]), np.concatenate([token[first], np.zeros(len(word) + 1, dtype=np.uint64)])
+    # among one context's followers 40 bits tell words apart
+    after = (token[first] >> np.uint64(24)) | np.uint64(1)
+    both = np.concatenate([context[first], word, [_START]]), np.concatenate([after, np.zeros(len(word) + 1, dtype=np.uint64)])
     order = np.lexsort(both[::-1])
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
@@ -143,14 +147,20 @@ def _entries(token: np.ndarray, context: np.ndarray, weight: np.ndarray | None)
     return both[0][order], both[1][order], count, rank[place], rank[len(first) + at], start
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second ones and so on, which compresses well if they are sorted."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+def _planes(values: np.ndarray, width: int = 0) -> bytes:
+    """The numbers' lowest bytes, then their next ones and so on, which compresses well if they are sorted.
+
+    With a ``width``, the bytes above it are 0 and left out.
+    """
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T[: width or None]).tobytes()
 
 
-def _numbers(data: bytes, kind: type) -> np.ndarray:
+def _numbers(data: bytes, kind: type, width: int = 0) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(width or size, -1)
+    out = np.zeros((planes.shape[1], size), dtype=np.uint8)
+    out[:, : len(planes)] = planes.T
+    return out.view(kind).ravel()
 
 
 def _send(tries: int):
@@ -159,16 +169,18 @@ def _send(tries: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run, texts, learn in zip(batch["run"], batch["text"], batch["learn"], strict=True):
+            for run, total, texts, learn in zip(batch["run"], batch["sum"], batch["text"], batch["learn"], strict=True):
                 token, before, text = _tokens(texts.values)
                 learn = learn.values.to_numpy(zero_copy_only=False).astype(np.float64)[text]
                 context, follower, count, *_ = _entries(token, before, learn)
                 cuts = [0, *np.searchsorted(context, firsts), len(context)]
                 parts = [(k, slice(*cuts[k : k + 2])) for k in range(tries) if cuts[k] < cuts[k + 1]]
-                blobs = [pa.array([_planes(x[own]) for _, own in parts], pa.binary()) for x in (context, follower, count)]
+                # a context is sent once, with its word's own entry
+                word = [(context[own][follower[own] == 0], follower[own], count[own]) for _, own in parts]
+                blobs = [pa.array([_planes(w[k], width) for w in word], pa.binary()) for k, width in enumerate((8, 5, 4))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in parts], pa.int32()), pa.array([run.as_py()] * len(parts), pa.int64()), *blobs],
-                    ["trie", "run", "context", "follower", "count"],
+                    [pa.array([k for k, _ in parts], pa.int32()), *(pa.array([x.as_py()] * len(parts), pa.int64()) for x in (run, total)), *blobs],
+                    ["trie", "run", "sum", "context", "follower", "count"],
                 )
 
     return send
@@ -176,8 +188,9 @@ def _send(tries: int):
 
 def _answer(table: pa.Table) -> pa.Table:
     """Build one trie from all runs' entries, and look each run's entries up in it."""
-    read = lambda name, kind: [_numbers(x.as_buffer(), kind) for x in table[name]]
-    contexts, followers = read("context", np.uint64), read("follower", np.uint64)
+    read = lambda name, kind, width=0: [_numbers(x.as_buffer(), kind, width) for x in table[name]]
+    followers = read("follower", np.uint64, 5)
+    contexts = [c[np.cumsum(f == 0) - 1] for c, f in zip(read("context", np.uint64), followers, strict=True)]
     context, follower, count = np.concatenate(contexts), np.concatenate(followers), np.concatenate(read("count", np.uint32))
     order = np.lexsort((follower, context))
     context, follower = context[order], follower[order]
@@ -192,7 +205,7 @@ def _answer(table: pa.Table) -> pa.Table:
     blobs = [pa.array(x, pa.binary()) for x in zip(*rows, strict=True)]
     learned, kinds = int(trie.count.sum()), int((trie.count > 0).sum())
     same = [pa.array([x] * len(rows), pa.int64()) for x in (learned, kinds)]
-    return pa.table([table["trie"], table["run"], *same, *blobs], ["trie", "run", "tokens", "kinds", "count", "rest", "chance"])
+    return pa.table([table["trie"], table["run"], table["sum"], *same, *blobs], ["trie", "run", "sum", "tokens", "kinds", "count", "rest", "chance"])
 
 
 def _score(tokens: int, kinds: int):
@@ -202,6 +215,8 @@ def _score(tokens: int, kinds: int):
         for batch in batches:
             for ids, texts, answers in zip(batch["id"], batch["text"], batch["answers"], strict=True):
                 token, before, text = _tokens(texts.values)
+                if not answers.is_valid:
+                    raise RuntimeError("the documents were read in another order the second time; write them to a table first")
                 _, follower, _, pair, word, context = _entries(token, before, None)
                 parts = sorted(answers.as_py(), key=lambda a: a["trie"])
                 read = lambda name, kind, parts=parts: np.concatenate([_numbers(a[name], kind) for a in parts])
@@ -226,26 +241,29 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id") -> Da
     single words with 0.1 added to each count; ``n_known`` counts the tokens
     learned, ``train_tokens`` all tokens learned from.
 
+    The documents are read twice and must come in the same order each time, as
+    from files; otherwise the job fails.
+
     Null and empty texts have the end token alone.  Repeated documents each
     count and each have a row; other columns are ignored.  Without documents to
     learn from, every token is equally likely.
     """
     id_type = docs.select(id_column).dtypes[0][1]
     own = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    runs = own.mapInArrow(_collect_runs, f"run bigint, id array<{id_type}>, text array<string>, learn array<boolean>")
-    runs = materialize(runs, "text-runs")
-    tries = max(1, math.ceil((runs.count() * _RUN_BYTES) / _TRIE_BYTES))
-    sent = runs.select("run", "text", "learn").mapInArrow(
-        _send(tries), "trie int, run bigint, context binary, follower binary, count binary"
+    size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tries = max(1, math.ceil(size / _TRIE_BYTES))
+    runs = own.mapInArrow(_collect_runs, f"run bigint, sum bigint, id array<{id_type}>, text array<string>, learn array<boolean>")
+    sent = runs.select("run", "sum", "text", "learn").mapInArrow(
+        _send(tries), "trie int, run bigint, sum bigint, context binary, follower binary, count binary"
     )
     answers = sent.groupBy("trie").applyInArrow(
-        _answer, "trie int, run bigint, tokens bigint, kinds bigint, count binary, rest binary, chance binary"
+        _answer, "trie int, run bigint, sum bigint, tokens bigint, kinds bigint, count binary, rest binary, chance binary"
     )
     answers = materialize(answers, "trie-answers")
     totals = answers.select("trie", "tokens", "kinds").distinct().agg(F.sum("tokens"), F.sum("kinds")).first()
     tokens, kinds = totals[0] or 0, totals[1] or 0
-    by_run = answers.groupBy("run").agg(F.collect_list(F.struct("trie", "count", "rest", "chance")).alias("answers"))
-    scored = runs.select("run", "id", "text").join(by_run, "run").select("id", "text", "answers")
+    by_run = answers.groupBy("run", "sum").agg(F.collect_list(F.struct("trie", "count", "rest", "chance")).alias("answers"))
+    scored = runs.select("run", "sum", "id", "text").join(by_run, ["run", "sum"], "left").select("id", "text", "answers")
     scored = scored.mapInArrow(_score(tokens, kinds), f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.withColumnRenamed("id", id_column).withColumn("train_tokens", F.lit(tokens).cast("bigint"))
 

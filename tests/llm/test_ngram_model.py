@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import dimweave.llm.ngram_model as ngram
 from dimweave.llm.ngram_model import Monotone, quantise, restore, score_texts, text_scores
+from dimweave.sources.workspace import materialize
 from tests.conftest import data_dir
 from tests.llm.rows import documents
 
@@ -55,7 +56,7 @@ def test_equals_dictionaries(spark, size, monkeypatch):
     say = lambda: " ".join(rng.choice(["a", "B", "cé", "the", "of\n", "x***", str(rng.randrange(99))]) for _ in range(rng.randrange(50)))
     rows = [(i, say()) for i in range(90)] + [(100, None), (101, ""), (102, "new words only"), (103, "the of " * 20_000), (104, "a"), (104, "a")]
     learn = lambda i: i % 3 > 0
-    got = score_texts(documents(spark, rows, "id run learn"), F.col("doc_id") % 3 > 0).collect()
+    got = score_texts(materialize(documents(spark, rows, "id run learn"), "texts"), F.col("doc_id") % 3 > 0).collect()
     got = sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in got)
     expected = plain_scores(rows, learn)
     assert [r[:4] for r in got] == [r[:4] for r in expected]
