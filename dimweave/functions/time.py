@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of an accepted event time: date, 'T' or space, time, optional 1-6 digit fraction.
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# Shape of an accepted event time: date, 'T' or space, time, optional 1-6 digit fraction,
+# and nothing after it, not even a line break.
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _as_column(c: Column | str) -> Column:

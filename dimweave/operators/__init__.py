@@ -13,7 +13,6 @@ from dimweave.operators.activity import (
 from dimweave.operators.checks import check_domain, check_key, check_tiling, reconcile, reconcile_sides
 from dimweave.operators.cumulative import cumulate_as_of, cumulate_backfill, cumulate_step, period_rollup
 from dimweave.operators.dedupe import dedupe, distinct_rows, find_duplicates
-from dimweave.operators.joins import lookup_join
 from dimweave.operators.lifecycle import (
     STATES,
     lifecycle_as_of,
@@ -49,7 +48,6 @@ __all__ = [
     "lifecycle_backfill",
     "lifecycle_from_snapshots",
     "lifecycle_step",
-    "lookup_join",
     "period_rollup",
     "rank_desc",
     "reconcile",

@@ -135,21 +135,37 @@ def datelist_bitmask(
     )
 
 
+def _units_between(later: str, earlier: str, unit: str) -> Column:
+    if unit == "week":
+        return (F.datediff(later, earlier) / 7).cast("int")
+    return F.months_between(later, earlier).cast("int")
+
+
+def _units_on(start: str, count: str, unit: str) -> Column:
+    if unit == "week":
+        return F.date_add(start, F.col(count) * 7)
+    return F.add_months(start, F.col(count))
+
+
 def cohort_retention(activity: DataFrame, keys: Sequence[str], day: str = "day", unit: str = "week") -> DataFrame:
     """Cohorts of keys by the ``unit`` (``week``, Monday-starting, or ``month``) of their
-    first active day; for each later unit, the cohort's size, its active keys and their share.
+    first active day; for each unit up to the last one with activity, the cohort's size, its
+    active keys and their share, 0 where none was active.
 
     One window per key finds its first day; counts per (cohort, offset) are
-    partially aggregated; the cohort size comes from a window over one
-    cohort's offsets only.
+    partially aggregated.
     """
     first = F.min(day).over(Window.partitionBy(*keys))
     units = activity.select(*keys, F.trunc(first, unit).alias("cohort"), F.trunc(day, unit).alias("_u"))
-    if unit == "week":
-        offset = (F.datediff("_u", "cohort") / 7).cast("int")
-    else:
-        offset = F.months_between("_u", "cohort").cast("int")
+    offset = _units_between("_u", "cohort", unit)
     marked = units.select(*keys, "cohort", offset.alias("offset")).distinct()
     counts = marked.groupBy("cohort", "offset").agg(F.count(F.lit(1)).alias("active"))
-    size = F.max(F.when(F.col("offset") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
-    return counts.select("cohort", "offset", size.alias("size"), "active", (F.col("active") / size).alias("share"))
+    # one row per cohort and offset by now, so one task can see the last unit of all
+    last = F.max(_units_on("cohort", "offset", unit)).over(Window.partitionBy())
+    sizes = counts.withColumn("_last", last).where("offset = 0").select("cohort", F.col("active").alias("size"), "_last")
+    offsets = F.sequence(F.lit(0), _units_between("_last", "cohort", unit))
+    every = sizes.select("cohort", "size", F.explode(offsets).alias("offset"))
+    active = F.coalesce("active", F.lit(0).cast("bigint"))
+    return every.join(counts, ["cohort", "offset"], "left").select(
+        "cohort", "offset", "size", active.alias("active"), (active / F.col("size")).alias("share")
+    )

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimweave.operators.joins import lookup_join
 from dimweave.sources.workspace import materialize
 
 
@@ -56,7 +55,7 @@ def rank_desc(df: DataFrame, value: str, rank_name: str = "rank", buckets: int |
         value, (F.col("_off") + F.col("_before") + 1).cast("int").alias(rank_name)
     )
     total = per_bucket.select(F.coalesce(F.sum("_bn"), F.lit(0))).scalar()
-    ranked = lookup_join(df, value_rank, value, "left").withColumn(
+    ranked = df.join(value_rank, value, "left").withColumn(
         rank_name, F.coalesce(F.col(rank_name), (total + 1).cast("int"))
     )
     return ranked.select(*df.columns, rank_name).orderBy(F.col(value).desc_nulls_last())

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from dimweave.functions.bands import QUALITY_LABELS
 from dimweave.operators.checks import check_domain, check_key, first_problem, reconcile, reconcile_sides
 from dimweave.operators.dedupe import dedupe, find_duplicates
-from dimweave.operators.joins import lookup_join
 from dimweave.operators.lifecycle import (
     STATES,
     lifecycle_as_of,
@@ -64,11 +63,10 @@ def attach_outcome(details: DataFrame, games_df: DataFrame) -> DataFrame:
     """Season and win flag per box-score row; missing points count as zero.
 
     Every box-score row is kept (a left join on game_id; a game present k
-    times multiplies its rows k times).  The games side is broadcast when
-    its size check allows.
+    times multiplies its rows k times).
     """
     g = games_df.select("game_id", "season", "home_team_id", "home_team_wins")
-    j = lookup_join(details, g, "game_id", "left")
+    j = details.join(g, "game_id", "left")
     home = F.col("team_id") == F.col("home_team_id")
     win = F.when(
         (home & (F.col("home_team_wins") == 1)) | (~home & (F.col("home_team_wins") == 0)), 1
@@ -161,7 +159,7 @@ def game_details_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Box-score game ids (null as one value) with no games row, and their row count."""
     per_game = game_details(spark, root).groupBy("game_id").agg(F.count(F.lit(1)).alias("detail_rows"))
     known = games(spark, root).select("game_id").distinct()
-    return lookup_join(per_game, known, "game_id", "left_anti")
+    return per_game.join(known, "game_id", "left_anti")
 
 
 def games_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +337,7 @@ def store_game_details_dedupe(spark: SparkSession, root: str, path: str) -> Data
     return spark.read.parquet(path)
 
 
-def write_player_states(spark: SparkSession, root: str, path: str, chunk: int = 16) -> list:
+def write_player_states(spark: SparkSession, root: str, path: str, chunk: int = 16, since=None) -> list:
     """Write player_state_change partitioned by current_season, resumably."""
     seasons = player_seasons(spark, root)
     lo, hi = seasons.agg(
@@ -352,7 +350,7 @@ def write_player_states(spark: SparkSession, root: str, path: str, chunk: int =
         out = lifecycle_backfill(seasons, ["player_name"], "season", through=hi + 1)
         return out.where(F.col("current_season").between(first, last)).select(*STATE_COLUMNS)
 
-    return run_resumable_backfill(spark, build, list(range(lo, hi + 2)), path, "current_season", chunk)
+    return run_resumable_backfill(spark, build, list(range(lo, hi + 2)), path, "current_season", chunk, since=since)
 
 
 def advance_player_states(spark: SparkSession, root: str, path: str, season: int) -> DataFrame:

@@ -244,7 +244,7 @@ def actors_history_scd_tiling_violations(spark: SparkSession, root: str) -> Data
 # ------------------------------------------------------------- table jobs
 
 
-def write_actors(spark: SparkSession, root: str, path: str, chunk: int = 16) -> list:
+def write_actors(spark: SparkSession, root: str, path: str, chunk: int = 16, since=None) -> list:
     """Write the actor dimension partitioned by current_year, ``chunk`` years per job.
 
     Committed years are recorded, so a rerun after a stop resumes with the
@@ -262,7 +262,7 @@ def write_actors(spark: SparkSession, root: str, path: str, chunk: int = 16) ->
             *ACTOR_COLUMNS
         )
 
-    return run_resumable_backfill(spark, build, list(range(lo, hi + 2)), path, "current_year", chunk)
+    return run_resumable_backfill(spark, build, list(range(lo, hi + 2)), path, "current_year", chunk, since=since)
 
 
 def advance_actors(spark: SparkSession, root: str, path: str, year: int) -> DataFrame:

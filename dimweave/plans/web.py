@@ -26,8 +26,8 @@ from dimweave.operators.activity import (
     datelist_step,
 )
 from dimweave.operators.dedupe import distinct_rows
-from dimweave.operators.joins import lookup_join
 from dimweave.operators.lifecycle import lifecycle_backfill
+from dimweave.sources.workspace import materialize
 from dimweave.sources.periods import read_period, run_resumable_backfill, write_periods
 from dimweave.sources.tables import read_table
 
@@ -92,7 +92,7 @@ def user_browser_days(valid: DataFrame, devices_df: DataFrame) -> DataFrame:
         .select("user_id", "device_id", "day")
         .distinct()
     )
-    j = lookup_join(ev, browsers(devices_df), "device_id", "inner")
+    j = ev.join(browsers(devices_df), "device_id", "inner")
     return j.select(decimal_text("user_id").alias("user_id"), "browser_type", "day").distinct()
 
 
@@ -223,7 +223,7 @@ def web_events_orphan_devices(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("events"))
     )
     known = devices(spark, root).select("device_id").distinct()
-    return lookup_join(used, known, "device_id", "left_anti")
+    return used.join(known, "device_id", "left_anti")
 
 
 def web_events_dedupe(spark: SparkSession, root: str) -> DataFrame:
@@ -284,7 +284,7 @@ def browser_distinct_users_approx(spark: SparkSession, root: str) -> DataFrame:
         .select("user_id", "device_id")
         .distinct()
     )
-    j = lookup_join(ev, browsers(devices(spark, root)), "device_id", "inner")
+    j = ev.join(browsers(devices(spark, root)), "device_id", "inner")
     return j.groupBy("browser_type").agg(distinct_estimate(decimal_text("user_id"), 14).alias("approx_users"))
 
 
@@ -318,37 +318,38 @@ def store_event_times(spark: SparkSession, root: str, out: str) -> tuple[str, st
     return f"{out}/web_events_quarantine", f"{out}/web_events_valid"
 
 
-def _write_datelists(spark, valid, act, keys, list_name, cols, path, chunk) -> list:
+def _write_datelists(spark, valid, act, keys, list_name, cols, path, chunk, since) -> list:
     lo, hi = valid.agg(F.min("day"), F.max("day")).first()
     if lo is None:
         return []
     through = hi + datetime.timedelta(days=1)
     days = [lo + datetime.timedelta(days=i) for i in range((through - lo).days + 1)]
+    act = materialize(act, "active-days")  # every chunk reads it
 
     def build(first, last):
         return datelist_backfill(act, keys, through, list_name=list_name, first=first, last=last).select(*cols)
 
-    return run_resumable_backfill(spark, build, days, path, "today_date", chunk)
+    return run_resumable_backfill(spark, build, days, path, "today_date", chunk, since=since)
 
 
 USER_DEVICE_COLUMNS = ["user_id", "device_activity_datelist", "today_date", "browser_type"]
 HOST_COLUMNS = ["host", "host_activity_datelist", "today_date"]
 
 
-def write_user_devices(spark: SparkSession, root: str, path: str, chunk: int = 8) -> list:
+def write_user_devices(spark: SparkSession, root: str, path: str, chunk: int = 8, since=None) -> list:
     """Write user_devices_cumulated partitioned by today_date, resumably; returns the
     days written by this call."""
     valid = valid_events(events(spark, root))
     act = user_browser_days(valid, devices(spark, root))
     return _write_datelists(
-        spark, valid, act, USER_BROWSER, "device_activity_datelist", USER_DEVICE_COLUMNS, path, chunk
+        spark, valid, act, USER_BROWSER, "device_activity_datelist", USER_DEVICE_COLUMNS, path, chunk, since
     )
 
 
-def write_hosts(spark: SparkSession, root: str, path: str, chunk: int = 8) -> list:
+def write_hosts(spark: SparkSession, root: str, path: str, chunk: int = 8, since=None) -> list:
     """Write hosts_cumulated partitioned by today_date, resumably."""
     valid = valid_events(events(spark, root))
-    return _write_datelists(spark, valid, host_days(valid), ["host"], "host_activity_datelist", HOST_COLUMNS, path, chunk)
+    return _write_datelists(spark, valid, host_days(valid), ["host"], "host_activity_datelist", HOST_COLUMNS, path, chunk, since)
 
 
 def advance_user_devices(spark: SparkSession, root: str, path: str, day: datetime.date) -> DataFrame:

@@ -78,20 +78,25 @@ def run_resumable_backfill(
     period: str,
     chunk: int = 8,
     schema: StructType | None = None,
+    since=None,
 ) -> list:
     """Write ``build(first, last)`` for all ``periods`` in chunks, skipping committed ones.
 
+    The last period follows the last facts, so it is never recorded as
+    committed and the next run writes it again.  When facts arrive for older
+    periods, ``since`` names the first one to write again.
+
     ``build(first, last)`` must return the rows of periods ``first..last``
     inclusive; the loop-free backfills in :mod:`dimweave.operators` take such
     bounds.  Returns the periods written by this call.
     """
     done = set(completed_periods(spark, path))
-    todo = [p for p in sorted(periods) if p not in done]
+    todo = [p for p in sorted(periods) if p not in done or (since is not None and p >= since)]
     written = []
     for i in range(0, len(todo), chunk):
         part = todo[i : i + chunk]
         write_periods(build(part[0], part[-1]), path, period, schema)
-        ledger_rows = spark.createDataFrame([(p,) for p in part], "period " + _sql_type(part[0]))
+        ledger_rows = spark.createDataFrame([(p,) for p in part if p != max(periods)], "period " + _sql_type(part[0]))
         ledger_rows.write.mode("append").parquet(f"{path.rstrip('/')}/{LEDGER}")
         written.extend(part)
     return written

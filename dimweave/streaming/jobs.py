@@ -1,7 +1,6 @@
 """Streaming jobs over request and box-score tables.
 
-``source`` is a folder of Parquet files; ``pattern`` (a file-name glob)
-narrows it to one table's files.  Files appearing in the folder later are
+``source`` is a folder of one table's Parquet files, or a path pattern.  Files appearing in the folder later are
 picked up by later triggers.  ``out`` is a folder that holds the sinks
 and checkpoints of one job; rerunning a job with the same ``out`` resumes
 where it stopped.
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dimweave.functions.ids import decimal_text
 from dimweave.functions.time import event_day, event_time_problem, event_time_valid
-from dimweave.operators.joins import lookup_join
 from dimweave.sources.tables import SCHEMAS
 
 
@@ -45,11 +43,9 @@ class StreamRun:
 
 
 def _stream(
-    spark: SparkSession, source: str, table: str, files_per_trigger: int | None, pattern: str | None = None
+    spark: SparkSession, source: str, table: str, files_per_trigger: int | None
 ) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
@@ -69,13 +65,12 @@ def quarantine_event_times(
     out: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamRun:
     """Route requests with a missing or malformed event_time to ``quarantine`` (with a
     reason) and the valid ones, with their day, to ``valid``.  Both sinks are file
     sinks, whose commit log makes each micro-batch land exactly once."""
     run = StreamRun(out)
-    ev = _stream(spark, source, "web_events", files_per_trigger, pattern)
+    ev = _stream(spark, source, "web_events", files_per_trigger)
     ok = event_time_valid("event_time")
     bad = ev.where(~ok).withColumn("reason", event_time_problem("event_time"))
     good = ev.where(ok).withColumn("day", event_day("event_time"))
@@ -98,7 +93,6 @@ def user_browser_days(
     out: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamRun:
     """Emit each distinct (user_id, browser_type, day) once, however late its rows come.
 
@@ -108,11 +102,11 @@ def user_browser_days(
     """
     run = StreamRun(out)
     lookup = devices.where(F.col("browser_type").isNotNull()).select("device_id", "browser_type").distinct()
-    ev = _stream(spark, source, "web_events", files_per_trigger, pattern)
+    ev = _stream(spark, source, "web_events", files_per_trigger)
     counted = ev.where(
         event_time_valid("event_time") & F.col("user_id").isNotNull() & F.col("device_id").isNotNull()
     ).select("user_id", "device_id", event_day("event_time").alias("day"))
-    rows = lookup_join(counted, lookup, "device_id", "inner").select(
+    rows = counted.join(lookup, "device_id").select(
         decimal_text("user_id").alias("user_id"), "browser_type", "day"
     )
     distinct = rows.dropDuplicates(["user_id", "browser_type", "day"])
@@ -133,7 +127,6 @@ def host_datelists(
     out: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamRun:
     """Keep every host's list of active days current.
 
@@ -145,7 +138,7 @@ def host_datelists(
     with a missing or malformed event_time go to a ``quarantine`` file sink.
     """
     run = StreamRun(out)
-    ev = _stream(spark, source, "web_events", files_per_trigger, pattern)
+    ev = _stream(spark, source, "web_events", files_per_trigger)
     bad = ev.where(~event_time_valid("event_time")).withColumn("reason", event_time_problem("event_time"))
     _run(
         run,
@@ -237,12 +230,11 @@ def dedupe_game_details(
     out: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamRun:
     """Emit one box-score row per (game_id, team_id, player_id), null equal to null;
     the keys seen so far live in the checkpoint, so a key is never emitted twice."""
     run = StreamRun(out)
-    details = _stream(spark, source, "game_details", files_per_trigger, pattern)
+    details = _stream(spark, source, "game_details", files_per_trigger)
     _run(
         run,
         details.dropDuplicates(["game_id", "team_id", "player_id"])

@@ -8,7 +8,6 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from dimweave.operators.checks import check_domain, check_key, check_tiling, reconcile, reconcile_sides
-from dimweave.operators.joins import lookup_join
 from dimweave.plans import web
 from tests.handmade import write_table
 
@@ -53,23 +52,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lookups_broadcast_only_under_their_bound(spark):
-    facts = spark.range(1000).select((F.col("id") % 10).alias("k"), "id")
-    lookup = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    small = lookup_join(facts, lookup, "k", "left", max_rows=100)
-    assert "BroadcastHashJoin" in _plan(small)
-    with_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        large = lookup_join(facts, lookup, "k", "left", max_rows=5)
-        assert "BroadcastHashJoin" not in _plan(large)
-        assert large.count() == small.count() == 1000
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_limit)
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-
-
 def test_hot_user_is_reduced_before_the_shuffle(spark, scratch):
     # made-up request log in which one crawler user holds a third of the rows
     rows = []

@@ -126,7 +126,9 @@ def test_weekly_retention_matches_brute_force(spark, rows):
     for k, d in set(dated):
         cohort = monday(firsts[k])
         active.setdefault((cohort, (monday(d) - cohort).days // 7), set()).add(k)
-    assert got == {key: (sizes[key[0]], len(ks)) for key, ks in active.items()}
+    last = max(monday(d) for _, d in dated)
+    every = [(c, o) for c in sizes for o in range((last - c).days // 7 + 1)]
+    assert got == {key: (sizes[key[0]], len(active.get(key, ()))) for key in every}
 
 
 @SETTINGS
@@ -153,4 +155,6 @@ def test_monthly_retention_matches_brute_force(spark, rows):
     for k, d in set(dated):
         cohort = month(firsts[k])
         active.setdefault((cohort, months_apart(month(d), cohort)), set()).add(k)
-    assert got == {key: (sizes[key[0]], len(ks)) for key, ks in active.items()}
+    last = max(month(d) for _, d in dated)
+    every = [(c, o) for c in sizes for o in range(months_apart(last, c) + 1)]
+    assert got == {key: (sizes[key[0]], len(active.get(key, ()))) for key in every}

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dimweave.plans import basketball, web
+from dimweave.functions.time import event_day, event_time_problem
+from dimweave.plans import basketball, streams, web
 from dimweave.streaming import jobs
 from tests.compare import norm, same_rows
 from tests.conftest import data_dir
@@ -117,3 +118,17 @@ def test_split_keeps_every_row(scratch, table):
     files = split_table(os.path.join(data_dir(ROOT), f"{table}.parquet"), scratch, 3)
     assert sum(pq.read_metadata(f).num_rows for f in files) == pq.read_metadata(
         os.path.join(data_dir(ROOT), f"{table}.parquet")).num_rows
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    root = data_dir("odd")
+    for table in ("web_events", "devices", "game_details"):
+        spark.read.parquet(f"{root}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    assert_same(streams.stream_hosts_cumulated(spark, scratch), streams.stream_hosts_cumulated(spark, root))
+    assert streams.stream_game_details_dedupe(spark, scratch).count() == basketball.game_details_dedupe(spark, root).count()
+
+
+def test_times_with_a_line_break_are_set_apart(spark):
+    times = spark.createDataFrame([("2023-01-10 00:00:00",), ("2023-01-10 00:00:00\n",), ("2023-01-10 00:00:00\r\n",)], "t string")
+    assert [r[0] for r in times.select(event_time_problem("t")).collect()] == [None, "malformed", "malformed"]
+    assert [r[0] is None for r in times.select(event_day("t")).collect()] == [False, True, True]

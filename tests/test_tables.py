@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dimweave.plans import basketball, films, web
 from dimweave.sources.periods import completed_periods, read_period, run_resumable_backfill, write_periods
+from dimweave.sources.tables import SCHEMAS
 from tests.compare import same_rows
 from tests.conftest import data_dir
 
@@ -48,10 +49,12 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
     first_years = list(range(lo, lo + 10))
     assert run_resumable_backfill(spark, build, first_years, path, "current_year", chunk=5) == first_years
     written = films.write_actors(spark, root, path, chunk=16)
-    assert written == list(range(lo + 10, hi + 2))
-    assert completed_periods(spark, path) == list(range(lo, hi + 2))
+    assert written == list(range(lo + 9, hi + 2))
+    assert completed_periods(spark, path) == list(range(lo, hi + 1))
     assert_same(spark.read.parquet(path).select(*films.ACTOR_COLUMNS), films.actors_cumulative(spark, root))
-    assert films.write_actors(spark, root, path) == []
+    # the year after the last credits stays open for credits still to come
+    assert films.write_actors(spark, root, path) == [hi + 1]
+    assert films.write_actors(spark, root, path, since=hi) == [hi, hi + 1]
 
 
 def test_actor_advance_reads_one_partition_and_replaces_one(spark, scratch):
@@ -124,3 +127,15 @@ def test_summary_and_dedupe_tables(spark, scratch):
     assert_same(box, basketball.game_details_dedupe(spark, root))
     bad, good = web.store_event_times(spark, root, f"{scratch}/events")
     assert spark.read.parquet(bad).count() + spark.read.parquet(good).count() == web.events(spark, root).count()
+
+
+def test_days_that_arrive_later_reach_the_stored_lists(spark, scratch):
+    # made-up requests: three days, then two more
+    row = lambda d: ("/", None, None, None, "h", f"2023-01-0{d} 10:00:00")
+    schema = SCHEMAS["web_events"]
+    log, path = f"{scratch}/web_events.parquet", f"{scratch}/hosts"
+    for days in (range(1, 4), range(4, 6)):
+        spark.createDataFrame([row(d) for d in days], schema).write.mode("append").parquet(log)
+        web.write_hosts(spark, scratch, path)
+    stored = spark.read.parquet(path)
+    assert_same(stored.select(*web.hosts_cumulated(spark, scratch).columns), web.hosts_cumulated(spark, scratch))
