@@ -147,10 +147,12 @@ def _units_on(start: str, count: str, unit: str) -> Column:
     return F.add_months(start, F.col(count))
 
 
-def cohort_retention(activity: DataFrame, keys: Sequence[str], day: str = "day", unit: str = "week") -> DataFrame:
+def cohort_retention(
+    activity: DataFrame, keys: Sequence[str], day: str = "day", unit: str = "week", through: Column | None = None
+) -> DataFrame:
     """Cohorts of keys by the ``unit`` (``week``, Monday-starting, or ``month``) of their
-    first active day; for each unit up to the last one with activity, the cohort's size, its
-    active keys and their share, 0 where none was active.
+    first active day; for each unit up to the last one with activity, or the one of ``through``,
+    the cohort's size, its active keys and their share, 0 where none was active.
 
     One window per key finds its first day; counts per (cohort, offset) are
     partially aggregated.
@@ -161,7 +163,7 @@ def cohort_retention(activity: DataFrame, keys: Sequence[str], day: str = "day",
     marked = units.select(*keys, "cohort", offset.alias("offset")).distinct()
     counts = marked.groupBy("cohort", "offset").agg(F.count(F.lit(1)).alias("active"))
     # one row per cohort and offset by now, so one task can see the last unit of all
-    last = F.max(_units_on("cohort", "offset", unit)).over(Window.partitionBy())
+    last = F.max(_units_on("cohort", "offset", unit)).over(Window.partitionBy()) if through is None else F.trunc(through, unit)
     sizes = counts.withColumn("_last", last).where("offset = 0").select("cohort", F.col("active").alias("size"), "_last")
     offsets = F.sequence(F.lit(0), _units_between("_last", "cohort", unit))
     every = sizes.select("cohort", "size", F.explode(offsets).alias("offset"))

@@ -29,7 +29,7 @@ from dimweave.operators.dedupe import distinct_rows
 from dimweave.operators.lifecycle import lifecycle_backfill
 from dimweave.sources.workspace import materialize
 from dimweave.sources.periods import read_period, run_resumable_backfill, write_periods
-from dimweave.sources.tables import read_table
+from dimweave.sources.tables import SCHEMAS, read_table
 
 USER_BROWSER = ["user_id", "browser_type"]
 SNAPSHOT_DAY = datetime.date(2023, 1, 10)
@@ -109,6 +109,13 @@ def web_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return split_event_times(events(spark, root))[1]
 
 
+def web_events_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every request with a valid event_time, with that time as a timestamp and its day."""
+    valid = valid_events(events(spark, root))
+    time = F.col("event_time").try_cast("timestamp_ntz")
+    return valid.select(*valid.drop("day").columns, time.alias("event_timestamp"), "day")
+
+
 def date_spine_days(spark: SparkSession, root: str) -> DataFrame:
     """Days from the day before the first valid event day through the last."""
     return date_spine(valid_events(events(spark, root)), "day", "day")
@@ -310,12 +317,20 @@ def host_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_event_times(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
-    """Write the quarantined rows and the valid rows (with their day) as two tables;
-    returns their paths.  The activity jobs read only valid rows."""
-    valid, bad = split_event_times(events(spark, root))
-    bad.write.mode("overwrite").parquet(f"{out}/web_events_quarantine")
-    valid.write.mode("overwrite").parquet(f"{out}/web_events_valid")
-    return f"{out}/web_events_quarantine", f"{out}/web_events_valid"
+    """Write the quarantined rows, and the valid rows partitioned by day; returns both paths.
+
+    Late rows go to their own day.  A day stored again replaces only itself.
+    """
+    bad, good = f"{out}/web_events_quarantine", f"{out}/web_events_valid"
+    web_events_quarantine(spark, root).write.mode("overwrite").parquet(bad)
+    write_periods(web_events_by_day(spark, root), good, "day")
+    return bad, good
+
+
+def event_days(spark: SparkSession, stored: str, day: datetime.date) -> DataFrame:
+    """One day of the valid rows that ``store_event_times`` wrote; only its folder is read."""
+    schema = f"{SCHEMAS['web_events']}, event_timestamp timestamp_ntz, day date"
+    return spark.read.schema(schema).parquet(stored).where(F.col("day") == F.lit(day))
 
 
 def _write_datelists(spark, valid, act, keys, list_name, cols, path, chunk, since) -> list:
@@ -348,23 +363,39 @@ def write_user_devices(spark: SparkSession, root: str, path: str, chunk: int = 8
 
 def write_hosts(spark: SparkSession, root: str, path: str, chunk: int = 8, since=None) -> list:
     """Write hosts_cumulated partitioned by today_date, resumably."""
-    valid = valid_events(events(spark, root))
+    return store_datelists(spark, valid_events(events(spark, root)), path, chunk, since)
+
+
+def store_datelists(spark: SparkSession, valid: DataFrame, path: str, chunk: int, since=None) -> list:
+    """Write the host date lists of these requests' hosts and days, resumably; see ``run_resumable_backfill``."""
     return _write_datelists(spark, valid, host_days(valid), ["host"], "host_activity_datelist", HOST_COLUMNS, path, chunk, since)
 
 
-def advance_user_devices(spark: SparkSession, root: str, path: str, day: datetime.date) -> DataFrame:
-    """Read the day-before folder and ``day``'s events; replace the ``day`` folder."""
+def _todays_events(spark: SparkSession, root: str, day: datetime.date, stored: str | None) -> DataFrame:
+    return event_days(spark, stored, day) if stored else events_of_day(events(spark, root), day)
+
+
+def advance_user_devices(
+    spark: SparkSession, root: str, path: str, day: datetime.date, stored_events: str | None = None
+) -> DataFrame:
+    """Read the day-before folder and ``day``'s events; replace the ``day`` folder.
+
+    With ``stored_events``, the path of the valid rows by day, only the day's folder of them is read."""
     prev = read_period(spark, path, "today_date", day - datetime.timedelta(days=1))
-    today = user_browser_days(events_of_day(events(spark, root), day), devices(spark, root))
+    today = user_browser_days(_todays_events(spark, root, day, stored_events), devices(spark, root))
     out = datelist_step(prev, today, USER_BROWSER, day, list_name="device_activity_datelist")
     write_periods(out.select(*USER_DEVICE_COLUMNS), path, "today_date")
     return read_period(spark, path, "today_date", day)
 
 
-def advance_hosts(spark: SparkSession, root: str, path: str, day: datetime.date) -> DataFrame:
-    """Read the day-before folder and ``day``'s requests; replace the ``day`` folder."""
+def advance_hosts(
+    spark: SparkSession, root: str, path: str, day: datetime.date, stored_events: str | None = None
+) -> DataFrame:
+    """Read the day-before folder and ``day``'s requests; replace the ``day`` folder.
+
+    With ``stored_events``, the path of the valid rows by day, only the day's folder of them is read."""
     prev = read_period(spark, path, "today_date", day - datetime.timedelta(days=1))
-    today = host_days(events_of_day(events(spark, root), day))
+    today = host_days(_todays_events(spark, root, day, stored_events))
     out = datelist_step(prev, today, ["host"], day, list_name="host_activity_datelist")
     write_periods(out.select(*HOST_COLUMNS), path, "today_date")
     return read_period(spark, path, "today_date", day)

@@ -16,6 +16,7 @@ SCHEMAS: dict[str, str] = {
         "url string, referrer string, user_id decimal(20,0), device_id decimal(20,0), "
         "host string, event_time string"
     ),
+    "later_requests": "request_id bigint, host string, event_time string, status int",
     "devices": (
         "device_id decimal(20,0), browser_type string, browser_version_major int, "
         "os_type string, device_type string"

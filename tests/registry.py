@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import inspect
 
-from dimweave.plans import basketball, films, streams, web
+from dimweave.plans import basketball, careers, films, request_log, streams, web
 
-JOB_PREFIXES = ("write_", "store_", "advance_", "read_")
+JOB_PREFIXES = ("write_", "store_", "advance_", "read_", "catch_up_")
 
 
 def query_functions() -> dict:
     out = {}
-    for module in (web, films, basketball, streams):
+    for module in (web, request_log, films, basketball, careers, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
