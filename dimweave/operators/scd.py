@@ -85,28 +85,6 @@ def scd2_backfill(
     )
 
 
-def _open_vs_snapshot(
-    history: DataFrame,
-    snapshot: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    last: int,
-    end: str,
-    label: str | None,
-    extra_open: Sequence[str] = (),
-) -> DataFrame:
-    """One full outer join of the open history rows (ending in ``last``) with the new
-    snapshot, tracked columns prefixed ``o_`` and ``n_``, ``_o``/``_n`` presence flags."""
-    open_rows = history.where(F.col(end) == F.lit(last)).select(
-        *keys,
-        *[F.col(c).alias(f"o_{c}") for c in [*tracked, *extra_open]],
-        F.lit(True).alias("_o"),
-    )
-    cols = [*tracked] + ([label] if label else [])
-    new_rows = snapshot.select(*keys, *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_n"))
-    return open_rows.join(new_rows, list(keys), "full_outer")
-
-
 def scd2_diff(
     history: DataFrame,
     snapshot: DataFrame,
@@ -117,7 +95,11 @@ def scd2_diff(
 ) -> DataFrame:
     """Label each entity 'unchanged', 'changed', 'new' or 'absent' by comparing its open
     history row with its row in the next snapshot."""
-    j = _open_vs_snapshot(history, snapshot, keys, tracked, last, end, None)
+    open_rows = history.where(F.col(end) == F.lit(last)).select(
+        *keys, *[F.col(c).alias(f"o_{c}") for c in tracked], F.lit(True).alias("_o")
+    )
+    new_rows = snapshot.select(*keys, *[F.col(c).alias(f"n_{c}") for c in tracked], F.lit(True).alias("_n"))
+    j = open_rows.join(new_rows, list(keys), "full_outer")
     kind = (
         F.when(F.col("_o").isNull(), F.lit("new"))
         .when(F.col("_n").isNull(), F.lit("absent"))
@@ -143,16 +125,19 @@ def scd2_increment(
 
     Closed rows pass through; an open row whose values recur is extended; a
     changed entity keeps its open row and gains a one-period row; an absent
-    entity keeps its open row; a new entity opens a row.  The open rows meet
-    the snapshot in a single full outer join; each entity then yields one or
-    two versions through ``inline``.
+    entity keeps its open row; a new entity opens a row.  The whole
+    history meets the snapshot in a single full outer join, so it is computed
+    once; each row then yields one or two versions through ``inline``.
     """
-    last = new_period - 1
     carry = [label] if label else []
-    closed = history.where(F.col(end) < F.lit(last)).select(
-        *keys, *carry, *tracked, F.col(start), F.col(end)
+    before = history.select(
+        *keys, *[F.col(c).alias(f"o_{c}") for c in [*carry, *tracked, start]], F.col(end).alias("_end"), F.lit(True).alias("_o")
+    )
+    # only open rows can meet the snapshot; closed ones find no match and stay as they are
+    new = snapshot.select(
+        *keys, *[F.col(c).alias(f"n_{c}") for c in [*carry, *tracked]], F.lit(new_period - 1).alias("_end"), F.lit(True).alias("_n")
     )
-    j = _open_vs_snapshot(history, snapshot, keys, tracked, last, end, label, extra_open=[*carry, start])
+    j = before.join(new, [*keys, "_end"], "full_outer")
     changed = _changed(tracked, "o_", "n_")
     both = F.col("_o").isNotNull() & F.col("_n").isNotNull()
     fields = [*carry, *tracked]
@@ -164,7 +149,7 @@ def scd2_increment(
             parts.append(F.col(f"{src}{c}").alias(c))
         return F.struct(*parts, lo.cast("int").alias(start), hi.cast("int").alias(end))
 
-    old_kept = version_struct("o_", F.col(f"o_{start}"), F.lit(last))
+    old_kept = version_struct("o_", F.col(f"o_{start}"), F.col("_end"))
     extended = version_struct("o_", F.col(f"o_{start}"), F.lit(new_period), label_prefix="n_")
     fresh = version_struct("n_", F.lit(new_period), F.lit(new_period))
     versions = (
@@ -173,5 +158,4 @@ def scd2_increment(
         .when(both & changed, F.array(old_kept, fresh))
         .otherwise(F.array(extended))
     )
-    opened = j.select(*keys, F.inline(versions))
-    return closed.unionByName(opened).withColumn(version, F.lit(new_period).cast("int"))
+    return j.select(*keys, F.inline(versions)).withColumn(version, F.lit(new_period).cast("int"))

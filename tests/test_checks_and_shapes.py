@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from dimweave.operators.checks import check_domain, check_key, check_tiling, reconcile, reconcile_sides
-from dimweave.plans import web
+from dimweave.plans import films, web
+from tests.conftest import data_dir
 from tests.handmade import write_table
 
 
@@ -67,3 +68,9 @@ def test_hot_user_is_reduced_before_the_shuffle(spark, scratch):
     assert "HashAggregate" in plan[first_exchange:], "no partial aggregate below the first shuffle"
     crawler = out.where(F.col("user_id") == "99").count()
     assert crawler == len({(f"b{(i % 4) % 2}", 1 + i % 9) for i in range(0, 300, 3)})
+
+
+def test_history_increment_computes_the_history_once(spark):
+    root = data_dir("sf0.001")
+    windows = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+    assert windows(films.actors_history_scd_increment(spark, root)) == windows(films.actors_scd_diff(spark, root))
