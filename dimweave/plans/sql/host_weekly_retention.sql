@@ -12,8 +12,12 @@ weeks AS (
            CAST((CAST(date_trunc('week', h.day) AS DATE) - c.cohort_week) / 7 AS INTEGER) AS week_offset
     FROM host_days h JOIN cohorts c USING (host)
 ),
-sizes AS (SELECT cohort_week, count(*) AS cohort_hosts FROM cohorts GROUP BY 1)
-SELECT w.cohort_week, w.week_offset, s.cohort_hosts, count(*) AS active_hosts,
-       count(*) / s.cohort_hosts AS retention
-FROM weeks w JOIN sizes s USING (cohort_week)
-GROUP BY w.cohort_week, w.week_offset, s.cohort_hosts
+sizes AS (SELECT cohort_week, count(*) AS cohort_hosts FROM cohorts GROUP BY 1),
+every_week AS (
+    SELECT cohort_week, cohort_hosts, CAST(unnest(range(0, (last_week - cohort_week) // 7 + 1)) AS INTEGER) AS week_offset
+    FROM sizes, (SELECT CAST(date_trunc('week', max(day)) AS DATE) AS last_week FROM host_days)
+)
+SELECT e.cohort_week, e.week_offset, e.cohort_hosts, count(w.host) AS active_hosts,
+       count(w.host) / e.cohort_hosts AS retention
+FROM every_week e LEFT JOIN weeks w USING (cohort_week, week_offset)
+GROUP BY e.cohort_week, e.week_offset, e.cohort_hosts
