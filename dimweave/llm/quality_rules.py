@@ -233,11 +233,16 @@ def learn_rules(
     return [[Condition(names[i], over, float(thresholds[i][b])) for i, over, b in rule] for rule in rules]
 
 
-def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``stats`` and ``bad`` of the documents with a quality label."""
+def labelled_statistics(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+    """``stats`` and ``bad`` of documents with a quality label.
+
+    At most ``sample`` labels are used, those with the lowest hash of their id,
+    so the cost of learning does not grow with the documents.
+    """
     known = labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("id"), (F.col("quality") == 0).alias("bad"))
+    chosen = known.orderBy(F.xxhash64("id"), "id", "bad").limit(sample)
     own = docs.select(F.col("doc_id").alias("id"), "text")
-    return own.join(known, "id").select(text_statistics(F.col("text")).alias("stats"), "bad")
+    return own.join(F.broadcast(chosen), "id").select(text_statistics(F.col("text")).alias("stats"), "bad")
 
 
 def keep_good(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:

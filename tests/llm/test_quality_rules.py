@@ -55,6 +55,13 @@ def test_learns_the_difference(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(400) if i % 4]
 
 
+def test_sample_of_labels(spark):
+    docs, labels = labelled(spark, 60)
+    some = [labelled_statistics(docs, labels, sample=20).select("stats.n_words", "bad").collect() for _ in range(2)]
+    assert len(some[0]) == 20
+    assert sorted(some[0]) == sorted(some[1])
+
+
 def test_without_labels(spark):
     docs, labels = labelled(spark, 12)
     for some in (labels.limit(0), labels.where("quality = 1"), labels.selectExpr("doc_id", "cast(null as int) as quality")):
