@@ -237,12 +237,14 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, sample: int = 20_000
     """``stats`` and ``bad`` of documents with a quality label.
 
     At most ``sample`` labels are used, those with the lowest hash of their id,
-    so the cost of learning does not grow with the documents.
+    so the cost of learning does not grow with the documents.  The rows are
+    written once: filters on ``stats`` would otherwise compute it again.
     """
     known = labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("id"), (F.col("quality") == 0).alias("bad"))
     chosen = known.orderBy(F.xxhash64("id"), "id", "bad").limit(sample)
     own = docs.select(F.col("doc_id").alias("id"), "text")
-    return own.join(F.broadcast(chosen), "id").select(text_statistics(F.col("text")).alias("stats"), "bad")
+    stats = own.join(F.broadcast(chosen), "id").select(text_statistics(F.col("text")).alias("stats"), "bad")
+    return materialize(stats, "labelled-texts")
 
 
 def keep_good(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
