@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from typing import NamedTuple
@@ -34,6 +33,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is not for readers of the page.
 HIDDEN = frozenset("head script style noscript template iframe svg canvas object audio video".split())
+#: Elements that hold a page's main text, and are never cut as template.
+MAIN = frozenset("html body main article".split())
 #: Elements that hold no main text.
 FURNITURE = frozenset("nav footer aside form menu dialog button select textarea".split())
 #: Words in a class, id or role that say the same.
@@ -76,7 +77,7 @@ def _open(parent: Branch, tag: str, rest: str) -> Branch:
         tag,
         _number(parent.path, tag, names),
         parent.hidden or tag in HIDDEN,
-        parent.furniture or (declared and tag not in ("html", "body", "article", "main")),
+        parent.furniture or (declared and tag not in MAIN),
         parent.article or tag in ("article", "main"),
     )
 
@@ -121,36 +122,42 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[Branch, ...]]]:
 
 
 def _style_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, for each host and branch, how many pages have the same content and inner structure there."""
+    """The content and inner structure of each branch of each page, copies of a page once."""
     for batch in batches:
-        counts: Counter = Counter()
+        rows: set[tuple] = set()
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
             content: dict[int, list] = {}
+            whole = blake2b(digest_size=8)
             for text, branches in blocks(page):
+                own_text = text.encode(errors="replace")
+                whole.update(b"%d %d " % (branches[-1].path, len(own_text)) + own_text)
                 for branch, inner in zip(branches[1:], (*branches[2:], ROOT), strict=True):
                     own = content.setdefault(branch.path, [blake2b(digest_size=8), []])
-                    own[0].update(text.encode(errors="replace"))
+                    own[0].update(own_text)
                     own[1].append(inner.path)
+            number = int.from_bytes(whole.digest(), "little", signed=True)
             for path, (text, inner) in content.items():
-                counts[host, path, int.from_bytes(text.digest(), "little", signed=True), _number(*inner)] += 1
-        keys = list(zip(*counts, strict=True)) or [[]] * 4
-        types = [pa.string(), *[pa.int64()] * 3]
-        columns = [pa.array(k, t) for k, t in zip(keys, types, strict=True)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], ["host", "path", "content", "style", "n"])
+                rows.add((host, number, path, int.from_bytes(text.digest(), "little", signed=True), _number(*inner)))
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        types = [pa.string(), *[pa.int64()] * 4]
+        names = ["host", "page", "path", "content", "style"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
 def template_branches(pages: DataFrame, least: float = 0.5, doubt: int = 20) -> DataFrame:
     """Per host, the branches whose importance is below ``least``, as ``paths``.
 
+    Pages with the same blocks are one page, however often they were fetched.
     A value that c of a branch's m pages share has the importance
     1 - log c / log m there.  The mean over all pages counts nine tenths for
     content and one tenth for inner structure.  ``doubt`` pages of importance 1
     are added, so that a few pages do not condemn a branch.
     """
     rows = materialize(
-        pages.mapInArrow(_style_rows, "host string, path bigint, content bigint, style bigint, n bigint")
+        pages.mapInArrow(_style_rows, "host string, page bigint, path bigint, content bigint, style bigint")
+        .distinct()
         .groupBy("host", "path", "content", "style")
-        .agg(F.sum("n").alias("n")),
+        .agg(F.count("*").alias("n")),
         "site-styles",
     )
 
@@ -168,7 +175,8 @@ def template_branches(pages: DataFrame, least: float = 0.5, doubt: int = 20) ->
 
 def main_text(page: str, template: frozenset[int]) -> str:
     """The blocks outside template branches and furniture, and inside an article where there is one."""
-    found = [(text, b) for text, b in blocks(page) if not b[-1].furniture and template.isdisjoint(x.path for x in b)]
+    cut = lambda branches: any(b.path in template and b.tag not in MAIN for b in branches)
+    found = [(text, b) for text, b in blocks(page) if not b[-1].furniture and not cut(b)]
     inside = [text for text, b in found if b[-1].article]
     return "\n\n".join(inside or [text for text, _ in found])
 

@@ -36,6 +36,15 @@ def test_a_site_repeats_its_template(spark):
     assert extract_text(df.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_one_page(spark):
+    parts = lambda i: f"<div class=top>Same line</div><div class=story><p>Text number {i}</p></div>"
+    bare = [(i, f"http://one.example/?visit={i}", parts(max(i, 120))) for i in range(200)]
+    page = lambda i, n: f"<html><body><p>Seen {n} times</p><article>Text number {i}</article></body></html>"
+    counted = [(1000 + i, f"http://two.example/?visit={i}", page(max(i, 120), i)) for i in range(200)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(bare + counted, SCHEMA)).collect()}
+    assert found == {k + i: f"Text number {max(i, 120)}" for i in range(200) for k in (0, 1000)}
+
+
 def test_articles_of_the_tables(spark):
     root = data_dir("sf0.1")
     found = {r.page_id: r.text for r in page_texts(spark, root).collect()}
