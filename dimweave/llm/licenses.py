@@ -1,16 +1,13 @@
-"""Find license notices in documents by min-hashed windows.
-
-Overlapping windows, each twice as long as a template, slide over a text by
-the template's length, so that any notice lies whole in one of them.  A window
-whose smallest shingle hash equals the template's under one of 32 functions is
-a candidate; the template's share of shingles found there then decides.  A
-notice with 80 percent of a template's shingles is missed with a chance of
-less than 1 in 100,000.
+"""Find license notices in documents by their runs of words.
+
+The runs of all notices stand in one sorted list, so a text is read once
+however many notices there are.  Where enough of a notice's runs lie within
+twice its length, the passage is a match.  Notices of related licenses differ
+in a few words, so of matches that overlap only the fullest counts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -18,68 +15,115 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimweave.llm.license_notices import by_words
 from dimweave.llm.tables import read_texts
-from dimweave.llm.tokens import ALPHANUMERIC, Words, mix, shingles, words
+from dimweave.llm.tokens import ALPHANUMERIC, Words, shingles, words
 
 #: Notices by which works state their license, by SPDX identifier.
-NOTICES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",),
-    "GPL-3.0": ("licensed under the GNU General Public License, version 3",),
-    "MIT": ("Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0",),
-}
+NOTICES = by_words(5)
+#: Notices of so few words that all must be there.
+SHORT_NOTICES = by_words(3, 4)
+
+#: Bits of a hash that are looked up first.
+_COARSE = 18
 
-_HASHES = 32
-_CONSTANTS = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64))
-_NONE = np.uint64(2**64 - 1)
 
+def _passages(at: list[int], kinds: list[int], length: int, share: float) -> Iterator[tuple[int, int, int]]:
+    """(first run, last run, distinct runs) of each passage with ``share`` of a notice's ``length`` runs.
 
-def _turned(values: np.ndarray, k: int) -> np.ndarray:
-    turned = (values ^ _CONSTANTS[2 * k]) * (_CONSTANTS[2 * k + 1] | np.uint64(1))
-    return (turned ^ (turned >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    ``at`` are the places of the notice's runs in a text, in order, and
+    ``kinds`` tells which run each is.
+    """
+    found, inside, stop = [], {}, 0
+    for place, kind in zip(at, kinds, strict=True):
+        while stop < len(at) and at[stop] < place + 2 * length:
+            inside[kinds[stop]] = inside.get(kinds[stop], 0) + 1
+            stop += 1
+        found.append(len(inside))
+        inside[kind] -= 1
+        if not inside[kind]:
+            del inside[kind]
+    i = 0
+    while i < len(at):
+        if found[i] / length < share:
+            i += 1
+            continue
+        best = k = i
+        while k < len(at) and at[k] < at[i] + 2 * length:
+            best = k if found[k] >= found[best] else best
+            k += 1
+        seen, i = {kinds[best]}, best
+        while len(seen) < found[best]:
+            i += 1
+            seen.add(kinds[i])
+        yield at[best], at[i], found[best]
+        i += 1
 
 
 class Templates:
-    """The shingles of each notice and their smallest hashes, by number of shingles."""
+    """The shingles of all notices in one sorted list, each with the notices that have it."""
 
     def __init__(self, notices: Mapping[str, tuple[str, ...]], size: int):
-        self.size, self.by_length = size, defaultdict(list)
+        self.size, self.names, own = size, [], []
         for name, texts in notices.items():
-            for block in words(pa.array(texts), ALPHANUMERIC, block=1):
-                own = np.unique(shingles(block.hashes(), size))
-                if not len(own):
+            for block in words(pa.array(texts, pa.string()), ALPHANUMERIC, block=1):
+                own.append(np.unique(shingles(block.hashes(), size)))
+                self.names.append(name)
+                if not len(own[-1]):
                     raise ValueError(f"a notice of {name} has fewer than {size} words")
-                self.by_length[len(own)].append((name, own, [_turned(own, k).min() for k in range(_HASHES)]))
-
-    def find(self, block: Words, share: float) -> Iterator[tuple[int, str, int, int, float]]:
-        """(text, license, first word, word after the last, share of shingles) for each match in a window."""
-        text, runs = block.text_of(), shingles(block.hashes(), self.size)
-        if not len(runs):
+        self.lengths = np.array([len(x) for x in own], dtype=np.int64)
+        every = np.concatenate([*own, np.empty(0, dtype=np.uint64)])
+        order = np.argsort(every, kind="stable")
+        self.hashes, first = np.unique(every[order], return_index=True)
+        self.bounds = np.append(first, len(every))
+        self.owners = np.repeat(np.arange(len(own)), self.lengths)[order]
+        self.coarse = np.zeros(1 << _COARSE, dtype=bool)
+        self.coarse[(self.hashes >> np.uint64(64 - _COARSE)).astype(np.int64)] = True
+
+    def find(self, block: Words, hashes: np.ndarray, share: float) -> Iterator[tuple[int, str, int, int, float, int]]:
+        """(text, license, first word, word after the last, share of shingles, words found) for each match."""
+        text, runs = block.text_of(), shingles(hashes, self.size)
+        at = np.flatnonzero(self.coarse[(runs >> np.uint64(64 - _COARSE)).astype(np.int64)])
+        at = at[text[at] == text[at + self.size - 1]]
+        kind = np.searchsorted(self.hashes, runs[at])
+        known = kind < len(self.hashes)
+        known[known] = self.hashes[kind[known]] == runs[at[known]]
+        at, kind = at[known], kind[known]
+        if not len(at):
             return
-        valid = text[: len(runs)] == text[self.size - 1 :]
-        hashes = [np.where(valid, _turned(runs, k), _NONE) for k in range(_HASHES)]
-        for length, templates in self.by_length.items():
-            starts = np.arange(0, len(runs), length)
-            near: dict[int, set[int]] = defaultdict(set)
-            for k, turned in enumerate(hashes):
-                part = np.minimum.reduceat(turned, starts)
-                window = np.minimum(part, np.append(part[1:], _NONE))
-                for t, (_, _, least) in enumerate(templates):
-                    near[t].update(np.flatnonzero(window == least[k]).tolist())
-            for t, (name, own, _) in enumerate(templates):
-                for w in near[t]:
-                    low = w * length
-                    at = low + np.flatnonzero(np.isin(runs[low : low + 2 * length], own) & valid[low : low + 2 * length])
-                    for i in np.unique(text[at]):  # a window may reach into the next text
-                        here = at[text[at] == i]
-                        found = len(np.unique(runs[here])) / length
-                        if found >= share:
-                            first = int(block.bounds[i])
-                            yield int(i), name, int(here[0]) - first, int(here[-1]) - first + self.size, found
+        # one row for each place and notice that has its run
+        n = self.bounds[kind + 1] - self.bounds[kind]
+        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        notice = self.owners[np.repeat(self.bounds[kind], n) + step]
+        at, kind = np.repeat(at, n), np.repeat(kind, n)
+        group = text[at] * len(self.names) + notice
+        order = np.lexsort((kind, group))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (np.diff(group[order]) != 0) | (np.diff(kind[order]) != 0)
+        groups, distinct = np.unique(group[order][new], return_counts=True)
+        enough = groups[distinct / self.lengths[groups % len(self.names)] >= share]
+        rows = np.flatnonzero(np.isin(group, enough))
+        rows = rows[np.argsort(group[rows], kind="stable")]
+        edges = np.searchsorted(group[rows], np.append(enough, np.iinfo(np.int64).max))
+        for g, low, high in zip(enough.tolist(), edges[:-1], edges[1:], strict=True):
+            i, t = divmod(g, len(self.names))
+            length, first = int(self.lengths[t]), int(block.bounds[i])
+            here = rows[low:high]
+            for start, end, found in _passages(at[here].tolist(), kind[here].tolist(), length, share):
+                yield i, self.names[t], start - first, end - first + self.size, found / length, found + self.size - 1
+
+
+def _fullest(matches: set[tuple]) -> list[tuple]:
+    """The matches (license, start, end, share, words found) that no fuller one overlaps, without the last value."""
+    if not matches:
+        return []
+    taken, kept = np.zeros((max(m[2] for m in matches), 2)), set()
+    for name, start, end, share, found in sorted(matches, key=lambda m: (-m[4], -m[3], m)):
+        if all(tuple(t) in ((0, 0), (found, share)) for t in np.unique(taken[start:end], axis=0).tolist()):
+            free = taken[start:end, 0] == 0
+            taken[start:end][free] = found, share
+            kept.add((name, start, end, share))
+    return sorted(kept)
 
 
 def find_licenses(
@@ -88,17 +132,19 @@ def find_licenses(
     id_column: str = "doc_id",
     size: int = 5,
     share: float = 0.8,
+    short_notices: Mapping[str, tuple[str, ...]] = SHORT_NOTICES,
 ) -> DataFrame:
     """One row per document: its id, the ``licenses`` it names and each notice's place in words.
 
     A notice counts if a passage has at least ``share`` of its ``size``-word
-    shingles, with A-Z in lower case and punctuation aside.  Notices are a short
-    list that every task holds; each needs ``size`` words.
+    shingles, with A-Z in lower case and punctuation aside, and if no fuller match
+    overlaps it.  Each notice needs ``size`` words; ``short_notices`` need three,
+    and are for those that have fewer than ``size``.  Every task holds both.
 
     Null, empty and short texts name none.  Repeated documents give repeated
     rows; other columns are ignored.
     """
-    templates = Templates(notices, size)
+    templates = [Templates(notices, size), Templates(short_notices, 3)]
     id_type = docs.select(id_column).dtypes[0][1]
     place = "struct<license:string,start:bigint,end:bigint,share:double>"
 
@@ -107,10 +153,13 @@ def find_licenses(
         for batch in batches:
             found: list[set] = [set() for _ in range(batch.num_rows)]
             for block in words(batch["text"], ALPHANUMERIC):
-                for i, *match in templates.find(block, share):
-                    found[block.first + i].add(tuple(match))
-            names = [sorted({m[0] for m in own}) for own in found]
-            places = [[dict(zip(("license", "start", "end", "share"), m, strict=True)) for m in sorted(own)] for own in found]
+                hashes = block.hashes()
+                for own in templates:
+                    for i, *match in own.find(block, hashes, share):
+                        found[block.first + i].add(tuple(match))
+            kept = [_fullest(own) for own in found]
+            names = [sorted({m[0] for m in own}) for own in kept]
+            places = [[dict(zip(("license", "start", "end", "share"), m, strict=True)) for m in own] for own in kept]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names, pa.list_(pa.string())), pa.array(places, kind)], ["id", "licenses", "matches"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
