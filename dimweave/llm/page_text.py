@@ -3,17 +3,19 @@
 All pages of a host are merged into one tree, whose branches are the paths of
 block elements with their classes.  A branch whose content and inner structure
 recur from page to page has low entropy and so low importance: it belongs to
-the template.  What the markup itself declares to be furniture (``nav``,
-``footer``, a class ``sidebar``) weighs less from the start, as does text
-outside an ``article`` where the page has one.  Branches of low importance are
-cut from every page, with all that is in them.
+the template.  The page's own markup lowers the importance further: what it
+declares to be furniture (``nav``, ``footer``, a class ``sidebar``) has none,
+and a branch made of links has only the share of its text outside them.
+Branches of low importance are cut, with all that is in them, as is text
+outside an ``article`` where the page has one.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -36,13 +38,19 @@ HIDDEN = frozenset("head script style noscript template iframe svg canvas object
 #: Elements that hold a page's main text, and are never cut as template.
 MAIN = frozenset("html body main article".split())
 #: Elements that hold no main text.
-FURNITURE = frozenset("nav footer aside form menu dialog button select textarea".split())
+FURNITURE = frozenset("nav footer aside menu dialog button select textarea".split())
 #: Words in a class, id or role that say the same.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "login masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion recommended "
     "related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of readers' comments, which may be longer than the page's own text.
+COMMENTS = frozenset("comment comments commentlist disqus_thread replies".split())
+#: What the markup says of an element, from the weakest to the strongest sign of furniture.
+PLAIN, NAMED, COMMENT, FIXED = range(4)
+#: So many links can make a menu.
+MENU_LINKS = 3
 #: An open element of the first kind ends where one of the second begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -54,16 +62,29 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 
 
 class Branch(NamedTuple):
-    """An open element: its tag, its path's number in the style tree and what the markup says of it."""
+    """An open element: its tag, its path's number in the style tree and what the markup says of it.
+
+    ``within`` is the strongest sign of furniture on the element or around it.
+    """
 
     tag: str
     path: int
     hidden: bool
-    furniture: bool
+    sign: int
+    within: int
     article: bool
 
 
-ROOT = Branch("", 0, False, False, False)
+class Block(NamedTuple):
+    """A text block, its open elements from the outermost on, its links and the characters in them."""
+
+    text: str
+    branches: tuple[Branch, ...]
+    links: int
+    linked: int
+
+
+ROOT = Branch("", 0, False, PLAIN, PLAIN, False)
 
 
 def _number(*parts: object) -> int:
@@ -71,32 +92,45 @@ def _number(*parts: object) -> int:
 
 
 def _open(parent: Branch, tag: str, rest: str) -> Branch:
-    names = re.findall("[a-z]+", " ".join(_NAMES.findall(rest)).lower()) if rest else []
-    declared = tag in FURNITURE or (tag == "header" and not parent.article) or not FURNITURE_WORDS.isdisjoint(names)
+    values = " ".join(_NAMES.findall(rest)).lower() if rest else ""
+    names = re.findall("[a-z]+", values)
+    sign = PLAIN
+    if tag in FURNITURE or (tag == "header" and not parent.article):
+        sign = FIXED
+    elif tag not in MAIN and not COMMENTS.isdisjoint(re.findall(r"[\w-]+", values)):
+        sign = COMMENT
+    elif tag not in MAIN and (tag == "form" or not FURNITURE_WORDS.isdisjoint(names)):
+        sign = NAMED
     return Branch(
         tag,
         _number(parent.path, tag, names),
         parent.hidden or tag in HIDDEN,
-        parent.furniture or (declared and tag not in MAIN),
+        sign,
+        max(parent.within, sign),
         parent.article or tag in ("article", "main"),
     )
 
 
-def blocks(page: str) -> Iterator[tuple[str, tuple[Branch, ...]]]:
-    """The text blocks of a page in order, each with its open elements from the outermost on.
+def blocks(page: str) -> Iterator[Block]:
+    """The text blocks of a page in order.
 
     Character references are decoded, and white space is one space.
     """
     stack, text, at = [ROOT], [], 0
+    link, links, linked = 0, 0, []  # the open elements around the open link, if any
 
-    def block() -> Iterator[tuple[str, tuple[Branch, ...]]]:
+    def block() -> Iterator[Block]:
         whole = " ".join(html.unescape("".join(text)).split())
+        inside = min(len(whole), sum(len(html.unescape(x).strip()) for x in linked))
         text.clear()
+        linked.clear()
         if whole and not stack[-1].hidden:
-            yield whole, tuple(stack)
+            yield Block(whole, tuple(stack), links, inside)
 
     while markup := _MARKUP.search(page, at):
         text.append(page[at : markup.start()])
+        if link:
+            linked.append(text[-1])
         at = markup.end()
         if not markup["name"]:
             continue
@@ -104,18 +138,24 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[Branch, ...]]]:
         if tag in INLINE:
             if tag in ("br", "img"):
                 text.append(" ")
+            elif tag == "a":
+                link = 0 if markup["end"] or "href" not in markup["rest"].lower() else len(stack)
+                links += link > 0
             continue
         yield from block()
+        links = 0
         if markup["end"]:
             if any(b.tag == tag for b in stack):
                 while stack.pop().tag != tag:
                     pass
+                link = link if link <= len(stack) else 0  # a link ends with the element that it began in
         elif tag in ("script", "style", "textarea", "title"):  # their content is no markup
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID:
             if stack[-1].tag == "p" or tag in ENDED_BY.get(stack[-1].tag, ()):
                 stack.pop()
+                link = link if link <= len(stack) else 0
             stack.append(_open(stack[-1], tag, markup["rest"]))
     text.append(page[at:])
     yield from block()
@@ -128,7 +168,7 @@ def _style_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
             content: dict[int, list] = {}
             whole = blake2b(digest_size=8)
-            for text, branches in blocks(page):
+            for text, branches, *_ in blocks(page):
                 own_text = text.encode(errors="replace")
                 whole.update(b"%d %d " % (branches[-1].path, len(own_text)) + own_text)
                 for branch, inner in zip(branches[1:], (*branches[2:], ROOT), strict=True):
@@ -144,8 +184,8 @@ def _style_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def template_branches(pages: DataFrame, least: float = 0.5, doubt: int = 20) -> DataFrame:
-    """Per host, the branches whose importance is below ``least``, as ``paths``.
+def branch_importance(pages: DataFrame, doubt: int = 5) -> DataFrame:
+    """Per host, the importance of each branch in which something recurs, as the map ``template``.
 
     Pages with the same blocks are one page, however often they were fetched.
     A value that c of a branch's m pages share has the importance
@@ -169,16 +209,63 @@ def template_branches(pages: DataFrame, least: float = 0.5, doubt: int = 20) ->
 
     both = spread("content").join(spread("style").drop("m"), ["host", "path"])
     own = 0.9 * F.col("content_importance") + 0.1 * F.col("style_importance")
-    low = both.where((F.col("m") * own + doubt) / (F.col("m") + doubt) < least)
-    return low.groupBy("host").agg(F.collect_list("path").alias("paths"))
+    rated = both.select("host", "path", ((F.col("m") * own + doubt) / (F.col("m") + doubt)).alias("importance")).where("importance < 1")
+    return rated.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", "importance"))).alias("template"))
+
+
+def _sums(found: Iterable[Block], size: Callable[[Block], int]) -> Counter:
+    """The sum of the blocks' sizes in each branch."""
+    sums: Counter = Counter()
+    for block in found:
+        for path in {b.path for b in block.branches}:
+            sums[path] += size(block)
+    return sums
+
+
+def _core(found: list[Block]) -> set[int]:
+    """The branches that hold more than half of the page's own text.
+
+    That is running text outside links and furniture, and in an article where
+    there is one.  Names are weak signs of furniture: where little text lies
+    outside the elements so named, the text in them is the page's own.
+    """
+    running = lambda block: len(block.text) - block.linked
+    total = lambda some: sum(map(running, some))
+    plain = lambda some: [b for b in some if b.branches[-1].within == PLAIN]
+    own = next((some for most in (NAMED, COMMENT) if total(some := [b for b in found if b.branches[-1].within <= most])), [])
+    articles = [b for b in own if b.branches[-1].article]
+    if total(plain(articles)) or 2 * total(articles) > total(own):
+        own = articles
+    if 5 * total(plain(own)) >= total(own):
+        own = plain(own)
+    if not total(own):  # a page of links
+        own, running = found, lambda block: len(block.text)
+    half = total(own) / 2
+    return {path for path, n in _sums(own, running).items() if n > half}
+
+
+def main_text(page: str, template: Iterable[tuple[int, float]], least: float = 0.5) -> str:
+    """The blocks in branches of at least ``least`` importance, and inside an article where there is one.
+
+    ``template`` has the importance of branches on the page's host; others have 1.
+    """
+    found, recurring = list(blocks(page)), dict(template)
+    core = _core(found)
+    size, linked, links = (_sums(found, f) for f in (lambda b: len(b.text), lambda b: b.linked, lambda b: b.links))
+    around = {b.path for x in found if x.branches[-1].article for b in x.branches if not b.article} & core
 
+    def importance(b: Branch) -> float:
+        if b.sign:
+            return 0
+        if b.tag in MAIN or b.path in around:
+            return 1
+        menu = links[b.path] >= MENU_LINKS and not b.article and b.path not in core
+        return recurring.get(b.path, 1) * (1 - linked[b.path] / size[b.path] if menu else 1)
 
-def main_text(page: str, template: frozenset[int]) -> str:
-    """The blocks outside template branches and furniture, and inside an article where there is one."""
-    cut = lambda branches: any(b.path in template and b.tag not in MAIN for b in branches)
-    found = [(text, b) for text, b in blocks(page) if not b[-1].furniture and not cut(b)]
-    inside = [text for text, b in found if b[-1].article]
-    return "\n\n".join(inside or [text for text, _ in found])
+    low = {b.path for b in {b for x in found for b in x.branches[1:]} if importance(b) < least}
+    kept = [x for x in found if low.isdisjoint(b.path for b in x.branches)]
+    inside = [x.text for x in kept if x.branches[-1].article]
+    return "\n\n".join(inside or [x.text for x in kept])
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
@@ -190,18 +277,18 @@ def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]+)", 1))
     rows = pages.select(F.col(id_column).alias("id"), "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    templates = materialize(template_branches(rows.where("host <> ''").select("host", "html")), "site-templates")
+    templates = materialize(branch_importance(rows.where("host <> ''").select("host", "html")), "site-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(page, frozenset(paths or ()))
-                for page, paths in zip(batch["html"].to_pylist(), batch["paths"].to_pylist(), strict=True)
+                main_text(page, template or ())
+                for page, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
     id_type = pages.select(id_column).dtypes[0][1]
-    placed = rows.join(templates, "host", "left").select("id", "url", "html", "paths")
+    placed = rows.join(templates, "host", "left").select("id", "url", "html", "template")
     return placed.mapInArrow(extract, f"id {id_type}, url string, text string").withColumnRenamed("id", id_column)
 
 

@@ -25,6 +25,20 @@ def test_blocks():
     assert len(list(blocks("<div>x" * 3000))) == 3000
 
 
+def test_menus_of_links():
+    menu = "".join(f"<li><a href=/{i}>Topic {i}</a>" for i in range(40))
+    story = "<div class=story><p>A short text with <a href=/x>one link</a>.</div>"
+    assert text_of(f"<div id=page><div class=topics><ul>{menu}</ul></div>{story}</div>") == "A short text with one link."
+    assert text_of("<div><a href=1>One</a><p><a href=2>Two</a><p><a href=3>Three</a></div>") == "One\n\nTwo\n\nThree"
+    assert text_of("<div><p><a href=1>Open <p>text <p>goes <p>on</div>") == "Open\n\ntext\n\ngoes\n\non"
+
+
+def test_small_sites_have_templates(spark):
+    page = lambda i: f"<div class=hours>Open from nine to five</div><div class=story><p>The text of page {i} is here</p></div>"
+    found = extract_text(spark.createDataFrame([(i, f"http://one.example/{i}", page(i)) for i in range(12)], SCHEMA)).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"The text of page {i} is here" for i in range(12)}
+
+
 def test_a_site_repeats_its_template(spark):
     page = lambda i: f"<div class=top>Same line</div><div class=story><p>Text number {i}</p></div>"
     rows = [(i, f"http://One.example/{i}", page(i)) for i in range(60)]
