@@ -5,7 +5,7 @@ block elements with their classes.  A branch whose content and inner structure
 recur from page to page has low entropy and so low importance: it belongs to
 the template.  The page's own markup lowers the importance further: what it
 declares to be furniture (``nav``, ``footer``, a class ``sidebar``) has none,
-and a branch made of links has only the share of its text outside them.
+unless only a name says so and most of the page's own text is in there, and a branch made of links has only the share of its text outside them.
 Branches of low importance are cut, with all that is in them, as is text
 outside an ``article`` where the page has one.
 """
@@ -120,12 +120,15 @@ def blocks(page: str) -> Iterator[Block]:
     link, links, linked = 0, 0, []  # the open elements around the open link, if any
 
     def block() -> Iterator[Block]:
+        nonlocal links
         whole = " ".join(html.unescape("".join(text)).split())
         inside = min(len(whole), sum(len(html.unescape(x).strip()) for x in linked))
         text.clear()
         linked.clear()
         if whole and not stack[-1].hidden:
             yield Block(whole, tuple(stack), links, inside)
+        if whole:
+            links = 0
 
     while markup := _MARKUP.search(page, at):
         text.append(page[at : markup.start()])
@@ -143,7 +146,6 @@ def blocks(page: str) -> Iterator[Block]:
                 links += link > 0
             continue
         yield from block()
-        links = 0
         if markup["end"]:
             if any(b.tag == tag for b in stack):
                 while stack.pop().tag != tag:
@@ -255,7 +257,7 @@ def main_text(page: str, template: Iterable[tuple[int, float]], least: float = 0
     around = {b.path for x in found if x.branches[-1].article for b in x.branches if not b.article} & core
 
     def importance(b: Branch) -> float:
-        if b.sign:
+        if b.sign == FIXED or (b.sign and b.path not in core):
             return 0
         if b.tag in MAIN or b.path in around:
             return 1

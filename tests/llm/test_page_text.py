@@ -29,10 +29,26 @@ def test_menus_of_links():
     menu = "".join(f"<li><a href=/{i}>Topic {i}</a>" for i in range(40))
     story = "<div class=story><p>A short text with <a href=/x>one link</a>.</div>"
     assert text_of(f"<div id=page><div class=topics><ul>{menu}</ul></div>{story}</div>") == "A short text with one link."
+    cards = "".join(f"<a href=/{i}><div>Topic {i}</div></a>" for i in range(5))
+    assert text_of(f"<div class=cards>{cards}</div>{story}") == "A short text with one link."
     assert text_of("<div><a href=1>One</a><p><a href=2>Two</a><p><a href=3>Three</a></div>") == "One\n\nTwo\n\nThree"
     assert text_of("<div><p><a href=1>Open <p>text <p>goes <p>on</div>") == "Open\n\ntext\n\ngoes\n\non"
 
 
+def test_names_are_no_verdict():
+    text = "<p>The first part of a long text.<p>The second part of it."
+    whole = "The first part of a long text.\n\nThe second part of it."
+    for around in ("<form>{}</form>", "<div class='elementor-widget-container'>{}</div>", "<div id=page class='comments-open'>{}</div>"):
+        rest = "<div class=skip>Skip</div>" + around
+        assert text_of(around.format(text)) == whole
+        assert text_of(rest.format(f"<article>{text}</article>")) == whole
+        assert text_of(f"<article>{around.format(text)}</article><div class=sidebar>News</div>") == whole
+    # names still tell what is beside the text, even where that is longer
+    assert text_of(f"<div class=entry>{text}</div><div class=related-posts><article>Another text</article></div>") == whole
+    assert text_of(f"<article>{text}<div id=comments>{'<p>I agree with all of this.' * 50}</div></article>") == whole
+    assert text_of(f"<div>{text}</div><div class=sidebar>{'<p>Some news.' * 10}</div><form>Search</form>") == whole
+
+
 def test_small_sites_have_templates(spark):
     page = lambda i: f"<div class=hours>Open from nine to five</div><div class=story><p>The text of page {i} is here</p></div>"
     found = extract_text(spark.createDataFrame([(i, f"http://one.example/{i}", page(i)) for i in range(12)], SCHEMA)).collect()
