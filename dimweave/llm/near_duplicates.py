@@ -214,10 +214,16 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that a document with a smaller ``doc_id`` is linked to, with all their columns."""
-    found = near_duplicates(docs, size=size, percent=percent)
-    copies = found.where("component <> doc_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """One document of each group of linked ones, that with the smallest ``doc_id``, with all its columns.
+
+    Every row is a document of its own, also where ids are repeated or null.
+    """
+    key = "near_duplicates_row"
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    found = materialize(near_duplicates(rows, key, size, percent).select(key, "component"), "components")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))[key]
+    kept = found.join(rows.select(key, "doc_id"), key).groupBy("component").agg(first.alias(key))
+    return rows.join(found.join(kept, key, "left_anti").select(key), key, "left_anti").drop(key)
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

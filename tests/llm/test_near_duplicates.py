@@ -80,10 +80,12 @@ def test_tables(spark):
 
 def test_one_of_each_group_stays(spark):
     text = "some words that are the same in every one of these rows"
-    docs = documents(spark, [(3, text), (2, text), (9, text.upper()), (4, None), (5, None), (None, text), (2, text)], "copy")
+    docs = documents(spark, [(3, text), (2, text), (9, text.upper()), (4, None), (5, None), (None, text), (2, text), (3, "a text of its own")], "copy")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 2, 2, 4, 5]
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(2, text), (3, "a text of its own"), (4, ""), (5, "")]
+    unnamed = drop_near_duplicates(documents(spark, [(None, text), (None, text)]))
+    assert [tuple(r) for r in unnamed.collect()] == [(None, text)]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
