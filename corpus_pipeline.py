@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
-    return decontaminate.remove_contaminated(docs, read_texts(spark, sf_dir, "benchmark"))
+    """Drop documents that hold ten words in a row of a benchmark item, or are made of shorter items by half."""
+    return decontaminate.remove_contaminated(docs, read_texts(spark, sf_dir, "benchmark"), short_share=0.5)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -89,13 +89,19 @@ class WindowSet:
                     yield int(text[k]), k - first, k - first + length, self.items[window]
 
 
-def _window_sets(benchmark: DataFrame, ngram: int, max_windows: int) -> Iterator:
-    """The benchmark's windows as broadcasts of at most about ``max_windows`` rows each."""
+def _window_sets(benchmark: DataFrame, ngram: int, max_windows: int, short_together: bool = False) -> Iterator:
+    """The benchmark's windows as broadcasts of at most about ``max_windows`` rows each.
+
+    With ``short_together`` all windows of fewer than ``ngram`` words are in the first, however many.
+    """
     spark = benchmark.sparkSession
     windows = materialize(benchmark_windows(benchmark, ngram), "benchmark-windows")
     parts = max(1, math.ceil(windows.count() / max_windows))
+    dealt = F.pmod(F.xxhash64("window"), F.lit(parts))
+    if short_together:
+        dealt = F.when(F.col("length") < ngram, 0).otherwise(dealt)
     for part in range(parts):
-        own = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
+        own = windows.where(dealt == part)
         yield spark.sparkContext.broadcast(WindowSet([tuple(r) for r in own.collect()])), part == parts - 1
 
 
@@ -176,10 +182,13 @@ def find_contamination(
 
 
 def remove_contaminated(
-    docs: DataFrame, benchmark: DataFrame, ngram: int = 10, max_windows: int = 250_000
+    docs: DataFrame, benchmark: DataFrame, ngram: int = 10, max_windows: int = 250_000, short_share: float = 0
 ) -> DataFrame:
     """The documents in which no benchmark window occurs, with all their columns.
 
+    Items of fewer than ``ngram`` words, which clean texts may hold by chance,
+    count only where they cover at least ``short_share`` of a document's words.
+
     Nulls, repeats and an empty benchmark are treated as by ``find_contamination``.
     """
 
@@ -188,13 +197,21 @@ def remove_contaminated(
             for batch in batches:
                 keep = np.ones(batch.num_rows, dtype=bool)
                 for block in words(batch["text"], ALPHANUMERIC):
-                    for text, *_ in windows.value.hits(block):
-                        keep[block.first + text] = False
+                    short = defaultdict(list)
+                    for text, start, end, _ in windows.value.hits(block):
+                        if end - start < ngram:
+                            short[text].append((start, end))
+                        else:
+                            keep[block.first + text] = False
+                    for text, spans in short.items():
+                        covered = sum(end - start for start, end in _merge(spans))
+                        if covered >= short_share * (block.bounds[text + 1] - block.bounds[text]):
+                            keep[block.first + text] = False
                 yield batch.filter(pa.array(keep))
 
         return scan
 
-    for windows, last in _window_sets(benchmark, ngram, max_windows):
+    for windows, last in _window_sets(benchmark, ngram, max_windows, short_together=short_share > 0):
         docs = docs.mapInArrow(clean(windows), docs.schema)
         if not last:
             docs = materialize(docs, "decontaminated")

@@ -63,6 +63,15 @@ def test_equals_search(spark, max_windows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, _, hit, _ in expected if not hit)
 
 
+@pytest.mark.parametrize("max_windows", [250_000, 2])
+def test_short_items_need_more_than_a_mention(spark, max_windows):
+    long = "one two three four five six seven eight nine ten eleven"
+    bench = spark.createDataFrame([(1, "the capital"), (2, "of France"), (3, long)], "item_id bigint, text string")
+    docs = [(1, "We went to see the capital and then took a train home"), (2, "The capital of France?"), (3, f"So {long} and many more words " * 3)]
+    kept = remove_contaminated(documents(spark, docs), bench, max_windows=max_windows, short_share=0.5)
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "some words")])
     none = spark.createDataFrame([], "item_id bigint, text string")
