@@ -5,21 +5,22 @@ union in common share one of the first 20 percent of each, in any order that
 all documents keep; shingles in crowded cells of a fixed hash table go last,
 so that a passage which many documents share brings none of them together.
 
-The documents of a meeting are compared in a signature tree.  A leaf has the
-bitmap of its hashed shingles and its size; a node has the union of the
-bitmaps below it and the range of the sizes.  A traversal of pairs of nodes
-drops those whose possible overlap is too small, and the pairs of leaves that
-are left are confirmed on the full sets, until they are one component.
-
-No meeting is compared whole in one task: each document is first compared
-with those that share its rarest shared shingle, in blocks that all hold the
-meeting's first document; then the documents outside a meeting's largest
-component are compared with all its others, block by block.
+The documents of a meeting form a signature tree.  A leaf has the bitmap of
+its hashed shingles and its size; a node has the union of the bitmaps below it
+and the range of the sizes.  A traversal of pairs of nodes drops those whose
+possible overlap is too small.  Links are confirmed on the full sets.
+
+No meeting is compared whole in one task, nor returned as all its pairs.  At
+first it is cut into blocks that all hold its first document, and each document
+is linked to the smallest one that the tree leaves it.  Then the documents
+outside a meeting's largest component are compared with all its others, block
+by block, and a task returns the components that it joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +84,7 @@ def rarest(found: np.ndarray, bounds: np.ndarray, percent: int, crowded: np.ndar
 
 
 def _describe(size: int, percent: int, cells: np.ndarray):
-    """For each document its set's size and print, and its rarest shingles; null for an empty set."""
+    """For each document its set's size, print and signature, and its rarest shingles; an empty set has no print."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded = np.zeros(CELLS, dtype=bool)
@@ -93,19 +94,22 @@ def _describe(size: int, percent: int, cells: np.ndarray):
                 found, bounds = shingle_sets(block, size)
                 count = np.diff(bounds)
                 full = np.flatnonzero(count)
-                prints = np.full(block.texts, None, dtype=object)
+                prints, signs = np.full(block.texts, None, dtype=object), signatures(found, bounds)
                 if len(full):
                     both = np.stack([np.add.reduceat(mix(found ^ np.uint64(s)), bounds[:-1][full]) for s in (1, 2)], axis=1)
                     prints[full] = [p.tobytes() for p in both]
                 keys, ends = rarest(found, bounds, percent, crowded)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))
                 ids = batch["id"].slice(block.first, block.texts)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(count), pa.array(prints, pa.binary()), lists], ["id", "n_shingles", "print", "keys"])
+                columns = [ids, pa.array(count), pa.array(prints, pa.binary()), pa.array([x.tobytes() for x in signs], pa.binary()), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "print", "signature", "keys"])
 
     return describe
 
 
-def _cut_sets(size: int):
+def _sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The shingle hashes, in order, of the documents with these ids."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words(batch["text"], SPACED):
@@ -113,24 +117,26 @@ def _cut_sets(size: int):
                 sets = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(block.first, block.texts), pa.array(sets, pa.binary())], ["id", "set"])
 
-    return cut
+    own = texts.join(ids, "id", "left_semi").mapInArrow(cut, "id bigint, set binary")
+    return own.dropDuplicates(["id"])
 
 
-class Level:
-    """The nodes of one level of a signature tree."""
+class Level(NamedTuple):
+    """The nodes of one level of some signature trees, tree by tree."""
 
-    def __init__(self, bitmap: np.ndarray, least: np.ndarray, most: np.ndarray, extra: np.ndarray):
-        """``extra``: by how much a set below may exceed the bits that it sets."""
-        self.bitmap, self.least, self.most, self.extra = bitmap, least, most, extra
+    bitmap: np.ndarray
+    least: np.ndarray  # the smallest and the largest size of the sets below
+    most: np.ndarray
+    extra: np.ndarray  # by how much a set below may exceed the bits that it sets
+    child: np.ndarray  # the first child of each node, and the end of all
+    tree: np.ndarray  # the first node of each tree
 
     def above(self) -> Level:
-        starts = np.arange(0, len(self.least), FANOUT)
-        return Level(
-            np.bitwise_or.reduceat(self.bitmap, starts, axis=0),
-            np.minimum.reduceat(self.least, starts),
-            np.maximum.reduceat(self.most, starts),
-            np.maximum.reduceat(self.extra, starts),
-        )
+        size = np.diff(np.append(self.tree, len(self.least)))
+        place = np.arange(len(self.least)) - np.repeat(self.tree, size)
+        starts = np.flatnonzero(place % FANOUT == 0)
+        joined = [f.reduceat(x, starts, axis=0) for f, x in zip((np.bitwise_or, np.minimum, np.maximum, np.maximum), self, strict=False)]
+        return Level(*joined, np.append(starts, len(self.least)), np.searchsorted(starts, self.tree))
 
     def may_link(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
         """Whether sets below the nodes ``a`` and ``b`` can have ``percent`` of their union in common."""
@@ -140,27 +146,30 @@ class Level:
         return alike & ((100 + percent) * common >= percent * (self.least[a] + self.least[b]))
 
 
-def signature_tree(sets: list[np.ndarray]) -> list[Level]:
-    """The levels of the tree over ``sets``, leaves first, in the order given."""
-    size = np.array([len(s) for s in sets])
-    bits = np.zeros((len(sets), BITS), dtype=bool)
-    bits[np.repeat(np.arange(len(sets)), size), (np.concatenate(sets) % np.uint64(BITS)).astype(np.int64)] = True
-    levels = [Level(np.packbits(bits, axis=1).view(np.uint64), size, size, size - bits.sum(axis=1))]
-    while len(levels[-1].least) > 1:
+def signatures(found: np.ndarray, bounds: np.ndarray, width: int = BITS) -> np.ndarray:
+    """The bitmap of each set's hashed shingles, a row each."""
+    bits = np.zeros((len(bounds) - 1, width), dtype=bool)
+    bits[np.repeat(np.arange(len(bits)), np.diff(bounds)), (found % np.uint64(width)).astype(np.int64)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def possible_pairs(bitmap: np.ndarray, size: np.ndarray, tree: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of sets that a traversal of each tree with itself can't rule out.
+
+    ``tree`` has the first set of each tree.
+    """
+    leaves = np.arange(len(size) + 1)
+    levels = [Level(bitmap, size, size, size - np.bitwise_count(bitmap).sum(axis=1, dtype=np.int64), leaves, tree)]
+    while len(levels[-1].least) > len(tree):
         levels.append(levels[-1].above())
-    return levels
-
-
-def possible_pairs(levels: list[Level], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of leaves that a traversal of the tree with itself can't rule out."""
-    a = b = np.zeros(1, dtype=np.int64)
-    for level in reversed(levels[:-1]):
-        step = np.arange(FANOUT)
-        a, b = (np.broadcast_to(x, (len(a), FANOUT, FANOUT)).ravel() for x in (
-            (FANOUT * a[:, None] + step)[:, :, None], (FANOUT * b[:, None] + step)[:, None, :]))
-        inside = (a <= b) & (b < len(level.least))
-        a, b = a[inside], b[inside]
-        possible = level.may_link(a, b, percent)
+    a = b = np.arange(len(tree))
+    step = np.arange(FANOUT)
+    for level, below in zip(levels[:0:-1], levels[-2::-1], strict=True):
+        first, second = (level.child[x][:, None] + step for x in (a, b))
+        own = (first < level.child[a + 1][:, None])[:, :, None] & (second < level.child[b + 1][:, None])[:, None, :]
+        first, second = (np.broadcast_to(x, own.shape)[own] for x in (first[:, :, None], second[:, None, :]))
+        a, b = first[first <= second], second[first <= second]
+        possible = below.may_link(a, b, percent)
         a, b = a[possible], b[possible]
     return a[a < b], b[a < b]
 
@@ -169,7 +178,10 @@ def link_sets(sets: list[np.ndarray], known: np.ndarray, percent: int) -> np.nda
     """The root of each set once all links are made; ``known`` has the roots known before."""
     order = np.lexsort(([int(s[0]) for s in sets], [len(s) for s in sets]))
     sets, root = [sets[i] for i in order], known[order]
-    a, b = possible_pairs(signature_tree(sets), percent)
+    size = np.array([len(s) for s in sets])
+    width = min(16 * BITS, max(BITS, 4 << int(size.max()).bit_length()))  # long sets would fill a short bitmap
+    bitmap = signatures(np.concatenate(sets), np.concatenate([[0], np.cumsum(size)]), width)
+    a, b = possible_pairs(bitmap, size, np.zeros(1, dtype=np.int64), percent)
     while len(a):
         _, at = np.unique(b, return_index=True)  # one partner for each set, then the next for those still apart
         for i, j in zip(a[at].tolist(), b[at].tolist(), strict=True):
@@ -199,14 +211,93 @@ def _link_block(percent: int):
     return link
 
 
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole meetings with the first row of each, no more at once than have about a million pairs."""
+    rest = None
+    for batch in [*batches, None]:
+        parts = [x for x in (rest, batch and pa.Table.from_batches([batch])) if x]
+        if not parts:
+            return
+        table = pa.concat_tables(parts).combine_chunks()
+        names = [table[c].to_numpy() for c in ("key", "i", "j")]
+        starts = np.flatnonzero(np.append(True, np.any([x[1:] != x[:-1] for x in names], axis=0)))
+        ends = np.append(starts[1:], len(table))
+        pairs = np.cumsum((ends - starts) ** 2) >> 20
+        whole = len(starts) - (batch is not None)
+        for own in np.split(np.arange(whole), np.flatnonzero(np.diff(pairs[:whole])) + 1):
+            if len(own):
+                yield table.slice(starts[own[0]], ends[own[-1]] - starts[own[0]]), starts[own] - starts[own[0]]
+        rest = table.slice(starts[whole]) if batch is not None else None
+
+
+def _survivors(table: pa.Table, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of different components that the meetings' trees can't rule out."""
+    bitmap = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint64).reshape(len(table), -1)
+    a, b = possible_pairs(bitmap, table["n_shingles"].to_numpy(), starts, percent)
+    root = table["root"].to_numpy()
+    apart = root[a] != root[b]
+    return a[apart], b[apart]
+
+
+def _smallest_partners(percent: int):
+    """Each document with the smallest one that its meeting's tree leaves it."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_meetings(batches):
+            a, b = _survivors(table, starts, percent)
+            ids = table["id"].to_numpy()
+            least = ids.copy()
+            np.minimum.at(least, a, ids[b])
+            np.minimum.at(least, b, ids[a])
+            both = np.unique(np.stack([least, ids], axis=1)[least < ids], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+
+    return choose
+
+
+def _still_apart(percent: int):
+    """The documents that their meeting's tree leaves a partner of another component.
+
+    ``key`` is a hash of all such documents of a meeting: two that share many
+    shingles meet often, and are compared once.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_meetings(batches):
+            rows = np.unique(np.concatenate(_survivors(table, starts, percent)))
+            if len(rows):
+                ids, root = (table[c].to_numpy()[rows] for c in ("id", "root"))
+                meeting = np.searchsorted(starts, rows, side="right")
+                first = np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1]))
+                key = np.add.reduceat(mix(mix(ids.view(np.uint64))), first).view(np.int64)
+                key = np.repeat(key, np.diff(np.append(first, len(rows))))
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids), pa.array(root)], ["key", "id", "root"])
+
+    return choose
+
+
+def _confirm(percent: int):
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for left, right in zip(batch["set_a"], batch["set_b"], strict=True):
+                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (left, right))
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return confirm
+
+
 def _first_meetings(members: DataFrame) -> DataFrame:
-    """Each document with its rarest shared shingle, in blocks that all hold the first document."""
-    home = members.groupBy("id").agg(F.min("key").alias("key"))
-    sizes = home.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    """All meetings, in blocks that each hold the meeting's first document."""
+    sizes = members.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = home.join(sizes, "key").where("id <> first").select("key", "id", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("i"))
-    first = sizes.select("key", F.col("first").alias("id"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("i"))
-    return own.union(first).select("key", "i", F.lit(0).alias("j"), "id", F.col("id").alias("root"))
+    own = members.join(sizes, "key")
+    all_blocks = F.sequence(F.lit(0), blocks - 1)
+    one_block = F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    dealt = own.select("key", "id", F.explode(F.when(F.col("id") == F.col("first"), all_blocks).otherwise(one_block)).alias("i"))
+    return dealt.select("key", "i", F.lit(0).alias("j"), "id", F.col("id").alias("root"))
 
 
 def _open_meetings(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -241,24 +332,38 @@ def join_overlapping(docs: DataFrame, id_column: str = "doc_id", size: int = 5,
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
     described = texts.mapInArrow(
-        _describe(size, percent, crowded_cells(texts, size)), "id bigint, n_shingles bigint, print binary, keys array<bigint>"
+        _describe(size, percent, crowded_cells(texts, size)),
+        "id bigint, n_shingles bigint, print binary, signature binary, keys array<bigint>",
     )
     prints = materialize(described, "set-prints")
     equal = prints.where("id is not null and print is not null").groupBy("print")
-    classes = materialize(equal.agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")), "equal-sets")
+    carried = [F.any_value(c).alias(c) for c in ("n_shingles", "signature", "keys")]
+    classes = materialize(equal.agg(F.min("id").alias("id"), *carried), "equal-sets")
 
     placed = classes.select("id", F.explode("keys").alias("key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialize(placed.join(materialize(shared, "shared-shingles"), "key"), "meetings")
-    own = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_cut_sets(size), "id bigint, set binary")
-    sets = materialize(own.dropDuplicates(["id"]), "shingle-sets")
-
-    def links(meetings: DataFrame, label: str) -> DataFrame:
-        found = meetings.join(sets, "id").groupBy("key", "i", "j").applyInArrow(_link_block(percent), "a bigint, b bigint")
-        return materialize(found.distinct(), label)
 
-    roots = materialize(connected_components(links(_first_meetings(members), "links")), "roots")
-    more = links(_open_meetings(members, roots), "more-links")
+    def compare(meetings: DataFrame, task, schema: str, label: str) -> DataFrame:
+        signed = meetings.join(classes.select("id", "n_shingles", "signature"), "id")
+        dealt = signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles", "id")
+        return materialize(dealt.mapInArrow(task, schema), label)
+
+    pairs = compare(_first_meetings(members), _smallest_partners(percent), "a bigint, b bigint", "candidates").distinct()
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    sets = materialize(_sets(texts, ids, size), "shingle-sets")
+    named = lambda x: sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}"))
+    found = pairs.join(named("b"), "b").join(named("a"), "a").select("a", "b", "set_a", "set_b")
+    links = materialize(found.mapInArrow(_confirm(percent), "a bigint, b bigint"), "links")
+    roots = materialize(connected_components(links), "roots")
+
+    apart = "key bigint, id bigint, root bigint"
+    rest = compare(_open_meetings(members, roots), _still_apart(percent), apart, "still-apart").distinct()
+    missing = rest.select("id").distinct().join(ids, "id", "left_anti")
+    if not missing.isEmpty():  # their partners are in other blocks only
+        sets = sets.union(materialize(_sets(texts, missing, size), "shingle-sets"))
+    more = rest.join(sets, "id").groupBy("key").applyInArrow(_link_block(percent), "a bigint, b bigint")
+    more = materialize(more.distinct(), "more-links")
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
     of_class = classes.select("print", "id").join(roots, "id", "left").select("print", F.coalesce("root", "id").alias("component"))

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import dimweave.llm.overlap_join as overlap
-from dimweave.llm.overlap_join import join_overlapping, link_sets, overlapping_documents, possible_pairs, signature_tree
+from dimweave.llm.overlap_join import join_overlapping, link_sets, overlapping_documents, possible_pairs, signatures
 from tests.conftest import data_dir
 from tests.llm.rows import documents
 from tests.llm.test_near_duplicates import all_pairs, made_up, roots_of
@@ -45,6 +45,14 @@ def test_a_tree_rules_out_no_link(groups, percent):
         for i, a in enumerate(groups[:j])
         if 100 * len(a & b) >= percent * len(a | b)
     }
-    assert linked <= set(zip(*(x.tolist() for x in possible_pairs(signature_tree(sets), percent)), strict=True))
+    size = np.array([len(s) for s in sets])
+    bitmap = signatures(np.concatenate(sets), np.concatenate([[0], np.cumsum(size)]))
+    # the same sets as one tree, and after it in two
+    half = (len(sets) + 1) // 2
+    twice = possible_pairs(np.tile(bitmap, (2, 1)), np.tile(size, 2), np.unique([0, len(sets), (len(sets) + half) % (2 * len(sets))]), percent)
+    found = set(zip(*(x.tolist() for x in twice), strict=True))
+    assert linked <= found
+    second = {(i + len(sets), j + len(sets)) for i, j in linked if (i < half) == (j < half)}
+    assert second <= found and all((i < len(sets)) == (j < len(sets)) for i, j in found)
     roots = link_sets(sets, np.arange(len(sets)), percent)
     assert dict(enumerate(roots.tolist())) == roots_of(range(len(sets)), linked)
