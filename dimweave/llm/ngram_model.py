@@ -6,7 +6,7 @@ the pointers from the first level to the second are monotone, so both are
 stored by Elias and Fano's scheme.  A query finds its context first and then
 the successor inside that context's range.
 
-Texts are read in runs of some megabytes.  A run sends each distinct word and
+Texts are written once in runs of some megabytes.  A run sends each distinct word and
 bigram once, with its training count, to the trie that owns the context; the
 trie is built from all runs' counts and answers each run.  So a frequent word
 costs one entry a run, and no machine holds the whole model.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dimweave.llm.labels import fold
 from dimweave.llm.tables import read_texts
-from dimweave.llm.tokens import SPACED, mix, text_buffers, words
+from dimweave.llm.tokens import SPACED, mix, words
 from dimweave.sources.workspace import materialize
 
 _END, _START = (mix(np.array([i], dtype=np.uint64))[0] for i in (101, 102))
@@ -101,7 +100,7 @@ class Trie:
 
 
 def _collect_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of whole runs: the documents' ids, texts and whether to learn from them, and a checksum of the texts."""
+    """Rows of whole runs: the documents' ids, texts and whether to learn from them."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -110,8 +109,7 @@ def _collect_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         runs = pa.array(number + np.arange(len(cuts)))
         number += len(cuts)
         lists = [pa.ListArray.from_arrays(bounds, batch[c]) for c in ("id", "text", "learn")]
-        sums = [crc32(b"".join(x.tobytes() for x in text_buffers(t.values))) for t in lists[1]]
-        yield pa.RecordBatch.from_arrays([runs, pa.array(sums, pa.int64()), *lists], ["run", "sum", "id", "text", "learn"])
+        yield pa.RecordBatch.from_arrays([runs, *lists], ["run", "id", "text", "learn"])
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,7 +167,7 @@ def _send(tries: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run, total, texts, learn in zip(batch["run"], batch["sum"], batch["text"], batch["learn"], strict=True):
+            for run, texts, learn in zip(batch["run"], batch["text"], batch["learn"], strict=True):
                 token, before, text = _tokens(texts.values)
                 learn = learn.values.to_numpy(zero_copy_only=False).astype(np.float64)[text]
                 context, follower, count, *_ = _entries(token, before, learn)
@@ -179,8 +177,8 @@ def _send(tries: int):
                 word = [(context[own][follower[own] == 0], follower[own], count[own]) for _, own in parts]
                 blobs = [pa.array([_planes(w[k], width) for w in word], pa.binary()) for k, width in enumerate((8, 5, 4))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in parts], pa.int32()), *(pa.array([x.as_py()] * len(parts), pa.int64()) for x in (run, total)), *blobs],
-                    ["trie", "run", "sum", "context", "follower", "count"],
+                    [pa.array([k for k, _ in parts], pa.int32()), pa.array([run.as_py()] * len(parts), pa.int64()), *blobs],
+                    ["trie", "run", "context", "follower", "count"],
                 )
 
     return send
@@ -205,7 +203,7 @@ def _answer(table: pa.Table) -> pa.Table:
     blobs = [pa.array(x, pa.binary()) for x in zip(*rows, strict=True)]
     learned, kinds = int(trie.count.sum()), int((trie.count > 0).sum())
     same = [pa.array([x] * len(rows), pa.int64()) for x in (learned, kinds)]
-    return pa.table([table["trie"], table["run"], table["sum"], *same, *blobs], ["trie", "run", "sum", "tokens", "kinds", "count", "rest", "chance"])
+    return pa.table([table["trie"], table["run"], *same, *blobs], ["trie", "run", "tokens", "kinds", "count", "rest", "chance"])
 
 
 def _score(tokens: int, kinds: int):
@@ -215,8 +213,6 @@ def _score(tokens: int, kinds: int):
         for batch in batches:
             for ids, texts, answers in zip(batch["id"], batch["text"], batch["answers"], strict=True):
                 token, before, text = _tokens(texts.values)
-                if not answers.is_valid:
-                    raise RuntimeError("the documents were read in another order the second time; write them to a table first")
                 _, follower, _, pair, word, context = _entries(token, before, None)
                 parts = sorted(answers.as_py(), key=lambda a: a["trie"])
                 read = lambda name, kind, parts=parts: np.concatenate([_numbers(a[name], kind) for a in parts])
@@ -241,8 +237,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id") -> Da
     single words with 0.1 added to each count; ``n_known`` counts the tokens
     learned, ``train_tokens`` all tokens learned from.
 
-    The documents are read twice and must come in the same order each time, as
-    from files; otherwise the job fails.
+    A text is never cut, however long; it is a run of its own if need be.
 
     Null and empty texts have the end token alone.  Repeated documents each
     count and each have a row; other columns are ignored.  Without documents to
@@ -252,18 +247,19 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id") -> Da
     own = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tries = max(1, math.ceil(size / _TRIE_BYTES))
-    runs = own.mapInArrow(_collect_runs, f"run bigint, sum bigint, id array<{id_type}>, text array<string>, learn array<boolean>")
-    sent = runs.select("run", "sum", "text", "learn").mapInArrow(
-        _send(tries), "trie int, run bigint, sum bigint, context binary, follower binary, count binary"
+    runs = own.mapInArrow(_collect_runs, f"run bigint, id array<{id_type}>, text array<string>, learn array<boolean>")
+    runs = materialize(runs, "text-runs")
+    sent = runs.select("run", "text", "learn").mapInArrow(
+        _send(tries), "trie int, run bigint, context binary, follower binary, count binary"
     )
     answers = sent.groupBy("trie").applyInArrow(
-        _answer, "trie int, run bigint, sum bigint, tokens bigint, kinds bigint, count binary, rest binary, chance binary"
+        _answer, "trie int, run bigint, tokens bigint, kinds bigint, count binary, rest binary, chance binary"
     )
     answers = materialize(answers, "trie-answers")
     totals = answers.select("trie", "tokens", "kinds").distinct().agg(F.sum("tokens"), F.sum("kinds")).first()
     tokens, kinds = totals[0] or 0, totals[1] or 0
-    by_run = answers.groupBy("run", "sum").agg(F.collect_list(F.struct("trie", "count", "rest", "chance")).alias("answers"))
-    scored = runs.select("run", "sum", "id", "text").join(by_run, ["run", "sum"], "left").select("id", "text", "answers")
+    by_run = answers.groupBy("run").agg(F.collect_list(F.struct("trie", "count", "rest", "chance")).alias("answers"))
+    scored = runs.join(by_run, "run").select("id", "text", "answers")
     scored = scored.mapInArrow(_score(tokens, kinds), f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.withColumnRenamed("id", id_column).withColumn("train_tokens", F.lit(tokens).cast("bigint"))
 
