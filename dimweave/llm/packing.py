@@ -27,6 +27,8 @@ from tokenizers import Tokenizer
 from dimweave.llm.tables import read_texts
 from dimweave.llm.tokens import LETTERS_OR_MARKS, Words, WordSlots, words
 
+#: Tokens in laid out sequences that a task holds before it returns them.
+_OUTPUT_TOKENS = 1 << 20
 _PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -37,7 +39,7 @@ class WordTokenizer:
     parted before tokens are formed.  At most ``limit`` words are remembered.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -104,7 +106,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text, in order."""
-        for block in words(texts, LETTERS_OR_MARKS, lower=False, block=4 << 20):
+        for block in words(texts, LETTERS_OR_MARKS, lower=False):
             raw = block.data.tobytes()
             if any(mark in raw for mark in self.special):  # a special token is whole only in its text
                 for i in range(block.first, block.first + block.texts):
@@ -160,6 +162,7 @@ class Pool:
 
     def add(self, piece: Piece) -> None:
         if len(piece.ids):
+            piece = piece._replace(ids=piece.ids.copy())  # a view would keep the whole document
             self.pieces[len(piece.ids)].append(piece)
             self.tokens += len(piece.ids)
 
@@ -257,7 +260,7 @@ def pack_documents(
                 if pool.tokens > pool_tokens:
                     while pool.tokens > pool_tokens // 2:
                         lay(pool.fill())
-                if waiting > pool_tokens:
+                if waiting > _OUTPUT_TOKENS:
                     yield flush()
         while pool.tokens >= window:
             lay(pool.fill())

@@ -142,23 +142,32 @@ def words(
 
 
 class WordSlots:
-    """Numbers distinct words in the order in which they are added."""
+    """Numbers distinct words in the order in which they are added, in 12 bytes a word."""
 
     def __init__(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.known = np.empty(0, dtype=np.uint64)  # hashes in order
+        self.slots = np.empty(0, dtype=np.uint32)
 
     def __len__(self) -> int:
-        return len(self.slots)
+        return len(self.known)
+
+    def _find(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self.known, distinct)
+        inside = np.minimum(at, max(0, len(self.known) - 1))
+        return at, self.known[inside] == distinct if len(self.known) else np.zeros(len(distinct), dtype=bool)
 
     def new(self, distinct: np.ndarray) -> np.ndarray:
         """Where ``distinct`` has words without a number."""
-        return np.flatnonzero([key not in self.slots for key in distinct.tolist()])
+        return np.flatnonzero(~self._find(distinct)[1])
 
     def add(self, hashes: np.ndarray) -> None:
-        self.slots.update(zip(hashes.tolist(), range(len(self), len(self) + len(hashes)), strict=True))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.slots = np.insert(self.slots, at, (len(self.known) + order).astype(np.uint32))
+        self.known = np.insert(self.known, at, hashes[order])
 
     def of(self, distinct: np.ndarray) -> np.ndarray:
-        return np.fromiter((self.slots[key] for key in distinct.tolist()), dtype=np.int64, count=len(distinct))
+        return self.slots[self._find(distinct)[0]].astype(np.int64)
 
 
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
