@@ -33,7 +33,7 @@ from dimweave.llm.tables import read_texts
 from dimweave.llm.tokens import WordSlots, hash_spans, text_buffers
 
 #: Words that are tokenised as one text, and words that a task remembers.
-TOGETHER, REMEMBERED = 64, 300_000
+TOGETHER, REMEMBERED = 64, 600_000
 #: Text that is aligned at once.
 _BLOCK = 1 << 20
 _SOLID = re.compile(rb"[!-~] ")
@@ -117,9 +117,12 @@ def stretches(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
 
 
 class Aligner:
-    """Remembers how distinct stretches of text are tokenised and aligned."""
+    """Remembers how distinct stretches of text are tokenised and aligned.
 
-    def __init__(self, byte_level_path: str, piece_path: str):
+    With ``listed`` it also keeps their groups as text, each with a semicolon behind.
+    """
+
+    def __init__(self, byte_level_path: str, piece_path: str, listed: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
         self.first = Tokenizer.from_file(byte_level_path)
         self.first.encode_special_tokens = True
@@ -128,6 +131,8 @@ class Aligner:
         if any(_SOLID.search(t) for t in (*self.first_bytes, *self.second_bytes)):
             raise ValueError("a token of these vocabularies goes on behind a word's end")
         self.first_size, self.second_size = (np.array([len(t) for t in x]) for x in (self.first_bytes, self.second_bytes))
+        largest = max(len(self.first_bytes), len(self.second_bytes))
+        self.names = [f"{i}{mark}" for i in range(largest) for mark in ",|;"] if listed else []
         self.forget()
 
     def forget(self) -> None:
@@ -135,7 +140,8 @@ class Aligner:
         self.tokens = np.empty((0, 3), dtype=np.int32)  # of the first, of the second, links; -1 where bytes differ
         self.pairs = np.empty(0, dtype=np.int64)  # of linked ids, stretch by stretch
 
-    def _encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
+    def _encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
+        """The ids of both tokenizers, and whether both give back the text's bytes."""
         first = [e.ids for e in self.first.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
         second = self.second.encode(texts, num_threads=1)
         joined = lambda ids, table: b"".join([table[i] for i in ids])
@@ -143,46 +149,49 @@ class Aligner:
             joined(a, self.first_bytes) == f" {t}".encode() == joined(b, self.second_bytes)
             for t, a, b in zip(texts, first, second, strict=True)
         ]
-        return first, second, same
-
-    def _learn(self, new: list[str]) -> None:
-        """Tokenise and align stretches that are new; words are taken many at once."""
-        plain = [t for t in new if t.isalnum()]
-        groups = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)] + [[t] for t in new if not t.isalnum()]
-        first, second, same = self._encode([" ".join(g) for g in groups])
-        a, b = (np.array([i for ids in x for i in ids], dtype=np.int64) for x in (first, second))
-        a_bounds, b_bounds = (np.cumsum([0, *map(len, x)]) for x in (first, second))
-        within = lambda ids, size, bounds: (c := np.cumsum(size[ids])) - np.repeat(np.append(0, c)[bounds[:-1]], np.diff(bounds))
-        a_end, b_end = within(a, self.first_size, a_bounds), within(b, self.second_size, b_bounds)
+        return first, second, np.array(same)
+
+    def _learn(self, new: list[str], size: np.ndarray) -> np.ndarray:
+        """Tokenise and align new stretches of so many bytes, words many at once; returns the order they are kept in."""
+        printed = np.array([t.isalnum() or (t.isascii() and t.isprintable() and " " not in t) for t in new])
+        order = np.argsort(~printed, kind="stable")
+        new, plain = [new[i] for i in order.tolist()], int(printed.sum())
+        cuts = np.append(np.arange(0, plain, TOGETHER), np.arange(plain, len(new) + 1))
+        first, second, same = self._encode([" ".join(new[i:j]) for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)])
+        ends = np.cumsum(size[order] + 1)  # of each stretch, in all of them together
+        base = np.append(0, ends)[cuts]
+        good = np.repeat(same, np.diff(cuts))
+
+        def flat(found: list[list[int]], size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            found = [ids if ok else [] for ids, ok in zip(found, same.tolist(), strict=True)]
+            ids, bounds = np.array([i for x in found for i in x], dtype=np.int64), np.cumsum([0, *map(len, found)])
+            total = np.append(0, np.cumsum(size[ids]))
+            return ids, bounds, total[1:] + np.repeat(base[:-1] - total[bounds[:-1]], np.diff(bounds))
+
+        (a, a_bounds, a_end), (b, b_bounds, b_end) = flat(first, self.first_size), flat(second, self.second_size)
         left, right = lockstep(a_end, a_bounds, b_end, b_bounds)
-        found, pairs = {}, {}
-        link, a, b = 0, a.tolist(), b.tolist()
-        left, right, a_end = left.tolist(), right.tolist(), a_end.tolist()
-        for k, group in enumerate(groups):
-            at_a, at_b, until = int(a_bounds[k]), int(b_bounds[k]), 0
-            for text in group:
-                until += 1 + len(text.encode())
-                parts, linked, from_a, from_b = [], [], at_a, at_b
-                while same[k] and link < len(left) and left[link] < a_bounds[k + 1] and a_end[left[link]] <= until:
-                    i, j = left[link], right[link]
-                    parts.append(f"{','.join(map(str, a[at_a : i + 1]))}|{','.join(map(str, b[at_b : j + 1]))}")
-                    linked.append(a[i] << 32 | b[j])
-                    at_a, at_b, link = i + 1, j + 1, link + 1
-                found[text] = (at_a - from_a, at_b - from_b, len(linked) if same[k] else -1), ";".join(parts)
-                pairs[text] = linked
-            while link < len(left) and left[link] < a_bounds[k + 1]:
-                link += 1
-        self.groups += [found[t][1] for t in new]
-        self.tokens = np.concatenate([self.tokens, np.array([found[t][0] for t in new], dtype=np.int32)])
-        self.pairs = np.concatenate([self.pairs, np.array([p for t in new for p in pairs[t]], dtype=np.int64)])
+        count = lambda end: np.bincount(np.searchsorted(ends, end), minlength=len(new))
+        n_a, n_b, links = count(a_end), count(b_end), count(a_end[left])
+        self.tokens = np.concatenate([self.tokens, np.stack([n_a, n_b, np.where(good, links, -1)], axis=1).astype(np.int32)])
+        self.pairs = np.concatenate([self.pairs, a[left] << 32 | b[right]])
+        if self.names:
+            group = np.concatenate([2 * np.searchsorted(left, np.arange(len(a))), 2 * np.searchsorted(right, np.arange(len(b))) + 1])
+            mark = np.zeros(len(group), dtype=np.int64)
+            mark[left], mark[len(a) + right] = 1, 2
+            written = (3 * np.concatenate([a, b]) + mark)[np.argsort(group, kind="stable")].tolist()
+            parts, bounds = [self.names[i] for i in written], np.append(0, np.cumsum(n_a + n_b)).tolist()
+            self.groups += ["".join(parts[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+        return order
 
     def place(self, start: np.ndarray, end: np.ndarray, data: np.ndarray) -> np.ndarray:
         """The number under which each stretch is remembered."""
         distinct, first, which = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
         new = self.slots.new(distinct)
         if len(new):
-            self._learn([data[start[i] : end[i]].tobytes().decode() for i in first[new]])
-            self.slots.add(distinct[new])
+            low, high = start[first[new]], end[first[new]]
+            raw = data.tobytes()
+            order = self._learn([raw[i:j].decode() for i, j in zip(low.tolist(), high.tolist(), strict=True)], high - low)
+            self.slots.add(distinct[new][order])
         return self.slots.of(distinct)[which]
 
 
@@ -195,7 +204,7 @@ def _count(paths: tuple[str, str]):
     """How often each two ids are linked in a task's texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, seen = Aligner(*paths), np.zeros(0, dtype=np.int64)
+        aligner, seen = Aligner(*paths, listed=False), np.zeros(0, dtype=np.int64)
 
         def totals() -> pa.RecordBatch:
             links = np.maximum(aligner.tokens[:, 2], 0)
@@ -238,7 +247,7 @@ def _align(paths: tuple[str, str], pair: np.ndarray, n: np.ndarray):
                 bad = _per_text(aligner.tokens[slot, 2] < 0, bounds) > 0
                 sums = [np.where(bad, 0, _per_text(x[slot], bounds)) for x in (*aligner.tokens.T, *rated.T)]
                 listed = [aligner.groups[i] for i in slot.tolist()]
-                texts = ["" if b else ";".join(listed[i:j]) for b, i, j in zip(bad, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+                texts = ["" if b else "".join(listed[i:j])[:-1] for b, i, j in zip(bad, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
                 ids = batch["id"].slice(at, len(bad))
                 columns = [ids, *(pa.array(x, pa.int64()) for x in (sums[0], sums[1], sums[2], *sums[2:])), pa.array(texts, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
