@@ -35,8 +35,8 @@ from dimweave.sources.workspace import materialize
 
 #: Documents in a block; a task compares one or two blocks.
 BLOCK = 256
-#: Bits of a signature, and children of a node.
-BITS, FANOUT = 1024, 4
+#: Bits of a signature, and of the one that long sets need, which few documents are sent with; children of a node.
+BITS, WIDE, FANOUT = 1024, 16384, 4
 #: Cells of the table that tells crowded shingles, and how many times the mean makes a cell crowded.
 CELLS, CROWDED = 1 << 22, 8
 
@@ -121,6 +121,18 @@ def _sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return own.dropDuplicates(["id"])
 
 
+def _sign_wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sizes and wide signatures of sets."""
+    for batch in batches:
+        for at in range(0, len(batch), BLOCK):
+            part = batch.slice(at, BLOCK)
+            sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in part["set"]]
+            size = np.array([len(s) for s in sets])
+            signs = signatures(np.concatenate(sets), np.concatenate([[0], np.cumsum(size)]), WIDE)
+            columns = [part["id"], pa.array(size), pa.array([x.tobytes() for x in signs], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "signature"])
+
+
 class Level(NamedTuple):
     """The nodes of one level of some signature trees, tree by tree."""
 
@@ -140,8 +152,10 @@ class Level(NamedTuple):
 
     def may_link(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
         """Whether sets below the nodes ``a`` and ``b`` can have ``percent`` of their union in common."""
-        common = np.bitwise_count(self.bitmap[a] & self.bitmap[b]).sum(axis=1, dtype=np.int64)
-        common += np.minimum(self.extra[a], self.extra[b])
+        common, some = np.minimum(self.extra[a], self.extra[b]), max(1, (1 << 22) // self.bitmap.shape[1])
+        for at in range(0, len(a), some):  # 32 MB of bitmaps at once
+            own = slice(at, at + some)
+            common[own] += np.bitwise_count(self.bitmap[a[own]] & self.bitmap[b[own]]).sum(axis=1, dtype=np.int64)
         alike = (100 * self.most[a] >= percent * self.least[b]) & (100 * self.most[b] >= percent * self.least[a])
         return alike & ((100 + percent) * common >= percent * (self.least[a] + self.least[b]))
 
@@ -179,7 +193,7 @@ def link_sets(sets: list[np.ndarray], known: np.ndarray, percent: int) -> np.nda
     order = np.lexsort(([int(s[0]) for s in sets], [len(s) for s in sets]))
     sets, root = [sets[i] for i in order], known[order]
     size = np.array([len(s) for s in sets])
-    width = min(16 * BITS, max(BITS, 4 << int(size.max()).bit_length()))  # long sets would fill a short bitmap
+    width = min(WIDE, max(BITS, 4 << int(size.max()).bit_length()))  # long sets would fill a short bitmap
     bitmap = signatures(np.concatenate(sets), np.concatenate([[0], np.cumsum(size)]), width)
     a, b = possible_pairs(bitmap, size, np.zeros(1, dtype=np.int64), percent)
     while len(a):
@@ -344,24 +358,30 @@ def join_overlapping(docs: DataFrame, id_column: str = "doc_id", size: int = 5,
     shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialize(placed.join(materialize(shared, "shared-shingles"), "key"), "meetings")
 
-    def compare(meetings: DataFrame, task, schema: str, label: str) -> DataFrame:
-        signed = meetings.join(classes.select("id", "n_shingles", "signature"), "id")
-        dealt = signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles", "id")
-        return materialize(dealt.mapInArrow(task, schema), label)
+    def compare(meetings: DataFrame, signed: DataFrame, task, schema: str, label: str) -> DataFrame:
+        rows = meetings.join(signed.select("id", "n_shingles", "signature"), "id")
+        dealt = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles", "id")
+        return materialize(dealt.mapInArrow(task, schema).distinct(), label)
 
-    pairs = compare(_first_meetings(members), _smallest_partners(percent), "a bigint, b bigint", "candidates").distinct()
+    one_block = [F.lit(0).alias("i"), F.lit(0).alias("j")]
+    wide = "id bigint, n_shingles bigint, signature binary"
+    pairs = compare(_first_meetings(members), classes, _smallest_partners(percent), "a bigint, b bigint", "candidates")
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
     sets = materialize(_sets(texts, ids, size), "shingle-sets")
+    couples = pairs.select(F.xxhash64("a", "b").alias("key"), *one_block, F.explode(F.array("a", "b")).alias("id"))
+    couples = couples.withColumn("root", F.col("id"))
+    pairs = compare(couples, sets.mapInArrow(_sign_wide, wide), _smallest_partners(percent), "a bigint, b bigint", "close-candidates")
     named = lambda x: sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}"))
     found = pairs.join(named("b"), "b").join(named("a"), "a").select("a", "b", "set_a", "set_b")
     links = materialize(found.mapInArrow(_confirm(percent), "a bigint, b bigint"), "links")
     roots = materialize(connected_components(links), "roots")
 
     apart = "key bigint, id bigint, root bigint"
-    rest = compare(_open_meetings(members, roots), _still_apart(percent), apart, "still-apart").distinct()
+    rest = compare(_open_meetings(members, roots), classes, _still_apart(percent), apart, "still-apart")
     missing = rest.select("id").distinct().join(ids, "id", "left_anti")
     if not missing.isEmpty():  # their partners are in other blocks only
         sets = sets.union(materialize(_sets(texts, missing, size), "shingle-sets"))
+    rest = compare(rest.select("key", *one_block, "id", "root"), sets.mapInArrow(_sign_wide, wide), _still_apart(percent), apart, "close-apart")
     more = rest.join(sets, "id").groupBy("key").applyInArrow(_link_block(percent), "a bigint, b bigint")
     more = materialize(more.distinct(), "more-links")
     if not more.isEmpty():
