@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from dimweave.functions.bands import band
 from dimweave.operators.dedupe import dedupe
-from dimweave.plans.basketball import BOX_KEY, game_details, games, player_seasons
+from dimweave.plans.basketball import (
+    BOX_KEY,
+    PLAYER_SCD_COLUMNS,
+    game_details,
+    games,
+    player_seasons,
+    players,
+    players_history_scd_increment,
+)
 from dimweave.sources.periods import write_periods
+from dimweave.sources.workspace import run_folder
 
 # Points a game above which a season is of each scoring class, best first.
 SCORING_BANDS = ((20.0, "star"), (15.0, "good"), (10.0, "average"))
@@ -54,6 +63,55 @@ def write_players(spark: SparkSession, root: str, path: str, since: int | None =
     write_periods(rows if since is None else rows.where(F.col("current_season") >= since), path, "current_season")
 
 
+def late_seasons(spark: SparkSession, root: str, season: int) -> DataFrame:
+    """The seasons up to ``season`` that the log has and the snapshots lack, with the class of their most points."""
+    stored = players(spark, root).where("is_active").select("player_name", F.col("current_season").alias("season"))
+    log = player_seasons(spark, root).where(F.col("player_name").isNotNull() & (F.col("season") <= season))
+    late = log.join(stored, ["player_name", "season"], "left_anti").groupBy("player_name", "season").agg(F.max("pts").alias("pts"))
+    return late.select("player_name", "season", F.coalesce(band(F.col("pts"), SCORING_BANDS), F.lit("bad")).alias("scoring_class"))
+
+
+def history_of_seasons(played: DataFrame, season: int) -> DataFrame:
+    """The type-2 history through ``season`` of players with these seasons, one row each with its class.
+
+    A player without a game keeps the class of the last season played.
+    """
+    in_order = Window.partitionBy("player_name").orderBy("season")
+    before = lambda name: F.lag(name).over(in_order)
+    goes_on = (before("season") == F.col("season") - 1) & (before("scoring_class") == F.col("scoring_class"))
+    marked = played.withColumn("opens", F.when(goes_on, 0).otherwise(1)).withColumn("next", F.lead("season").over(in_order))
+    runs = marked.withColumn("run", F.sum("opens").over(in_order)).groupBy("player_name", "scoring_class", "run").agg(
+        F.min("season").alias("first"), F.max("season").alias("last"), F.max_by(F.coalesce("next", F.lit(season + 1)), "season").alias("next")
+    )
+    row = lambda active, start, end: F.struct(F.lit(active).alias("is_active"), start.alias("start_season"), end.alias("end_season"))
+    playing, pausing = row(True, F.col("first"), F.col("last")), row(False, F.col("last") + 1, F.col("next") - 1)
+    rows = F.when(F.col("next") > F.col("last") + 1, F.array(playing, pausing)).otherwise(F.array(playing))
+    return runs.select("player_name", "scoring_class", F.inline(rows)).withColumn("current_season", F.lit(season)).select(*PLAYER_SCD_COLUMNS)
+
+
+def catch_up_player_history(spark: SparkSession, root: str, stored: str, out: str, season: int = 2022) -> None:
+    """Write to ``out`` the history stored in ``stored``, corrected for players with late seasons.
+
+    Other players keep their rows as they are.  The stored history is only
+    read, so it serves readers until they turn to the corrected one.
+    """
+    late = late_seasons(spark, root, season)
+    touched = late.select("player_name").distinct()
+    snapshots = players(spark, root).where(F.col("is_active") & (F.col("current_season") <= season))
+    known = snapshots.join(touched, "player_name", "left_semi").select("player_name", F.col("current_season").alias("season"), "scoring_class")
+    corrected = history_of_seasons(known.distinct().unionByName(late), season)
+    kept = spark.read.parquet(stored).join(touched, "player_name", "left_anti")
+    kept.select(*PLAYER_SCD_COLUMNS).unionByName(corrected).write.parquet(out)
+
+
+def players_history_scd_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """The players' type-2 history of 2022, stored and then corrected for seasons that arrived late."""
+    stored, out = run_folder(spark, "players-history"), run_folder(spark, "players-history-corrected")
+    players_history_scd_increment(spark, root).write.parquet(stored)
+    catch_up_player_history(spark, root, stored, out)
+    return spark.read.parquet(out)
+
+
 def team_best_90_game_stretch(spark: SparkSession, root: str, length: int = 90) -> DataFrame:
     """The most games each team won within ``length`` games in a row, and the first stretch with so many.
 

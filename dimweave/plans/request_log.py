@@ -16,6 +16,7 @@ from dimweave.sources.tables import read_table
 from dimweave.sources.workspace import materialize, run_folder
 
 HOST_LISTS = "host string, host_activity_datelist array<date>, today_date date"
+HOST_DAYS = "host string, days array<date>, part int"
 HOST_MONTHS = "host string, hits array<bigint>, unique_visitors array<bigint>, month_start date"
 
 
@@ -143,3 +144,43 @@ def hosts_cumulated_catch_up(spark: SparkSession, root: str) -> DataFrame:
     if not catch_up_hosts(spark, root, path) and not stored:
         return spark.createDataFrame([], HOST_LISTS)
     return spark.read.schema(HOST_LISTS).parquet(path)
+
+
+# ------------------------------------- date lists, each host's days stored once
+
+
+def add_host_days(spark: SparkSession, requests: DataFrame, path: str, part: int) -> None:
+    """Store the active days that the table at ``path`` lacks, for the hosts that gain some, as its next ``part``.
+
+    Part 0 is the first; a part written again replaces only itself.
+    """
+    new = host_days(requests)
+    if part:
+        known = spark.read.schema(HOST_DAYS).parquet(path).where(F.col("part") < part)
+        new = new.join(known.select("host", F.explode("days").alias("day")), ["host", "day"], "left_anti")
+    lists = new.groupBy("host").agg(F.sort_array(F.collect_set("day"), asc=False).alias("days"))
+    write_periods(lists.withColumn("part", F.lit(part)), path, "part")
+
+
+def merge_host_days(spark: SparkSession, path: str, out: str) -> None:
+    """Write all parts as the only part of a new table, with the same lists."""
+    parts = spark.read.schema(HOST_DAYS).parquet(path)
+    days = F.sort_array(F.flatten(F.collect_list("days")), asc=False)
+    write_periods(parts.groupBy("host").agg(days.alias("days")).withColumn("part", F.lit(0)), out, "part")
+
+
+def read_host_lists(spark: SparkSession, path: str, today: Column) -> DataFrame:
+    """The date lists of ``today``, of the hosts active up to then."""
+    parts = spark.read.schema(HOST_DAYS).parquet(path).withColumn("today_date", today)
+    own = parts.withColumn("days", F.filter("days", lambda d: d <= F.col("today_date"))).where(F.size("days") > 0)
+    lists = own.groupBy("host", "today_date").agg(F.sort_array(F.flatten(F.collect_list("days")), asc=False).alias("host_activity_datelist"))
+    return lists.select("host", "host_activity_datelist", "today_date")
+
+
+def hosts_cumulated_compact(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's date list after the last day of the log, stored once and brought up to date with the later requests."""
+    path, merged = run_folder(spark, "host-days"), run_folder(spark, "host-days-merged")
+    add_host_days(spark, valid_events(events(spark, root)), path, 0)
+    add_host_days(spark, valid_events(read_table(spark, root, "later_requests")), path, 1)
+    merge_host_days(spark, path, merged)
+    return read_host_lists(spark, merged, F.date_add(_whole_log(spark, root).select(F.max("day")).scalar(), 1))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["actor_films", "web_events", "devices", "games", "game_details", "teams", "player_seasons", "players"]
+TABLES = ["actor_films", "web_events", "later_requests", "devices", "games", "game_details", "teams", "player_seasons", "players"]
 
 
 def norm(v):
