@@ -119,6 +119,42 @@ def store_summary(spark: SparkSession, root: str, path: str, deduped: bool = Fal
     return spark.read.parquet(path)
 
 
+def summary_changes(details: DataFrame, games_df: DataFrame, season: int) -> DataFrame:
+    """What the summary gains when ``season``'s box scores arrive and repeated ones are withdrawn.
+
+    One copy always stays, so no group loses a game won; new games are of the
+    arriving season alone, so their wins add to those stored.
+    """
+    arriving = games_df.where(F.col("season") == season).select("game_id").distinct()
+    new = dedupe(details, BOX_KEY).join(arriving, "game_id", "left_semi")
+    fields = ["team_city", "player_name", "pts"]
+    copies = details.join(arriving, "game_id", "left_anti").groupBy(*BOX_KEY).agg(
+        *[F.first(f).alias(f) for f in fields], (F.count("*") - 1).alias("copies")
+    )
+    withdrawn = attach_outcome(copies.where("copies > 0").withColumn("pts", -F.col("copies") * F.col("pts")), games_df)
+    return points_and_wins(attach_outcome(new, games_df).unionByName(withdrawn.withColumn("win", F.lit(0))))
+
+
+def refresh_summary(spark: SparkSession, stored: str, changes: DataFrame, out: str) -> None:
+    """Write to ``out`` the summary stored at ``stored`` with ``changes`` added; untouched groups stay as they are."""
+    keys = [*SUMMARY_COLUMNS, "aggregation_level"]
+    measures = ["total_pts_by_player", "total_wins_by_team"]
+    gained = changes.select(*keys, *[F.col(m).alias(f"_{m}") for m in measures])
+    both = spark.read.parquet(stored).join(gained, keys, "full_outer")
+    total = lambda m: (F.coalesce(m, F.lit(0)) + F.coalesce(f"_{m}", F.lit(0))).cast("bigint").alias(m)
+    both.select(*SUMMARY_COLUMNS, *map(total, measures), "aggregation_level").write.parquet(out)
+
+
+def player_points_team_wins_refresh(spark: SparkSession, root: str, season: int = HISTORY_SEASON + 1) -> DataFrame:
+    """The summary stored before ``season``, brought up to date with its box scores and freed of repeated ones."""
+    details, games_df = game_details(spark, root), games(spark, root)
+    stored, out = run_folder(spark, "box-score-summary"), run_folder(spark, "box-score-summary-refreshed")
+    arriving = games_df.where(F.col("season") == season).select("game_id").distinct()
+    points_and_wins(attach_outcome(details.join(arriving, "game_id", "left_anti"), games_df)).write.parquet(stored)
+    refresh_summary(spark, stored, summary_changes(details, games_df, season), out)
+    return spark.read.parquet(out)
+
+
 def _level(summary: DataFrame, level: str) -> DataFrame:
     return summary.where(F.col("aggregation_level") == F.lit(level))
 

@@ -158,3 +158,24 @@ def player_scoring_streaks(spark: SparkSession, root: str, above: int = 10) -> D
     columns = ["games", "points", "first_game_date", "last_game_date"]
     best = F.max_by(F.struct(*columns), F.struct("games", -F.col("run")))
     return runs.groupBy("player_id").agg(best.alias("best")).select("player_id", "best.*")
+
+
+def player_pair_games(spark: SparkSession, root: str) -> DataFrame:
+    """For each two players, the games played together, against each other, and won together.
+
+    A game's players meet through their game, some thirty at most; a few play for both teams.
+    """
+    box = game_details(spark, root).where("min is not null")
+    played = box.groupBy("game_id", "player_id").agg(F.collect_set("team_id").alias("teams"))
+    results = dedupe(games(spark, root), ["game_id"]).select("game_id", "home_team_id", "home_team_wins")
+    side = lambda x: played.select("game_id", F.col("player_id").alias(f"player_{x}"), F.col("teams").alias(f"teams_{x}"))
+    met = side("a").join(side("b"), "game_id").where("player_a < player_b").join(results, "game_id", "left")
+    shared = F.array_intersect("teams_a", "teams_b")
+    home_won = F.when(F.col("home_team_wins").isin(0, 1), F.col("home_team_wins") == 1)
+    won = F.exists(shared, lambda team: F.coalesce((team == F.col("home_team_id")) == home_won, F.lit(False)))
+    games_where = lambda cond: F.count(F.when(cond, 1))
+    return met.groupBy("player_a", "player_b").agg(
+        games_where(F.size(shared) > 0).alias("games_together"),
+        games_where(F.size(F.array_union("teams_a", "teams_b")) > 1).alias("games_against"),
+        games_where(won).alias("wins_together"),
+    )

@@ -223,16 +223,23 @@ def advance_actor_history(spark: SparkSession, root: str, path: str, year: int)
     return read_period(spark, path, "current_year", year)
 
 
-def actors_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Null or repeated (actorid, current_year) keys of the stored actor dimension."""
-    stored = spark.read.parquet(store_actors(spark, root))
-    return check_key(stored, ["actorid", "current_year"])
+def _stored_classes(spark: SparkSession, root: str, stored: str | None) -> DataFrame:
+    """The keys and classes of the dimension stored at ``stored``, or of one stored for this check, without films."""
+    columns = ["actorid", "current_year", "quality_class"]
+    if stored is None:
+        stored = run_folder(spark, "actor-classes")
+        actor_snapshots(keyed_credits(spark, root), films=False).select(columns).write.parquet(stored)
+    return spark.read.parquet(stored).select(columns)
 
 
-def actors_quality_class_domain_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the stored actor dimension with a class outside the four labels."""
-    stored = spark.read.parquet(store_actors(spark, root))
-    return check_domain(stored, "quality_class", QUALITY_LABELS, keep=["actorid", "current_year"])
+def actors_key_violations(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Null or repeated (actorid, current_year) keys of the actor dimension, which may be ``stored`` already."""
+    return check_key(_stored_classes(spark, root, stored), ["actorid", "current_year"])
+
+
+def actors_quality_class_domain_violations(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Rows of the actor dimension, which may be ``stored`` already, with a class outside the four labels."""
+    return check_domain(_stored_classes(spark, root, stored), "quality_class", QUALITY_LABELS, keep=["actorid", "current_year"])
 
 
 def actors_history_scd_tiling_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -94,20 +94,18 @@ def host_monthly_retention(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ visits
 
 
-def user_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's visits: requests less than 30 minutes apart, with their number and hosts.
-
-    Requests of one clock half-hour always belong together, so each user's are
-    first reduced to one row per half-hour and host.  Only these are sorted by
-    user, which keeps a crawler's share of the log out of a single task.
-    """
-    valid = valid_events(events(spark, root)).where("user_id is not null")
-    time = F.col("event_time").cast("timestamp_ntz")
-    timed = valid.select("user_id", "host", "day", time.alias("at"))
+def half_hours(requests: DataFrame) -> DataFrame:
+    """Each user's requests as one row per clock half-hour and host; those of one half-hour always belong together."""
+    known = requests.where("user_id is not null")
+    timed = known.select("user_id", "host", "day", F.col("event_time").cast("timestamp_ntz").alias("at"))
     half_hour = (F.hour("at") * 2 + F.floor(F.minute("at") / 30)).alias("half_hour")
-    parts = timed.groupBy("user_id", "host", "day", half_hour).agg(
+    return timed.groupBy("user_id", "host", "day", half_hour).agg(
         F.min("at").alias("start"), F.max("at").alias("end"), F.count("*").alias("n")
     )
+
+
+def join_visits(parts: DataFrame) -> DataFrame:
+    """The visits that these half-hours make up: a visit ends after 30 minutes without a request."""
     in_order = Window.partitionBy("user_id").orderBy("start")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opens = F.col("start") >= F.max("end").over(before) + F.expr("interval 30 minutes")
@@ -122,6 +120,15 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return visits.select(decimal_text("user_id").alias("user_id"), "session_start", "session_end", "requests", "hosts")
 
 
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's visits: requests less than 30 minutes apart, with their number and hosts.
+
+    Only half-hours are sorted by user, which keeps a crawler's share of the
+    log out of a single task.
+    """
+    return join_visits(half_hours(valid_events(events(spark, root))))
+
+
 # -------------------------------------------------- date lists, brought up to date
 
 

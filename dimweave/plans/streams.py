@@ -52,3 +52,8 @@ def stream_game_details_dedupe(spark: SparkSession, root: str) -> DataFrame:
         spark, _source(root, "game_details"), run_folder(spark, "stream-box-scores")
     )
     return spark.read.parquet(run.sink("game_details"))
+
+
+def stream_user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's visits, kept by the streaming job."""
+    return jobs.read_user_visits(spark, jobs.user_visits(spark, _source(root, "web_events"), run_folder(spark, "stream-user-visits")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dimweave.functions.ids import decimal_text
 from dimweave.functions.time import event_day, event_time_problem, event_time_valid
+from dimweave.plans.request_log import half_hours, join_visits
 from dimweave.sources.tables import SCHEMAS
 
 
@@ -245,3 +246,41 @@ def dedupe_game_details(
         available_now,
     )
     return run
+
+
+def user_visits(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamRun:
+    """Keep every user's requests by half-hour current, from which :func:`read_user_visits` joins the visits.
+
+    The checkpoint holds each half-hour's totals.  A micro-batch writes those
+    that it changed, in a folder named for it, so a batch repeated after a stop
+    lands once.  A late row changes its half-hour, and with it the visits that
+    it extends or joins.
+    """
+    run = StreamRun(out)
+    requests = _stream(spark, source, "web_events", files_per_trigger).where(event_time_valid("event_time"))
+    parts = half_hours(requests.withColumn("day", event_day("event_time")))
+    target = run.sink("half_hours")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    _run(
+        run,
+        parts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", run.checkpoint("half_hours")),
+        available_now,
+    )
+    return run
+
+
+def read_user_visits(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The visits as of the last micro-batch; call it while the stream runs or after."""
+    written = spark.read.parquet(run.sink("half_hours"))
+    keys = ["user_id", "host", "day", "half_hour"]
+    latest = F.max_by(F.struct("start", "end", "n"), "batch_id")
+    return join_visits(written.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*"))

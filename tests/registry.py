@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import inspect
 
-from dimweave.plans import basketball, careers, films, request_log, streams, visitors, web
+from dimweave.plans import basketball, careers, films, request_log, streams, visitors, web, web_load
 
-JOB_PREFIXES = ("write_", "store_", "advance_", "read_", "catch_up_", "add_", "merge_", "late_")
+JOB_PREFIXES = ("write_", "store_", "advance_", "read_", "catch_up_", "add_", "merge_", "late_", "load_")
 
 
 def query_functions() -> dict:
     out = {}
-    for module in (web, request_log, visitors, films, basketball, careers, streams):
+    for module in (web, web_load, request_log, visitors, films, basketball, careers, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if not callable(fn) or getattr(fn, "__module__", None) != module.__name__:

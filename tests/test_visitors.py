@@ -7,7 +7,10 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from dimweave.plans import request_log, visitors, web
+from dimweave.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.handmade import write_table
 
@@ -98,7 +101,7 @@ def test_compact_lists_equal_the_daily_ones(spark, scratch, tmp_path):
     write_table(spark, scratch, "later_requests", [r | {"request_id": i} for i, r in enumerate(later)])
     path, merged = str(tmp_path / "days"), str(tmp_path / "merged")
     request_log.add_host_days(spark, web.valid_events(web.events(spark, scratch)), path, 0)
-    more = web.valid_events(request_log.read_table(spark, scratch, "later_requests"))
+    more = web.valid_events(read_table(spark, scratch, "later_requests"))
     for _ in range(2):  # taking the same requests in again changes nothing
         request_log.add_host_days(spark, more, path, 1)
     added = spark.read.schema(request_log.HOST_DAYS).parquet(path).where("part = 1")
@@ -108,5 +111,5 @@ def test_compact_lists_equal_the_daily_ones(spark, scratch, tmp_path):
     for day in range(1, 12):
         expected = sorted(tuple(r) for r in daily if r.today_date == D(2023, 1, day))
         for table in (path, merged):
-            today = request_log.F.lit(D(2023, 1, day))
+            today = F.lit(D(2023, 1, day))
             assert sorted(map(tuple, request_log.read_host_lists(spark, table, today).collect())) == expected
