@@ -7,7 +7,7 @@ the template.  The page's own markup lowers the importance further: what it
 declares to be furniture (``nav``, ``footer``, a class ``sidebar``) has none,
 unless only a name says so and most of the page's own text is in there, and a branch made of links has only the share of its text outside them.
 Branches of low importance are cut, with all that is in them, as is text
-outside an ``article`` where the page has one.
+outside ``article`` elements where these hold most of the page's running text.
 """
 
 from __future__ import annotations
@@ -227,8 +227,8 @@ def _sums(found: Iterable[Block], size: Callable[[Block], int]) -> Counter:
 def _core(found: list[Block]) -> set[int]:
     """The branches that hold more than half of the page's own text.
 
-    That is running text outside links and furniture, and in an article where
-    there is one.  Names are weak signs of furniture: where little text lies
+    That is running text outside links and furniture, and in articles where
+    these hold most of it.  Names are weak signs of furniture: where little text lies
     outside the elements so named, the text in them is the page's own.
     """
     running = lambda block: len(block.text) - block.linked
@@ -236,7 +236,7 @@ def _core(found: list[Block]) -> set[int]:
     plain = lambda some: [b for b in some if b.branches[-1].within == PLAIN]
     own = next((some for most in (NAMED, COMMENT) if total(some := [b for b in found if b.branches[-1].within <= most])), [])
     articles = [b for b in own if b.branches[-1].article]
-    if total(plain(articles)) or 2 * total(articles) > total(own):
+    if 2 * total(articles) > total(own):  # else they are cards that lead to other pages
         own = articles
     if 5 * total(plain(own)) >= total(own):
         own = plain(own)
@@ -247,7 +247,7 @@ def _core(found: list[Block]) -> set[int]:
 
 
 def main_text(page: str, template: Iterable[tuple[int, float]], least: float = 0.5) -> str:
-    """The blocks in branches of at least ``least`` importance, and inside an article where there is one.
+    """The blocks in branches of at least ``least`` importance, and inside articles where these hold most of the text.
 
     ``template`` has the importance of branches on the page's host; others have 1.
     """
@@ -266,8 +266,9 @@ def main_text(page: str, template: Iterable[tuple[int, float]], least: float = 0
 
     low = {b.path for b in {b for x in found for b in x.branches[1:]} if importance(b) < least}
     kept = [x for x in found if low.isdisjoint(b.path for b in x.branches)]
-    inside = [x.text for x in kept if x.branches[-1].article]
-    return "\n\n".join(inside or [x.text for x in kept])
+    inside = [x for x in kept if x.branches[-1].article]
+    running = lambda some: sum(len(x.text) - x.linked for x in some)
+    return "\n\n".join(x.text for x in (inside if 2 * running(inside) > running(kept) else kept))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:

@@ -49,6 +49,16 @@ def test_names_are_no_verdict():
     assert text_of(f"<div>{text}</div><div class=sidebar>{'<p>Some news.' * 10}</div><form>Search</form>") == whole
 
 
+def test_teaser_cards_are_not_the_story():
+    story = "<div class=story><p>The story of this page is long, and it stands outside of any article.<p>It has a second part.</div>"
+    whole = "The story of this page is long, and it stands outside of any article.\n\nIt has a second part."
+    card = "<article><h3>Another story</h3><p>A teaser</article>"
+    for page in (story + card, card + story, f"<h1>Title</h1>{story}{card}{card}"):
+        assert whole in text_of(page)
+    both = "<article><p>The first of two long texts.</article><article><p>The second of two long texts.</article><div>Beside</div>"
+    assert text_of(both) == "The first of two long texts.\n\nThe second of two long texts."
+
+
 def test_small_sites_have_templates(spark):
     page = lambda i: f"<div class=hours>Open from nine to five</div><div class=story><p>The text of page {i} is here</p></div>"
     found = extract_text(spark.createDataFrame([(i, f"http://one.example/{i}", page(i)) for i in range(12)], SCHEMA)).collect()
