@@ -1,13 +1,18 @@
 """Extract the main text of web pages with a style tree for each site.
 
 All pages of a host are merged into one tree, whose branches are the paths of
-block elements with their classes.  A branch whose content and inner structure
-recur from page to page has low entropy and so low importance: it belongs to
-the template.  The page's own markup lowers the importance further: what it
-declares to be furniture (``nav``, ``footer``, a class ``sidebar``) has none,
-unless only a name says so and most of the page's own text is in there, and a branch made of links has only the share of its text outside them.
-Branches of low importance are cut, with all that is in them, as is text
-outside ``article`` elements where these hold most of the page's running text.
+block elements with their classes.  A branch that holds text has low entropy,
+and so low importance, if its lines recur from page to page and it always has
+as many of them; a branch around others has the mean importance of the text
+inside.  What is much less important than the best of its page belongs to the
+template, such as a menu that shows each page another choice of the same lines.
+
+The page's own markup lowers the importance further: what it declares to be
+furniture (``nav``, ``footer``, a class ``sidebar``) has none, unless only a
+name says so and most of the page's own text is in there, and a branch made of
+links has only the share of its text outside them.  Branches of low importance
+are cut, with all that is in them, as is text outside ``article`` elements
+where these hold most of the page's running text.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -61,32 +67,32 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
-class Branch(NamedTuple):
-    """An open element: its tag, its path's number in the style tree and what the markup says of it.
+@dataclass(eq=False, frozen=True, slots=True)
+class Branch:
+    """A path of open elements: its last tag, the branch around it and what the markup says of it.
 
     ``within`` is the strongest sign of furniture on the element or around it.
     """
 
     tag: str
     path: int
-    hidden: bool
-    sign: int
-    within: int
-    article: bool
+    parent: Branch | None = None
+    depth: int = 0
+    hidden: bool = False
+    sign: int = PLAIN
+    within: int = PLAIN
+    article: bool = False
 
 
 class Block(NamedTuple):
-    """A text block, its open elements from the outermost on, its links and the characters in them."""
+    """A text block, the branch that it stands in, its links and the characters in them."""
 
     text: str
-    branches: tuple[Branch, ...]
+    branch: Branch
     links: int
     linked: int
 
 
-ROOT = Branch("", 0, False, PLAIN, PLAIN, False)
-
-
 def _number(*parts: object) -> int:
     return int.from_bytes(blake2b(repr(parts).encode(), digest_size=8).digest(), "little", signed=True)
 
@@ -103,7 +109,9 @@ def _open(parent: Branch, tag: str, rest: str) -> Branch:
         sign = NAMED
     return Branch(
         tag,
-        _number(parent.path, tag, names),
+        _number(parent.path, tag, names, sign),
+        parent,
+        parent.depth + 1,
         parent.hidden or tag in HIDDEN,
         sign,
         max(parent.within, sign),
@@ -114,9 +122,13 @@ def _open(parent: Branch, tag: str, rest: str) -> Branch:
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order.
 
-    Character references are decoded, and white space is one space.
+    Character references are decoded, and white space is one space.  Elements
+    of one path share their branch.
     """
-    stack, text, at = [ROOT], [], 0
+    root = Branch("", 0)
+    stack, text, at = [root], [], 0
+    branches: dict[int, Branch] = {}
+    open_tags: Counter = Counter()
     link, links, linked = 0, 0, []  # the open elements around the open link, if any
 
     def block() -> Iterator[Block]:
@@ -126,7 +138,7 @@ def blocks(page: str) -> Iterator[Block]:
         text.clear()
         linked.clear()
         if whole and not stack[-1].hidden:
-            yield Block(whole, tuple(stack), links, inside)
+            yield Block(whole, stack[-1], links, inside)
         if whole:
             links = 0
 
@@ -147,84 +159,88 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         yield from block()
         if markup["end"]:
-            if any(b.tag == tag for b in stack):
-                while stack.pop().tag != tag:
-                    pass
+            if open_tags[tag]:
+                while (last := stack.pop().tag) != tag:
+                    open_tags[last] -= 1
+                open_tags[tag] -= 1
                 link = link if link <= len(stack) else 0  # a link ends with the element that it began in
         elif tag in ("script", "style", "textarea", "title"):  # their content is no markup
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID:
             if stack[-1].tag == "p" or tag in ENDED_BY.get(stack[-1].tag, ()):
-                stack.pop()
+                open_tags[stack.pop().tag] -= 1
                 link = link if link <= len(stack) else 0
-            stack.append(_open(stack[-1], tag, markup["rest"]))
+            opened = _open(stack[-1], tag, markup["rest"])
+            stack.append(branches.setdefault(opened.path, opened))
+            open_tags[tag] += 1
     text.append(page[at:])
     yield from block()
 
 
 def _style_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The content and inner structure of each branch of each page, copies of a page once."""
+    """The lines of each branch of each page, and as null line how many there are; copies of a page once."""
     for batch in batches:
         rows: set[tuple] = set()
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-            content: dict[int, list] = {}
-            whole = blake2b(digest_size=8)
-            for text, branches, *_ in blocks(page):
-                own_text = text.encode(errors="replace")
-                whole.update(b"%d %d " % (branches[-1].path, len(own_text)) + own_text)
-                for branch, inner in zip(branches[1:], (*branches[2:], ROOT), strict=True):
-                    own = content.setdefault(branch.path, [blake2b(digest_size=8), []])
-                    own[0].update(own_text)
-                    own[1].append(inner.path)
-            number = int.from_bytes(whole.digest(), "little", signed=True)
-            for path, (text, inner) in content.items():
-                rows.add((host, number, path, int.from_bytes(text.digest(), "little", signed=True), _number(*inner)))
+            lines = [(x.branch.path, _number(x.text)) for x in blocks(page)]
+            whole = _number(lines)
+            rows.update((host, whole, path, line, 1) for path, line in lines)
+            rows.update((host, whole, path, None, n) for path, n in Counter(path for path, _ in lines).items())
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         types = [pa.string(), *[pa.int64()] * 4]
-        names = ["host", "page", "path", "content", "style"]
+        names = ["host", "page", "path", "line", "lines"]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
 def branch_importance(pages: DataFrame, doubt: int = 5) -> DataFrame:
-    """Per host, the importance of each branch in which something recurs, as the map ``template``.
+    """Per host, the importance of each branch with text in which something recurs, as the map ``template``.
 
     Pages with the same blocks are one page, however often they were fetched.
-    A value that c of a branch's m pages share has the importance
-    1 - log c / log m there.  The mean over all pages counts nine tenths for
-    content and one tenth for inner structure.  ``doubt`` pages of importance 1
-    are added, so that a few pages do not condemn a branch.
+    Of a branch on m pages, a line on c of them has the importance
+    1 - log c / log m, as has a number of lines that c pages have in common.
+    The mean over all lines counts nine tenths, that over their numbers one
+    tenth.  ``doubt`` pages of importance 1 are added, so that a few pages do
+    not condemn a branch.
     """
-    rows = materialize(
-        pages.mapInArrow(_style_rows, "host string, page bigint, path bigint, content bigint, style bigint")
-        .distinct()
-        .groupBy("host", "path", "content", "style")
-        .agg(F.count("*").alias("n")),
-        "site-styles",
+    rows = pages.mapInArrow(_style_rows, "host string, page bigint, path bigint, line bigint, lines bigint").distinct()
+    shared = rows.groupBy("host", "path", "line", "lines").agg(F.count("*").alias("c"))
+    spread = F.col("c") * F.log("c")
+    of_lines, of_numbers = F.col("line").isNotNull(), F.col("line").isNull()
+    sums = shared.groupBy("host", "path").agg(
+        F.sum(F.when(of_numbers, F.col("c"))).alias("m"),
+        (F.sum(F.when(of_lines, spread)) / F.sum(F.when(of_lines, F.col("c")))).alias("line"),
+        (F.sum(F.when(of_numbers, spread)) / F.sum(F.when(of_numbers, F.col("c")))).alias("number"),
     )
+    own = 1 - (0.9 * F.col("line") + 0.1 * F.col("number")) / F.log("m")
+    rated = sums.where("m > 1").select("host", "path", ((F.col("m") * own + doubt) / (F.col("m") + doubt)).alias("importance"))
+    entries = F.collect_list(F.struct("path", "importance"))
+    return rated.where("importance < 1").groupBy("host").agg(F.map_from_entries(entries).alias("template"))
 
-    def spread(value: str) -> DataFrame:
-        shared = rows.groupBy("host", "path", value).agg(F.sum("n").alias("c"))
-        sums = shared.groupBy("host", "path").agg(F.sum("c").alias("m"), F.sum(F.col("c") * F.log("c")).alias("s"))
-        recurring = F.when(F.col("m") > 1, F.col("s") / (F.col("m") * F.log(F.col("m").cast("double")))).otherwise(0)
-        return sums.select("host", "path", "m", (1 - recurring).alias(f"{value}_importance"))
 
-    both = spread("content").join(spread("style").drop("m"), ["host", "path"])
-    own = 0.9 * F.col("content_importance") + 0.1 * F.col("style_importance")
-    rated = both.select("host", "path", ((F.col("m") * own + doubt) / (F.col("m") + doubt)).alias("importance")).where("importance < 1")
-    return rated.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", "importance"))).alias("template"))
+def _branches(found: Iterable[Block]) -> list[Branch]:
+    """All branches around the blocks, each after the one around it."""
+    seen: set[Branch] = set()
+    for block in found:
+        branch = block.branch
+        while branch and branch not in seen:
+            seen.add(branch)
+            branch = branch.parent
+    return sorted(seen, key=lambda b: b.depth)
 
 
-def _sums(found: Iterable[Block], size: Callable[[Block], int]) -> Counter:
+def _sums(found: Iterable[Block], branches: list[Branch], size: Callable[[Block], float]) -> dict[Branch, float]:
     """The sum of the blocks' sizes in each branch."""
-    sums: Counter = Counter()
+    sums = dict.fromkeys(branches, 0)
     for block in found:
-        for path in {b.path for b in block.branches}:
-            sums[path] += size(block)
+        sums[block.branch] += size(block)
+    for branch in reversed(branches):
+        if branch.parent:
+            sums[branch.parent] += sums[branch]
     return sums
 
 
-def _core(found: list[Block]) -> set[int]:
+def _core(found: list[Block], branches: list[Branch]) -> set[Branch]:
     """The branches that hold more than half of the page's own text.
 
     That is running text outside links and furniture, and in articles where
@@ -233,9 +249,9 @@ def _core(found: list[Block]) -> set[int]:
     """
     running = lambda block: len(block.text) - block.linked
     total = lambda some: sum(map(running, some))
-    plain = lambda some: [b for b in some if b.branches[-1].within == PLAIN]
-    own = next((some for most in (NAMED, COMMENT) if total(some := [b for b in found if b.branches[-1].within <= most])), [])
-    articles = [b for b in own if b.branches[-1].article]
+    plain = lambda some: [b for b in some if b.branch.within == PLAIN]
+    own = next((some for most in (NAMED, COMMENT) if total(some := [b for b in found if b.branch.within <= most])), [])
+    articles = [b for b in own if b.branch.article]
     if 2 * total(articles) > total(own):  # else they are cards that lead to other pages
         own = articles
     if 5 * total(plain(own)) >= total(own):
@@ -243,30 +259,38 @@ def _core(found: list[Block]) -> set[int]:
     if not total(own):  # a page of links
         own, running = found, lambda block: len(block.text)
     half = total(own) / 2
-    return {path for path, n in _sums(own, running).items() if n > half}
+    return {branch for branch, n in _sums(own, branches, running).items() if n > half}
 
 
 def main_text(page: str, template: Iterable[tuple[int, float]], least: float = 0.5) -> str:
     """The blocks in branches of at least ``least`` importance, and inside articles where these hold most of the text.
 
-    ``template`` has the importance of branches on the page's host; others have 1.
+    ``template`` has the importance of branches on the page's host; others have
+    1.  The page's best branch counts as 1 if it has at least ``least``.
     """
     found, recurring = list(blocks(page)), dict(template)
-    core = _core(found)
-    size, linked, links = (_sums(found, f) for f in (lambda b: len(b.text), lambda b: b.linked, lambda b: b.links))
-    around = {b.path for x in found if x.branches[-1].article for b in x.branches if not b.article} & core
+    branches = _branches(found)
+    core = _core(found, branches)
+    own = lambda x: recurring.get(x.branch.path, 1)
+    sizes = (lambda x: len(x.text), lambda x: x.linked, lambda x: x.links, lambda x: len(x.text) * own(x))
+    size, linked, links, weight = (_sums(found, branches, f) for f in sizes)
+    best = max([least, *map(own, found)])
+    around = {b for b in _branches(x for x in found if x.branch.article) if not b.article} & core
 
     def importance(b: Branch) -> float:
-        if b.sign == FIXED or (b.sign and b.path not in core):
+        if b.sign == FIXED or (b.sign and b not in core):
             return 0
-        if b.tag in MAIN or b.path in around:
+        if b.tag in MAIN or b in around:
             return 1
-        menu = links[b.path] >= MENU_LINKS and not b.article and b.path not in core
-        return recurring.get(b.path, 1) * (1 - linked[b.path] / size[b.path] if menu else 1)
-
-    low = {b.path for b in {b for x in found for b in x.branches[1:]} if importance(b) < least}
-    kept = [x for x in found if low.isdisjoint(b.path for b in x.branches)]
-    inside = [x for x in kept if x.branches[-1].article]
+        menu = links[b] >= MENU_LINKS and not b.article and b not in core
+        return weight[b] / size[b] / best * (1 - linked[b] / size[b] if menu else 1)
+
+    low: set[Branch] = set()
+    for b in branches[1:]:
+        if b.parent in low or importance(b) < least:
+            low.add(b)
+    kept = [x for x in found if x.branch not in low]
+    inside = [x for x in kept if x.branch.article]
     running = lambda some: sum(len(x.text) - x.linked for x in some)
     return "\n\n".join(x.text for x in (inside if 2 * running(inside) > running(kept) else kept))
 
@@ -274,7 +298,8 @@ def main_text(page: str, template: Iterable[tuple[int, float]], least: float = 0
 def extract_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     """The id, ``url`` and main ``text`` of each page, blocks parted by an empty line.
 
-    A null or empty page has an empty text.  Pages without a host in their url
+    A null or empty page has an empty text, and a page is read whole, however
+    long or deeply nested.  Pages without a host in their url
     are judged by their markup alone.  Repeated pages give repeated rows; other
     columns are ignored.
     """

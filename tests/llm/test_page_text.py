@@ -1,9 +1,15 @@
 """Main texts of small pages, and the branches that a site repeats."""
 
 import html
+import random
 import re
+import time
+from collections import Counter, defaultdict
+from math import log
 
-from dimweave.llm.page_text import blocks, extract_text, main_text, page_texts
+import pytest
+
+from dimweave.llm.page_text import blocks, branch_importance, extract_text, main_text, page_texts
 from tests.conftest import data_dir
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -25,6 +31,14 @@ def test_blocks():
     assert len(list(blocks("<div>x" * 3000))) == 3000
 
 
+def test_deeply_nested_pages(spark):
+    page = "".join(f"<div>part {i}</p></b>" for i in range(50_000))
+    start = time.monotonic()
+    found = extract_text(spark.createDataFrame([(1, "http://one.example/", page)], SCHEMA)).first()
+    assert found.text == "\n\n".join(f"part {i}" for i in range(50_000))
+    assert time.monotonic() - start < 30  # it would take many minutes if each block looked at all elements around it
+
+
 def test_menus_of_links():
     menu = "".join(f"<li><a href=/{i}>Topic {i}</a>" for i in range(40))
     story = "<div class=story><p>A short text with <a href=/x>one link</a>.</div>"
@@ -65,6 +79,34 @@ def test_small_sites_have_templates(spark):
     assert {r.page_id: r.text for r in found} == {i: f"The text of page {i} is here" for i in range(12)}
 
 
+def test_menus_without_telling_marks(spark):
+    # each page shows another choice of the site's topics, as plain text in plain elements
+    rng = random.Random(4)
+    topics = [f"Topic {i}" for i in range(12)]
+    menu = lambda: "".join(f"<li>{t}</li>" for t in rng.sample(topics, 6))
+    page = lambda i: f"<div class=a><ul>{menu()}</ul></div><div class=b><p>Page {i} says this.</p><p>And {i} more.</p></div>"
+    found = extract_text(spark.createDataFrame([(i, f"http://one.example/{i}", page(i)) for i in range(40)], SCHEMA)).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Page {i} says this.\n\nAnd {i} more." for i in range(40)}
+
+
+def test_importance_equals_a_plain_computation(spark):
+    rng = random.Random(5)
+    pages = [[rng.choice("abcdefgh") for _ in range(rng.randrange(1, 5))] for _ in range(30)]
+    rows = [("one.example", "".join(f"<p>{x}</p>" for x in lines)) for lines in pages]
+    found = branch_importance(spark.createDataFrame(rows + rows[:7] + [("two.example", "<p>a")], "host string, html string")).collect()
+    distinct = {tuple(p) for p in pages}
+    holders = defaultdict(set)
+    for p in distinct:
+        for line in p:
+            holders[line].add(p)
+    m, shared = len(distinct), [len(holders[x]) for p in distinct for x in set(p)]
+    numbers = Counter(map(len, distinct))
+    mean = lambda counts: sum(1 - log(c) / log(m) for c in counts) / len(counts)
+    own = 0.9 * mean(shared) + 0.1 * mean([numbers[len(p)] for p in distinct])
+    assert [r.host for r in found] == ["one.example"]
+    assert list(found[0].template.values()) == [pytest.approx((m * own + 5) / (m + 5))]
+
+
 def test_a_site_repeats_its_template(spark):
     page = lambda i: f"<div class=top>Same line</div><div class=story><p>Text number {i}</p></div>"
     rows = [(i, f"http://One.example/{i}", page(i)) for i in range(60)]
