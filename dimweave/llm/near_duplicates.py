@@ -17,6 +17,7 @@ Every link is confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,23 @@ from dimweave.sources.workspace import materialize
 
 #: Documents in a block; two blocks are compared in one task.
 BLOCK = 256
+#: The chance that two sets just at the threshold share no bucket.
+MISSED = 1 / 16_000
+
+
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and signature values in each, that miss a pair at ``percent`` with a chance below ``MISSED``.
+
+    A band has so many values that such a pair agrees on it about one time in
+    four, at most six; dissimilar pairs then seldom meet.
+    """
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    if percent == 100:
+        return 1, 6
+    alike = percent / 100
+    rows = min(6, max(1, round(math.log(0.25) / math.log(alike))))
+    return math.ceil(math.log(MISSED) / math.log1p(-(alike**rows))), rows
 
 
 def shingle_sets(block: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,9 +74,10 @@ def shingle_sets(block: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def band_keys(found: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """Bucket keys of each set that starts at ``starts``: one for each band of ``rows`` signature values."""
-    constants = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
+    functions = math.ceil(bands * rows / 2)
+    constants = mix(np.arange(1, 2 * functions + 1, dtype=np.uint64))
     values = []
-    for k in range(bands * rows // 2):
+    for k in range(functions):
         turned = (found ^ constants[2 * k]) * (constants[2 * k + 1] | np.uint64(1))
         turned ^= turned >> np.uint64(32)
         turned *= np.uint64(0xD6E8FEB86659FD93)
@@ -137,6 +156,7 @@ def _link_blocks(percent: int):
             has = np.zeros((len(sets), 8192), dtype=np.float32)
             has[row[own], column[own] - low] = 1
             common += has @ has.T
+        common = common.astype(np.int64)  # each count is exact, a hundred times it might not be
         linked = (100 * common >= percent * (size[:, None] + size[None] - common)) | (known[:, None] == known[None])
         root, before = known, None
         while before is None or (root != before).any():
@@ -172,23 +192,21 @@ def _more_links(members: DataFrame, sets: DataFrame, roots: DataFrame, percent:
     return dealt.join(sets, "id").groupBy("key", "i", "j").applyInArrow(_link_blocks(percent), "a bigint, b bigint")
 
 
-def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", size: int = 5, percent: int = 80, bands: int = 32, rows: int = 6
-) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, its number of shingles and its ``component``, the smallest id linked to it.
 
     Two documents are linked if their sets of ``size``-word shingles have at
     least ``percent`` of their union in common; links are followed.  Words are
-    runs without white space, with A-Z in lower case.  With the default bands
-    a pair at 80 percent is missed with a chance of 6 in 100,000, and one at
-    90 with less than 1 in 10 billion.
+    runs without white space, with A-Z in lower case.  A pair just at
+    ``percent`` is missed with a chance below 1 in 16,000, whatever the
+    threshold, and a closer one far more seldom.  Texts are read whole, however long.
 
     Null, empty and wordless texts have no shingle and stand alone, as do rows
     with a null id.  Rows that share an id count as one document.  Ids are
     whole numbers; other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
-    prints = materialize(_prints(texts, size, bands, rows), "shingle-prints")
+    prints = materialize(_prints(texts, size, *banding(percent)), "shingle-prints")
     equal = prints.where("id is not null and print is not null").groupBy("print")
     classes = materialize(equal.agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")), "equal-sets")
 

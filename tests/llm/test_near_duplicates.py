@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 import dimweave.llm.near_duplicates as near
@@ -35,11 +36,11 @@ def shingle_set(text, size):
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
-def all_pairs(rows, size):
+def all_pairs(rows, size, percent=80):
     sets, links, holders = {i: shingle_set(t, size) for i, t in rows}, [], defaultdict(list)
     for i, own in sets.items():
         near = {j for s in own for j in holders[s]}
-        links += [(i, j) for j in near if 100 * len(own & sets[j]) >= 80 * len(own | sets[j])]
+        links += [(i, j) for j in near if 100 * len(own & sets[j]) >= percent * len(own | sets[j])]
         for s in own:
             holders[s].append(i)
     return {i: (len(sets[i]), root) for i, root in roots_of(sets, links).items()}
@@ -61,6 +62,28 @@ def made_up():
     return rows + odd + [(900000 + i, rows[3][1].upper() + " ") for i in range(30)]
 
 
+@pytest.mark.parametrize("percent", [50, 60, 80, 95, 100])
+def test_pairs_at_the_threshold_meet(percent):
+    rng, (bands, rows) = np.random.default_rng(percent), near.banding(percent)
+    common, met = 2 * percent, 0  # of 200 in the union
+    for _ in range(500):
+        union = rng.integers(0, 2**63, 200).astype(np.uint64)
+        left = np.append(union[:common], union[common : 100 + common // 2])
+        right = np.append(union[:common], union[100 + common // 2 :])
+        both = near.band_keys(np.concatenate([left, right]), np.array([0, len(left)]), bands, rows)
+        met += bool((both[0] == both[1]).any())
+    assert met >= 498
+
+
+@pytest.mark.parametrize("percent", [50, 65])
+def test_lower_thresholds_equal_all_pairs(spark, percent):
+    rows = made_up()
+    found = near_duplicates(documents(spark, rows), size=2, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component) for r in found} == all_pairs(rows, 2, percent)
+    with pytest.raises(ValueError, match="percent"):
+        near_duplicates(documents(spark, rows), percent=0)
+
+
 @pytest.mark.parametrize(("size", "block"), [(2, 256), (2, 4), (5, 256)])
 def test_equals_all_pairs(spark, size, block, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", block)
