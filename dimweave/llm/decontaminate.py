@@ -89,19 +89,13 @@ class WindowSet:
                     yield int(text[k]), k - first, k - first + length, self.items[window]
 
 
-def _window_sets(benchmark: DataFrame, ngram: int, max_windows: int, short_together: bool = False) -> Iterator:
-    """The benchmark's windows as broadcasts of at most about ``max_windows`` rows each.
-
-    With ``short_together`` all windows of fewer than ``ngram`` words are in the first, however many.
-    """
+def _window_sets(benchmark: DataFrame, ngram: int, max_windows: int) -> Iterator:
+    """The benchmark's windows as broadcasts of at most about ``max_windows`` rows each."""
     spark = benchmark.sparkSession
     windows = materialize(benchmark_windows(benchmark, ngram), "benchmark-windows")
     parts = max(1, math.ceil(windows.count() / max_windows))
-    dealt = F.pmod(F.xxhash64("window"), F.lit(parts))
-    if short_together:
-        dealt = F.when(F.col("length") < ngram, 0).otherwise(dealt)
     for part in range(parts):
-        own = windows.where(dealt == part)
+        own = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
         yield spark.sparkContext.broadcast(WindowSet([tuple(r) for r in own.collect()])), part == parts - 1
 
 
@@ -188,34 +182,45 @@ def remove_contaminated(
 
     Items of fewer than ``ngram`` words, which clean texts may hold by chance,
     count only where they cover at least ``short_share`` of a document's words.
+    Texts are read whole, however long.
 
     Nulls, repeats and an empty benchmark are treated as by ``find_contamination``.
     """
 
+    covered = "covered_spans"
+    while covered in {c.lower() for c in docs.columns}:
+        covered += "_"
+
     def clean(windows):
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keep = np.ones(batch.num_rows, dtype=bool)
+                keep, n_words = np.ones(batch.num_rows, dtype=bool), np.zeros(batch.num_rows, dtype=np.int64)
+                before = batch[covered].to_pylist()
+                short = defaultdict(list, {i: [(s["start"], s["end"]) for s in own] for i, own in enumerate(before) if own})
                 for block in words(batch["text"], ALPHANUMERIC):
-                    short = defaultdict(list)
+                    n_words[block.first : block.first + block.texts] = np.diff(block.bounds)
                     for text, start, end, _ in windows.value.hits(block):
                         if end - start < ngram:
-                            short[text].append((start, end))
+                            short[block.first + text].append((start, end))
                         else:
                             keep[block.first + text] = False
-                    for text, spans in short.items():
-                        covered = sum(end - start for start, end in _merge(spans))
-                        if covered >= short_share * (block.bounds[text + 1] - block.bounds[text]):
-                            keep[block.first + text] = False
-                yield batch.filter(pa.array(keep))
+                for i, spans in short.items():
+                    merged = _merge(spans)
+                    if sum(end - start for start, end in merged) >= short_share * n_words[i]:
+                        keep[i] = False
+                    before[i] = [{"start": start, "end": end} for start, end in merged]
+                at = batch.schema.get_field_index(covered)
+                field = batch.schema.field(at)
+                yield batch.set_column(at, field, pa.array(before, field.type)).filter(pa.array(keep))
 
         return scan
 
-    for windows, last in _window_sets(benchmark, ngram, max_windows, short_together=short_share > 0):
-        docs = docs.mapInArrow(clean(windows), docs.schema)
-        if not last:
-            docs = materialize(docs, "decontaminated")
-    return docs
+    rows = docs.withColumn(covered, F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)"))
+    for windows, last in _window_sets(benchmark, ngram, max_windows):
+        rows = rows.mapInArrow(clean(windows), rows.schema)
+        if not last:  # what short items cover is carried from scan to scan
+            rows = materialize(rows, "decontaminated")
+    return rows.drop(covered)
 
 
 def _covered(spans: Column) -> Column:

@@ -68,8 +68,9 @@ def test_short_items_need_more_than_a_mention(spark, max_windows):
     long = "one two three four five six seven eight nine ten eleven"
     bench = spark.createDataFrame([(1, "the capital"), (2, "of France"), (3, long)], "item_id bigint, text string")
     docs = [(1, "We went to see the capital and then took a train home"), (2, "The capital of France?"), (3, f"So {long} and many more words " * 3)]
+    docs += [(4, "The capital, in the middle of France"), (5, "In the middle is the capital of all of France")]
     kept = remove_contaminated(documents(spark, docs), bench, max_windows=max_windows, short_share=0.5)
-    assert [r.doc_id for r in kept.collect()] == [1]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 5]  # in 4 two items cover half only together
 
 
 def test_empty_tables(spark):
