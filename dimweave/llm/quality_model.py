@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dimweave.llm.labels import held_out
 from dimweave.llm.tables import read_texts
 from dimweave.llm.tokens import ALPHANUMERIC, Words, words
+from dimweave.sources.workspace import materialize
 
 _BYTES = np.arange(256)
 #: Kinds of bytes whose share of a text is a feature.
@@ -118,12 +119,14 @@ def take(x: Features, rows: np.ndarray) -> Features:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, buckets: int = 1 << 14, sample: int = 20_000
+    docs: DataFrame, labels: DataFrame, buckets: int = 1 << 14, sample: int = 20_000, entries: int = 40_000_000
 ) -> FactorisationMachine | None:
     """Learn from documents with a ``quality`` of 0 or 1 outside the held-out fold.
 
     At most ``sample`` labelled documents are used, those with the lowest hash
-    of their id.  Without documents of both labels there is no model.
+    of their id, and no more than have ``entries`` features in all (of 8 bytes
+    each), as they are learned from on one machine.  Each is read whole.
+    Without documents of both labels there is no model.
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
     chosen = known.select(F.col("doc_id").alias("id"), "quality").orderBy(F.xxhash64("id"), "id", "quality").limit(sample)
@@ -133,12 +136,17 @@ def fit_quality(
             for block in words(batch["text"], ALPHANUMERIC, lower=False):
                 x = text_features(block, buckets)
                 ends = pa.array(x.bounds, pa.int32())
-                label = batch["quality"].slice(block.first, block.texts)
+                known = [batch[c].slice(block.first, block.texts) for c in ("rank", "quality")]
                 index = pa.ListArray.from_arrays(ends, pa.array(x.index, pa.int32()))
-                yield pa.RecordBatch.from_arrays([label, index, pa.ListArray.from_arrays(ends, pa.array(x.value))], ["quality", "index", "value"])
-
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id").select("quality", "text")
-    rows = texts.mapInArrow(describe, "quality int, index array<int>, value array<float>").toArrow()
+                yield pa.RecordBatch.from_arrays([*known, index, pa.ListArray.from_arrays(ends, pa.array(x.value))], ["rank", "quality", "index", "value"])
+
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id").select(F.xxhash64("id").alias("rank"), "quality", "text")
+    described = materialize(texts.mapInArrow(describe, "rank bigint, quality int, index array<int>, value array<float>"), "labelled-features")
+    sizes = described.select("rank", F.size("index").alias("n")).toArrow().sort_by("rank")
+    fit = int(np.searchsorted(np.cumsum(sizes["n"].to_numpy()), entries, side="right"))
+    if fit < len(sizes):
+        described = described.where(F.col("rank") < sizes["rank"][fit].as_py())
+    rows = described.drop("rank").toArrow()
     label = rows["quality"].to_numpy()
     if len(set(label.tolist())) < 2:
         return None

@@ -46,6 +46,18 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, s in scores.items() if s >= 0.7}
 
 
+def test_the_sample_is_bounded(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(FactorisationMachine, "fit", lambda self, x, label: seen.append((len(label), x.bounds[-1])))
+    docs = documents(spark, [(i, f"w{i} and three more words") for i in range(400)])
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    fit_quality(docs, labels)
+    fit_quality(docs, labels, entries=2000)
+    (all_rows, all_entries), (rows, entries) = seen
+    assert all_rows > 250 and all_entries > 2000
+    assert 100 < rows < all_rows and 1900 < entries <= 2000
+
+
 def test_without_labels(spark):
     docs = documents(spark, [(1, "a"), (2, None)])
     labels = spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")
