@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,12 +173,15 @@ def fit_language(docs: DataFrame, per_language: int = 1000, words_each: int = 40
 
     The sample has at most ``per_language`` documents of each language, those
     with the lowest hash of their id, and ``words_each`` words of each, evenly
-    spread over its text; 200 languages fit in it.  Without any document there
-    is no model.
+    spread over its text.  With more than 200 languages each has fewer
+    documents, and none is left out.  Without any document there is no model.
     """
     own = docs.select(F.col("doc_id").alias("id"), "text", "lang").where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = own.select("id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language).limit(200 * per_language)
+    chosen = own.select("id", "lang")
+    for part in (F.pmod(F.xxhash64("id"), F.lit(64)), F.lit(0)):  # a frequent language is thinned in 64 parts first
+        rank = F.row_number().over(Window.partitionBy("lang", part).orderBy(F.xxhash64("id"), "id"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    chosen = chosen.orderBy("rank", "lang").limit(200 * per_language)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,15 +197,16 @@ def fit_language(docs: DataFrame, per_language: int = 1000, words_each: int = 40
     rows = sample.mapInArrow(pick, "word binary, lang string").toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])
     if not len(rows):
         return None
-    languages = sorted(set(rows["lang"].to_pylist()))
-    number = {x: i for i, x in enumerate(languages)}
-    groups: dict[int, tuple[list, list]] = {}
-    for word, lang in zip(rows["word"].to_pylist(), rows["lang"].to_pylist(), strict=True):
-        texts, labels = groups.setdefault(len(word), ([], []))
-        texts.append(np.frombuffer(word, dtype=np.uint8))
-        labels.append(number[lang])
+    languages = sorted(pc.unique(rows["lang"]).to_pylist())
+    label = pc.index_in(rows["lang"], pa.array(languages)).to_numpy().astype(np.int64)
+    length = pc.binary_length(rows["word"]).to_numpy()
+    groups = {}
+    for first in np.sort(np.unique(length, return_index=True)[1]):
+        own = length == length[first]
+        letters = b"".join(rows["word"].filter(pa.array(own)).to_pylist())
+        groups[int(length[first])] = np.frombuffer(letters, dtype=np.uint8).reshape(-1, length[first]), label[own]
     model = ByteTagger(languages)
-    model.fit({n: (np.stack(texts), np.array(labels)) for n, (texts, labels) in groups.items()})
+    model.fit(groups)
     return model
 
 

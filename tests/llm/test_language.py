@@ -44,6 +44,12 @@ def test_odd_rows(spark):
     assert all(0 <= s <= 1 for _, s in told.values())
 
 
+def test_no_language_is_left_out(spark):
+    rows = documents(spark, [(i, f"word{i % 300} text") for i in range(1500)])
+    model = fit_language(rows.selectExpr("*", "concat('l', doc_id % 300) as lang"), per_language=2)
+    assert len(model.languages) == 300
+
+
 def test_without_languages(spark):
     docs = documents(spark, [(1, "word")]).selectExpr("*", "cast(null as string) as lang")
     assert fit_language(docs) is None
