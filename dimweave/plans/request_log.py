@@ -4,9 +4,11 @@ host date lists that later requests bring up to date."""
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from dimweave.functions.ids import decimal_text
 from dimweave.operators.activity import cohort_retention
@@ -135,13 +137,34 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
 def catch_up_hosts(spark: SparkSession, root: str, path: str, chunk: int = 32) -> list:
     """Bring the stored host date lists up to date with the later requests; returns the days written.
 
-    Days before the earliest new activity stay as they are.  A run that was
-    stopped, or is repeated, writes the days from there on again.
+    The hosts and days that the lists hold are kept beside them, in the folder
+    ``_taken``.  So only the first run reads the first log again, and a run
+    that finds no new host or day writes nothing.  Days before the earliest new
+    activity stay as they are.  What a run took in counts once its name is in
+    ``_taken_runs``, the last thing that it writes: a run that was stopped is
+    done again from its earliest new activity on.
     """
-    log = materialize(_whole_log(spark, root).distinct(), "host-days")
-    known = host_days(valid_events(events(spark, root)))
-    new = host_days(log).join(known, ["host", "day"], "left_anti").agg(F.min("day")).first()[0]
-    return store_datelists(spark, log, path, chunk, since=new)
+    taken, finished = (f"{path.rstrip('/')}/{name}" for name in ("_taken", "_taken_runs"))
+    try:
+        runs = [r.run for r in spark.read.schema("run string").parquet(finished).collect()]
+    except AnalysisException:
+        runs = []
+    if runs:
+        known = spark.read.schema("host string, day date, run string").parquet(taken).where(F.col("run").isin(runs))
+    else:
+        known = valid_events(events(spark, root))
+    known = known.select("host", "day")
+    later = valid_events(read_table(spark, root, "later_requests")).select("host", "day")
+    both = known.withColumn("new", F.lit(False)).union(later.withColumn("new", F.lit(True)))
+    log = materialize(both.groupBy("host", "day").agg(F.min("new").alias("new")), "host-days")
+    new = log.where("new")
+    if runs and new.isEmpty():
+        return []
+    written = store_datelists(spark, log, path, chunk, since=host_days(new).agg(F.min("day")).first()[0])
+    run = uuid.uuid4().hex
+    (new if runs else log).select("host", "day", F.lit(run).alias("run")).write.mode("append").partitionBy("run").parquet(taken)
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(finished)
+    return written
 
 
 def hosts_cumulated_catch_up(spark: SparkSession, root: str) -> DataFrame:

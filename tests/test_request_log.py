@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from dimweave.plans import request_log, web
+from dimweave.sources import periods
 from tests.conftest import data_dir
 from tests.handmade import write_table
 
@@ -133,6 +134,51 @@ def test_catching_up_again_changes_nothing(spark, log, tmp_path):
     assert seen[0] == seen[1] and len(seen[0]) == 2 * 63  # two hosts from 30 January through 2 April
 
 
+def files_by_day(path):
+    return {day.name: sorted(f.name for f in day.glob("*.parquet")) for day in path.glob("today_date=*")}
+
+
+def test_catching_up_writes_only_what_new_requests_change(spark, log, tmp_path):
+    path = tmp_path / "hosts"
+    web.write_hosts(spark, log, str(path))
+    assert request_log.catch_up_hosts(spark, log, str(path))
+    before = files_by_day(path)
+    assert request_log.catch_up_hosts(spark, log, str(path)) == []
+    assert files_by_day(path) == before
+    write_table(spark, str(tmp_path), "later_requests", [{"request_id": 5, "host": "c", "event_time": "2023-03-30 09:00:00"}])
+    written = request_log.catch_up_hosts(spark, str(tmp_path), str(path))  # without the first log
+    assert written == [D(2023, 3, 30), D(2023, 3, 31), D(2023, 4, 1), D(2023, 4, 2)]
+    after = files_by_day(path)
+    assert {day for day in after if after[day] != before[day]} == {f"today_date={d}" for d in written}
+    got = {(r.host, r.today_date): r.host_activity_datelist for r in spark.read.schema(request_log.HOST_LISTS).parquet(str(path)).collect()}
+    days = {("a", D(2023, 1, 30)), ("a", D(2023, 1, 31)), ("b", D(2023, 1, 31)), ("a", D(2023, 2, 2)), ("b", D(2023, 1, 30)), ("c", D(2023, 3, 30))}
+    assert got == date_lists(days, D(2023, 4, 2))
+
+
+def test_a_stopped_catch_up_is_done_again(spark, log, tmp_path, monkeypatch):
+    path = str(tmp_path / "hosts")
+    web.write_hosts(spark, log, path)
+    write, calls = periods.write_periods, []
+
+    def stop_at_the_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("disk lost")
+        write(*args)
+
+    # a run that was stopped while it noted what it took in leaves rows that do not count
+    left = spark.createDataFrame([("a", D(2023, 1, 30), "x")], "host string, day date, run string")
+    left.write.partitionBy("run").parquet(f"{path}/_taken")
+    with monkeypatch.context() as patch:
+        patch.setattr(periods, "write_periods", stop_at_the_second)
+        with pytest.raises(OSError, match="disk lost"):
+            request_log.catch_up_hosts(spark, log, path)
+    assert request_log.catch_up_hosts(spark, log, path)[0] == D(2023, 1, 30)
+    assert sorted(spark.read.schema(request_log.HOST_LISTS).parquet(path).select("host", "today_date", "host_activity_datelist").collect()) == sorted(
+        request_log.hosts_cumulated_catch_up(spark, log).select("host", "today_date", "host_activity_datelist").collect()
+    )
+
+
 def test_days_are_stored_apart_and_a_step_reads_its_own(spark, log, tmp_path):
     _, stored = web.store_event_times(spark, log, str(tmp_path / "events"))
     day = web.event_days(spark, stored, D(2023, 1, 31))
