@@ -165,21 +165,23 @@ def _send(tries: int):
     """Each run's entries, cut where the next trie's contexts begin."""
     firsts = np.array([(k << 64) // tries for k in range(1, tries)], dtype=np.uint64)
 
+    def send_run(run: pa.Scalar, texts: pa.Scalar, learn: pa.Scalar) -> pa.RecordBatch:
+        token, before, text = _tokens(texts.values)
+        learn = learn.values.to_numpy(zero_copy_only=False).astype(np.float64)[text]
+        context, follower, count, *_ = _entries(token, before, learn)
+        cuts = [0, *np.searchsorted(context, firsts), len(context)]
+        parts = [(k, slice(*cuts[k : k + 2])) for k in range(tries) if cuts[k] < cuts[k + 1]]
+        # a context is sent once, with its word's own entry
+        word = [(context[own][follower[own] == 0], follower[own], count[own]) for _, own in parts]
+        blobs = [pa.array([_planes(w[k], width) for w in word], pa.binary()) for k, width in enumerate((8, 5, 4))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([k for k, _ in parts], pa.int32()), pa.array([run.as_py()] * len(parts), pa.int64()), *blobs],
+            ["trie", "run", "context", "follower", "count"],
+        )
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run, texts, learn in zip(batch["run"], batch["text"], batch["learn"], strict=True):
-                token, before, text = _tokens(texts.values)
-                learn = learn.values.to_numpy(zero_copy_only=False).astype(np.float64)[text]
-                context, follower, count, *_ = _entries(token, before, learn)
-                cuts = [0, *np.searchsorted(context, firsts), len(context)]
-                parts = [(k, slice(*cuts[k : k + 2])) for k in range(tries) if cuts[k] < cuts[k + 1]]
-                # a context is sent once, with its word's own entry
-                word = [(context[own][follower[own] == 0], follower[own], count[own]) for _, own in parts]
-                blobs = [pa.array([_planes(w[k], width) for w in word], pa.binary()) for k, width in enumerate((8, 5, 4))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in parts], pa.int32()), pa.array([run.as_py()] * len(parts), pa.int64()), *blobs],
-                    ["trie", "run", "context", "follower", "count"],
-                )
+            yield from map(send_run, batch["run"], batch["text"], batch["learn"])  # a run's arrays go before the next one's come
 
     return send
 
@@ -189,12 +191,17 @@ def _answer(table: pa.Table) -> pa.Table:
     read = lambda name, kind, width=0: [_numbers(x.as_buffer(), kind, width) for x in table[name]]
     followers = read("follower", np.uint64, 5)
     contexts = [c[np.cumsum(f == 0) - 1] for c, f in zip(read("context", np.uint64), followers, strict=True)]
-    context, follower, count = np.concatenate(contexts), np.concatenate(followers), np.concatenate(read("count", np.uint32))
+    ends = np.cumsum([len(f) for f in followers])[:-1]
+    context, follower = np.concatenate(contexts), np.concatenate(followers)
+    contexts, followers = np.split(context, ends), np.split(follower, ends)  # views, so that all is held once
     order = np.lexsort((follower, context))
     context, follower = context[order], follower[order]
     first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (follower[1:] != follower[:-1])))
-    total = np.add.reduceat(count[order].astype(np.int64), first)
-    trie = Trie(context[first], follower[first], total)
+    total = np.add.reduceat(np.concatenate(read("count", np.uint32))[order].astype(np.int64), first)
+    context, follower = context[first], follower[first]
+    del order, first
+    trie = Trie(context, follower, total)
+    del context, follower, total
     rows = []
     for own, next_ in zip(contexts, followers, strict=True):
         count, rest, chance = trie.find(own, next_)
@@ -209,22 +216,32 @@ def _answer(table: pa.Table) -> pa.Table:
 def _score(tokens: int, kinds: int):
     """Add up each text's scores from the answers to its run."""
 
+    def score_run(ids: pa.Scalar, texts: pa.Scalar, answers: pa.Scalar) -> pa.RecordBatch:
+        token, before, text = _tokens(texts.values)
+        _, follower, _, pair, word, context = _entries(token, before, None)
+        share_of = np.where(before == _START, context, np.append(context, word[:-1]))
+        del token, before
+        parts = sorted(answers.values.to_pylist(), key=lambda a: a["trie"])
+        read = lambda name, kind: np.concatenate([_numbers(a[name], kind) for a in parts])
+        values = np.zeros(len(follower))  # the single words' shares of the probability, and then the pairs' own
+        values[follower == 0] = restore(read("rest", np.uint16))
+        share = values[share_of]
+        del share_of
+        values[follower != 0] = restore(read("chance", np.uint16))
+        chance = values[pair]
+        del pair
+        values[follower == 0] = read("count", np.int64)
+        count = values[word]
+        del word, values, follower, parts
+        add = lambda x: np.bincount(text, x, minlength=len(texts.values))
+        alone = (count + 0.1) / (tokens + 0.1 * (kinds + 1))
+        whole = [pa.array(add(x).astype(np.int64)) for x in (None, count > 0)]
+        sums = [pa.array(add(np.log10(alone))), pa.array(add(np.log10(chance + share * alone)))]
+        return pa.RecordBatch.from_arrays([ids.values, *whole, *sums], ["id", "n_tokens", "n_known", "base_score", "score"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts, answers in zip(batch["id"], batch["text"], batch["answers"], strict=True):
-                token, before, text = _tokens(texts.values)
-                _, follower, _, pair, word, context = _entries(token, before, None)
-                parts = sorted(answers.as_py(), key=lambda a: a["trie"])
-                read = lambda name, kind, parts=parts: np.concatenate([_numbers(a[name], kind) for a in parts])
-                count, rest, chance = np.zeros(len(follower), dtype=np.int64), np.zeros(len(follower)), np.zeros(len(follower))
-                count[follower == 0], rest[follower == 0] = read("count", np.int64), restore(read("rest", np.uint16))
-                chance[follower != 0] = restore(read("chance", np.uint16))
-                alone = (count[word] + 0.1) / (tokens + 0.1 * (kinds + 1))
-                share = rest[np.where(before == _START, context, np.append(context, word[:-1]))]
-                add = lambda x, text=text, texts=texts: np.bincount(text, x, minlength=len(texts.values))
-                whole = [pa.array(add(x).astype(np.int64)) for x in (np.ones(len(text)), count[word] > 0)]
-                sums = [pa.array(add(np.log10(x))) for x in (alone, chance[pair] + share * alone)]
-                yield pa.RecordBatch.from_arrays([ids.values, *whole, *sums], ["id", "n_tokens", "n_known", "base_score", "score"])
+            yield from map(score_run, batch["id"], batch["text"], batch["answers"])
 
     return score
 
@@ -258,8 +275,9 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id") -> Da
     answers = materialize(answers, "trie-answers")
     totals = answers.select("trie", "tokens", "kinds").distinct().agg(F.sum("tokens"), F.sum("kinds")).first()
     tokens, kinds = totals[0] or 0, totals[1] or 0
-    by_run = answers.groupBy("run").agg(F.collect_list(F.struct("trie", "count", "rest", "chance")).alias("answers"))
-    scored = runs.join(by_run, "run").select("id", "text", "answers")
+    tasks = max(1, runs.count())  # a task holds its runs at once, so it gets one or a few
+    by_run = answers.repartition(tasks, "run").groupBy("run").agg(F.collect_list(F.struct("trie", "count", "rest", "chance")).alias("answers"))
+    scored = runs.repartition(tasks, "run").join(by_run, "run").select("id", "text", "answers")
     scored = scored.mapInArrow(_score(tokens, kinds), f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.withColumnRenamed("id", id_column).withColumn("train_tokens", F.lit(tokens).cast("bigint"))
 
