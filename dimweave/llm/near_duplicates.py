@@ -18,7 +18,7 @@ Every link is confirmed on the full sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.llm.components import connected_components
+from dimweave.llm.membership import may_hold, member_filter
 from dimweave.llm.tables import read_texts
 from dimweave.llm.tokens import SPACED, Words, mix, shingles, words
 from dimweave.sources.workspace import materialize
@@ -111,17 +112,36 @@ def _prints(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(describe, "id bigint, n_shingles bigint, print binary, keys array<bigint>")
 
 
-def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """The shingle hashes, in order, of the documents with these ids."""
+def set_rows(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The shingle hashes, in order, of the documents with these ids, and of a few others; no text is shuffled."""
+    members = member_filter(ids, "id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words(batch["text"], SPACED):
+            own = batch.filter(pa.array(may_hold(members, batch["id"].to_numpy())))
+            for block in words(own["text"], SPACED):
                 found, bounds = shingle_sets(block, size)
                 sets = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch["id"].slice(block.first, block.texts), pa.array(sets, pa.binary())], ["id", "set"])
+                yield pa.RecordBatch.from_arrays([own["id"].slice(block.first, block.texts), pa.array(sets, pa.binary())], ["id", "set"])
+
+    return docs.where("id is not null").mapInArrow(cut, "id bigint, set binary")
+
+
+def one_each(prints: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Keeps one row for each id; where no id is repeated, rows are left as they are, without a shuffle."""
+    repeated = prints.where("id is not null").groupBy("id").count().where("count > 1")
+    return (lambda rows: rows) if repeated.isEmpty() else (lambda rows: rows.dropDuplicates(["id"]))
 
-    return docs.join(ids, "id", "left_semi").mapInArrow(cut, "id bigint, set binary")
+
+def distinct_groups(members: DataFrame) -> DataFrame:
+    """The rows (``key``, ``id``) of one key of all those that have the same ids, two at least.
+
+    Close copies share most of their keys, and are compared once.
+    """
+    mark = lambda k: F.sum(F.pmod(F.xxhash64("id", F.lit(k)), F.lit(1 << 32)))
+    marks = members.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"), mark(1).alias("one"), mark(2).alias("two"))
+    keys = marks.where("n > 1").groupBy("n", "first", "one", "two").agg(F.min("key").alias("key"))
+    return members.join(keys.select("key", "first"), "key")
 
 
 def _alike(percent: int):
@@ -211,9 +231,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", size: int = 5, p
     classes = materialize(equal.agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")), "equal-sets")
 
     placed = classes.select("id", F.explode("keys").alias("key"))
-    shared = placed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = materialize(placed.join(materialize(shared, "buckets"), "key"), "bucket-members")
-    sets = materialize(_sets(texts, members.select("id").distinct(), size).dropDuplicates(["id"]), "shingle-sets")
+    members = materialize(distinct_groups(placed), "bucket-members")
+    sets = materialize(one_each(prints)(set_rows(texts, members.select("id").distinct(), size)), "shingle-sets")
 
     pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     named = lambda x: sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}"))

@@ -24,11 +24,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.llm.components import connected_components
-from dimweave.llm.near_duplicates import shingle_sets
+from dimweave.llm.membership import may_hold, member_filter
+from dimweave.llm.near_duplicates import distinct_groups, one_each, set_rows, shingle_sets
 from dimweave.llm.tables import read_texts
 from dimweave.llm.tokens import SPACED, mix, words
 from dimweave.sources.workspace import materialize
@@ -107,18 +109,17 @@ def _describe(size: int, percent: int, cells: np.ndarray):
     return describe
 
 
-def _sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """The shingle hashes, in order, of the documents with these ids."""
+def _shared_keys(members: np.ndarray):
+    """Each document with those of its keys that the filter holds, a row each."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words(batch["text"], SPACED):
-                found, bounds = shingle_sets(block, size)
-                sets = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch["id"].slice(block.first, block.texts), pa.array(sets, pa.binary())], ["id", "set"])
+            keys = batch["keys"].flatten()
+            own = may_hold(members, keys.to_numpy())
+            ids = np.repeat(batch["id"].to_numpy(), pc.list_value_length(batch["keys"]).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(ids[own]), keys.filter(pa.array(own))], ["id", "key"])
 
-    own = texts.join(ids, "id", "left_semi").mapInArrow(cut, "id bigint, set binary")
-    return own.dropDuplicates(["id"])
+    return place
 
 
 def _sign_wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -356,7 +357,9 @@ def join_overlapping(docs: DataFrame, id_column: str = "doc_id", size: int = 5,
 
     placed = classes.select("id", F.explode("keys").alias("key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = materialize(placed.join(materialize(shared, "shared-shingles"), "key"), "meetings")
+    shared = member_filter(materialize(shared, "shared-shingles"), "key")
+    placed = classes.select("id", "keys").mapInArrow(_shared_keys(shared), "id bigint, key bigint")
+    members = materialize(distinct_groups(placed).select("key", "id"), "meetings")
 
     def compare(meetings: DataFrame, signed: DataFrame, task, schema: str, label: str) -> DataFrame:
         rows = meetings.join(signed.select("id", "n_shingles", "signature"), "id")
@@ -366,11 +369,14 @@ def join_overlapping(docs: DataFrame, id_column: str = "doc_id", size: int = 5,
     one_block = [F.lit(0).alias("i"), F.lit(0).alias("j")]
     wide = "id bigint, n_shingles bigint, signature binary"
     pairs = compare(_first_meetings(members), classes, _smallest_partners(percent), "a bigint, b bigint", "candidates")
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
-    sets = materialize(_sets(texts, ids, size), "shingle-sets")
+    both = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    once = one_each(prints)
+    ids = materialize(both(pairs), "candidate-ids")
+    signed = materialize(once(set_rows(texts, ids, size).mapInArrow(_sign_wide, wide)), "wide-signatures")
     couples = pairs.select(F.xxhash64("a", "b").alias("key"), *one_block, F.explode(F.array("a", "b")).alias("id"))
     couples = couples.withColumn("root", F.col("id"))
-    pairs = compare(couples, sets.mapInArrow(_sign_wide, wide), _smallest_partners(percent), "a bigint, b bigint", "close-candidates")
+    pairs = compare(couples, signed, _smallest_partners(percent), "a bigint, b bigint", "close-candidates")
+    sets = materialize(once(set_rows(texts, both(pairs), size)), "shingle-sets")
     named = lambda x: sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}"))
     found = pairs.join(named("b"), "b").join(named("a"), "a").select("a", "b", "set_a", "set_b")
     links = materialize(found.mapInArrow(_confirm(percent), "a bigint, b bigint"), "links")
@@ -378,10 +384,9 @@ def join_overlapping(docs: DataFrame, id_column: str = "doc_id", size: int = 5,
 
     apart = "key bigint, id bigint, root bigint"
     rest = compare(_open_meetings(members, roots), classes, _still_apart(percent), apart, "still-apart")
-    missing = rest.select("id").distinct().join(ids, "id", "left_anti")
-    if not missing.isEmpty():  # their partners are in other blocks only
-        sets = sets.union(materialize(_sets(texts, missing, size), "shingle-sets"))
-    rest = compare(rest.select("key", *one_block, "id", "root"), sets.mapInArrow(_sign_wide, wide), _still_apart(percent), apart, "close-apart")
+    signed = materialize(once(set_rows(texts, rest.select("id").distinct(), size).mapInArrow(_sign_wide, wide)), "wide-signatures")
+    rest = compare(rest.select("key", *one_block, "id", "root"), signed, _still_apart(percent), apart, "close-apart")
+    sets = materialize(once(set_rows(texts, rest.select("id").distinct(), size)), "shingle-sets")
     more = rest.join(sets, "id").groupBy("key").applyInArrow(_link_block(percent), "a bigint, b bigint")
     more = materialize(more.distinct(), "more-links")
     if not more.isEmpty():
