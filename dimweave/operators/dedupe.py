@@ -1,17 +1,19 @@
 """Duplicate screens and deduplication.
 
-All of these are hash aggregations with a map-side partial step, so a key
-that holds a large share of the rows collapses within each input partition
-before the shuffle.
+In all of these a key that holds a large share of the rows collapses within
+each input partition before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimweave.operators.spread import spread
+
 
 def find_duplicates(df: DataFrame, keys: Sequence[str], count_name: str = "count_dups") -> DataFrame:
     """Keys held by more than one row, null grouped with null, with their row count."""
@@ -27,6 +29,22 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def distinct_log_rows(df: DataFrame) -> DataFrame:
+    """:func:`distinct_rows` for long logs in files, most of whose rows are distinct.
+
+    A partial aggregation would hold nearly all rows of an input partition in
+    memory.  Here copies are dropped batch by batch before the shuffle, and
+    what is left is dealt to as many tasks as its size needs.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.schema.names
+            yield from pa.Table.from_batches([batch]).group_by(names).aggregate([]).select(names).to_batches()
+
+    return spread(df.mapInArrow(drop_copies, df.schema), df.count(), *df.columns).distinct()
+
+
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
     """One whole row per key.
 

@@ -25,7 +25,7 @@ from dimweave.operators.activity import (
     datelist_bitmask,
     datelist_step,
 )
-from dimweave.operators.dedupe import distinct_rows
+from dimweave.operators.dedupe import distinct_log_rows
 from dimweave.operators.lifecycle import lifecycle_backfill
 from dimweave.sources.workspace import materialize
 from dimweave.sources.periods import read_period, run_resumable_backfill, write_periods
@@ -235,7 +235,7 @@ def web_events_orphan_devices(spark: SparkSession, root: str) -> DataFrame:
 
 def web_events_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct request row once: resends and other exact repeats removed."""
-    return distinct_rows(events(spark, root))
+    return distinct_log_rows(events(spark, root))
 
 
 def daily_active_users_by_browser(spark: SparkSession, root: str) -> DataFrame:
