@@ -260,7 +260,16 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     found = materialize(near_duplicates(rows, key, size, percent).select(key, "component"), "components")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))[key]
     kept = found.join(rows.select(key, "doc_id"), key).groupBy("component").agg(first.alias(key))
-    return rows.join(found.join(kept, key, "left_anti").select(key), key, "left_anti").drop(key)
+    dropped = materialize(found.join(kept, key, "left_anti").select(key), "dropped-documents")
+    members = member_filter(dropped, key)
+
+    @F.arrow_udf("boolean")
+    def may_drop(keys: pa.Array) -> pa.Array:
+        return pa.array(may_hold(members, keys.to_numpy()))
+
+    marked = rows.withColumn("may_drop", may_drop(key))
+    unsure = marked.where("may_drop").join(dropped, key, "left_anti")
+    return marked.where("not may_drop").unionByName(unsure).drop(key, "may_drop")
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
