@@ -12,6 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from dimweave.functions.ids import decimal_text
 from dimweave.operators.activity import cohort_retention
+from dimweave.operators.spread import spread
 from dimweave.plans.web import event_days, events, host_days, store_datelists, valid_events, write_hosts
 from dimweave.sources.periods import write_periods
 from dimweave.sources.tables import read_table
@@ -106,8 +107,12 @@ def half_hours(requests: DataFrame) -> DataFrame:
     )
 
 
-def join_visits(parts: DataFrame) -> DataFrame:
-    """The visits that these half-hours make up: a visit ends after 30 minutes without a request."""
+def join_visits(parts: DataFrame, rows: int) -> DataFrame:
+    """The visits that these half-hours make up: a visit ends after 30 minutes without a request.
+
+    ``rows`` is about how many half-hours there are, or an upper bound.
+    """
+    parts = spread(parts, rows, "user_id")
     in_order = Window.partitionBy("user_id").orderBy("start")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opens = F.col("start") >= F.max("end").over(before) + F.expr("interval 30 minutes")
@@ -128,7 +133,8 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     Only half-hours are sorted by user, which keeps a crawler's share of the
     log out of a single task.
     """
-    return join_visits(half_hours(valid_events(events(spark, root))))
+    log = events(spark, root)
+    return join_visits(half_hours(valid_events(log)), log.count())
 
 
 # -------------------------------------------------- date lists, brought up to date

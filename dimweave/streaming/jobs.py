@@ -283,4 +283,4 @@ def read_user_visits(spark: SparkSession, run: StreamRun) -> DataFrame:
     written = spark.read.parquet(run.sink("half_hours"))
     keys = ["user_id", "host", "day", "half_hour"]
     latest = F.max_by(F.struct("start", "end", "n"), "batch_id")
-    return join_visits(written.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*"))
+    return join_visits(written.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*"), written.count())
