@@ -29,6 +29,7 @@ from dimweave.llm.components import connected_components
 from dimweave.llm.membership import may_hold, member_filter
 from dimweave.llm.tables import read_texts
 from dimweave.llm.tokens import SPACED, Words, mix, shingles, words
+from dimweave.llm.worker_memory import tidy
 from dimweave.sources.workspace import materialize
 
 #: Documents in a block; two blocks are compared in one task.
@@ -109,22 +110,32 @@ def _prints(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
                 columns = [ids, pa.array(count), pa.array(prints, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "print", "keys"])
 
-    return docs.mapInArrow(describe, "id bigint, n_shingles bigint, print binary, keys array<bigint>")
+    return docs.mapInArrow(tidy(describe), "id bigint, n_shingles bigint, print binary, keys array<bigint>")
 
 
-def set_rows(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """The shingle hashes, in order, of the documents with these ids, and of a few others; no text is shuffled."""
+def member_sets(ids: DataFrame, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]]:
+    """Cuts batches of documents into ids, shingle hashes and each set's bounds, for those with these ids and a few others."""
     members = member_filter(ids, "id")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         for batch in batches:
             own = batch.filter(pa.array(may_hold(members, batch["id"].to_numpy())))
             for block in words(own["text"], SPACED):
-                found, bounds = shingle_sets(block, size)
-                sets = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([own["id"].slice(block.first, block.texts), pa.array(sets, pa.binary())], ["id", "set"])
+                yield own["id"].slice(block.first, block.texts), *shingle_sets(block, size)
+
+    return cut
+
+
+def set_rows(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The shingle hashes, in order, of the documents with these ids, and of a few others; no text is shuffled."""
+    cut = member_sets(ids, size)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, found, bounds in cut(batches):
+            sets = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([own, pa.array(sets, pa.binary())], ["id", "set"])
 
-    return docs.where("id is not null").mapInArrow(cut, "id bigint, set binary")
+    return docs.where("id is not null").mapInArrow(tidy(rows), "id bigint, set binary")
 
 
 def one_each(prints: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -237,7 +248,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", size: int = 5, p
     pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     named = lambda x: sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}"))
     found = pairs.join(named("b"), "b").join(named("a"), "a").select("a", "b", "set_a", "set_b")
-    links = materialize(found.mapInArrow(_alike(percent), "a bigint, b bigint"), "links")
+    links = materialize(found.mapInArrow(tidy(_alike(percent)), "a bigint, b bigint"), "links")
     roots = materialize(connected_components(links), "roots")
     more = materialize(_more_links(members, sets, roots, percent), "more-links")
     if not more.isEmpty():

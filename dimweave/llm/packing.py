@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from dimweave.llm.tables import read_texts
 from dimweave.llm.tokens import LETTERS_OR_MARKS, Words, WordSlots, words
+from dimweave.llm.worker_memory import tidy
 
 #: Tokens in laid out sequences that a task holds before it returns them.
 _OUTPUT_TOKENS = 1 << 20
@@ -270,7 +271,7 @@ def pack_documents(
             yield flush()
 
     rows = docs.select(F.col(id_column).alias("doc"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(pack, f"doc {id_type}, {_PIECES}").withColumnRenamed("doc", id_column)
+    return rows.mapInArrow(tidy(pack), f"doc {id_type}, {_PIECES}").withColumnRenamed("doc", id_column)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

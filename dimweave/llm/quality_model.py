@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dimweave.llm.labels import held_out
 from dimweave.llm.tables import read_texts
 from dimweave.llm.tokens import ALPHANUMERIC, Words, words
+from dimweave.llm.worker_memory import tidy
 from dimweave.sources.workspace import materialize
 
 _BYTES = np.arange(256)
@@ -141,7 +142,7 @@ def fit_quality(
                 yield pa.RecordBatch.from_arrays([*known, index, pa.ListArray.from_arrays(ends, pa.array(x.value))], ["rank", "quality", "index", "value"])
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id").select(F.xxhash64("id").alias("rank"), "quality", "text")
-    described = materialize(texts.mapInArrow(describe, "rank bigint, quality int, index array<int>, value array<float>"), "labelled-features")
+    described = materialize(texts.mapInArrow(tidy(describe), "rank bigint, quality int, index array<int>, value array<float>"), "labelled-features")
     sizes = described.select("rank", F.size("index").alias("n")).toArrow().sort_by("rank")
     fit = int(np.searchsorted(np.cumsum(sizes["n"].to_numpy()), entries, side="right"))
     if fit < len(sizes):
@@ -182,7 +183,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine | None, id_column
 
     id_type = docs.select(id_column).dtypes[0][1]
     rows = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(score, f"id {id_type}, score double").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(tidy(score), f"id {id_type}, score double").withColumnRenamed("id", id_column)
 
 
 def keep_good(docs: DataFrame, model: FactorisationMachine | None, threshold: float = 0.7) -> DataFrame:
@@ -193,7 +194,7 @@ def keep_good(docs: DataFrame, model: FactorisationMachine | None, threshold: fl
         for batch in batches:
             yield batch.filter(pa.array(_scores(shared.value, batch["text"]) >= threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(tidy(keep), docs.schema)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ ALPHANUMERIC = (
 LETTERS_OR_MARKS = np.where(~SPACED, 0, np.where((_BYTES >= 128) | (_BYTES < 32) | np.isin(_BYTES, list(b"'\x7f")), 3, np.where(ALPHANUMERIC, 1, 2)))
 
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -106,7 +106,9 @@ class Words(NamedTuple):
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of a text column; a null is an empty text."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = texts.cast(pa.large_string())
+    if texts.null_count:  # filling copies all texts
+        texts = pc.fill_null(texts, "")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return bounds, np.frombuffer(data, dtype=np.uint8) if data else np.empty(0, dtype=np.uint8)
