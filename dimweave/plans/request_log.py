@@ -97,12 +97,18 @@ def host_monthly_retention(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ visits
 
 
-def half_hours(requests: DataFrame) -> DataFrame:
-    """Each user's requests as one row per clock half-hour and host; those of one half-hour always belong together."""
+def half_hours(requests: DataFrame, rows: int | None = None) -> DataFrame:
+    """Each user's requests as one row per clock half-hour and host; those of one half-hour always belong together.
+
+    With ``rows``, about how many requests there are, they are dealt out before
+    they are grouped.  Few share a half-hour, so a task that groups what it
+    reads holds nearly all of its file's part in memory.
+    """
     known = requests.where("user_id is not null")
     timed = known.select("user_id", "host", "day", F.col("event_time").cast("timestamp_ntz").alias("at"))
-    half_hour = (F.hour("at") * 2 + F.floor(F.minute("at") / 30)).alias("half_hour")
-    return timed.groupBy("user_id", "host", "day", half_hour).agg(
+    timed = timed.withColumn("half_hour", F.hour("at") * 2 + F.floor(F.minute("at") / 30))
+    keys = ["user_id", "host", "day", "half_hour"]
+    return (timed if rows is None else spread(timed, rows, *keys)).groupBy(*keys).agg(
         F.min("at").alias("start"), F.max("at").alias("end"), F.count("*").alias("n")
     )
 
@@ -134,7 +140,8 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     log out of a single task.
     """
     log = events(spark, root)
-    return join_visits(half_hours(valid_events(log)), log.count())
+    rows = log.count()
+    return join_visits(half_hours(valid_events(log), rows), rows)
 
 
 # -------------------------------------------------- date lists, brought up to date

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dimweave.operators.dedupe import distinct_log_rows
 from dimweave.operators.spread import TASK_ROWS, spread
-from dimweave.plans.request_log import join_visits
+from dimweave.plans.request_log import half_hours, join_visits
 
 
 def test_tasks_grow_with_the_rows(spark):
@@ -26,6 +26,22 @@ def test_visits_are_sorted_in_as_many_tasks_as_the_log_needs(spark):
     assert visits.rdd.getNumPartitions() == max(90, spark.sparkContext.defaultParallelism)
 
 
+def test_requests_are_dealt_out_before_they_are_grouped(spark, capsys):
+    at = F.timestamp_seconds(F.col("id") * 600).cast("timestamp_ntz")
+    requests = spark.range(12).select(
+        (F.col("id") % 1).cast("decimal(20,0)").alias("user_id"),
+        (F.col("id") % 1).cast("string").alias("host"),
+        at.cast("date").alias("day"),
+        at.cast("string").alias("event_time"),
+    )
+    found = half_hours(requests, 90 * TASK_ROWS)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+    assert found.rdd.getNumPartitions() == max(90, spark.sparkContext.defaultParallelism)
+    assert sorted((r.half_hour, r.n) for r in found.collect()) == [(0, 3), (1, 3), (2, 3), (3, 3)]
+
+
 def test_copies_of_log_rows_go_before_the_shuffle(spark, scratch, capsys):
     schema = "url string, user_id decimal(20,0)"
     one = Decimal(1)
