@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from dimweave.llm.components import connected_components
 from dimweave.llm.membership import may_hold, member_filter
-from dimweave.llm.near_duplicates import distinct_groups, one_each, set_rows, shingle_sets
+from dimweave.llm.near_duplicates import distinct_groups, member_sets, one_each, set_rows, shingle_sets
 from dimweave.llm.tables import read_texts
 from dimweave.llm.tokens import SPACED, mix, words
+from dimweave.llm.worker_memory import tidy
 from dimweave.sources.workspace import materialize
 
 #: Documents in a block; a task compares one or two blocks.
@@ -65,7 +66,7 @@ def crowded_cells(docs: DataFrame, size: int) -> np.ndarray:
         cells, own = np.append(full, -1), np.append(counts[full], total)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(own, pa.int64())], ["cell", "n"])
 
-    counted = materialize(docs.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")), "cells")
+    counted = materialize(docs.select("text").mapInArrow(tidy(count), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")), "cells")
     total = counted.where("cell = -1").agg(F.sum("n")).first()[0] or 0
     full = counted.where((F.col("cell") >= 0) & (F.col("n") >= max(CROWDED, CROWDED * total / CELLS)))
     return full.select("cell").toArrow()["cell"].to_numpy()
@@ -122,16 +123,22 @@ def _shared_keys(members: np.ndarray):
     return place
 
 
-def _sign_wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sizes and wide signatures of sets."""
-    for batch in batches:
-        for at in range(0, len(batch), BLOCK):
-            part = batch.slice(at, BLOCK)
-            sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in part["set"]]
-            size = np.array([len(s) for s in sets])
-            signs = signatures(np.concatenate(sets), np.concatenate([[0], np.cumsum(size)]), WIDE)
-            columns = [part["id"], pa.array(size), pa.array([x.tobytes() for x in signs], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "signature"])
+def wide_signatures(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The sizes and wide signatures of the sets of the documents with these ids, and of a few others.
+
+    Sets are cut and signed in one step: two would need two Python workers for each task.
+    """
+    cut = member_sets(ids, size)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, found, bounds in cut(batches):
+            for at in range(0, len(own), BLOCK):
+                ends = bounds[at : at + BLOCK + 1]
+                signs = signatures(found[ends[0] : ends[-1]], ends - ends[0], WIDE)
+                columns = [own.slice(at, BLOCK), pa.array(np.diff(ends)), pa.array([x.tobytes() for x in signs], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "signature"])
+
+    return docs.where("id is not null").mapInArrow(tidy(sign), "id bigint, n_shingles bigint, signature binary")
 
 
 class Level(NamedTuple):
@@ -347,7 +354,7 @@ def join_overlapping(docs: DataFrame, id_column: str = "doc_id", size: int = 5,
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
     described = texts.mapInArrow(
-        _describe(size, percent, crowded_cells(texts, size)),
+        tidy(_describe(size, percent, crowded_cells(texts, size))),
         "id bigint, n_shingles bigint, print binary, signature binary, keys array<bigint>",
     )
     prints = materialize(described, "set-prints")
@@ -358,33 +365,32 @@ def join_overlapping(docs: DataFrame, id_column: str = "doc_id", size: int = 5,
     placed = classes.select("id", F.explode("keys").alias("key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     shared = member_filter(materialize(shared, "shared-shingles"), "key")
-    placed = classes.select("id", "keys").mapInArrow(_shared_keys(shared), "id bigint, key bigint")
+    placed = classes.select("id", "keys").mapInArrow(tidy(_shared_keys(shared)), "id bigint, key bigint")
     members = materialize(distinct_groups(placed).select("key", "id"), "meetings")
 
     def compare(meetings: DataFrame, signed: DataFrame, task, schema: str, label: str) -> DataFrame:
         rows = meetings.join(signed.select("id", "n_shingles", "signature"), "id")
         dealt = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles", "id")
-        return materialize(dealt.mapInArrow(task, schema).distinct(), label)
+        return materialize(dealt.mapInArrow(tidy(task), schema).distinct(), label)
 
     one_block = [F.lit(0).alias("i"), F.lit(0).alias("j")]
-    wide = "id bigint, n_shingles bigint, signature binary"
     pairs = compare(_first_meetings(members), classes, _smallest_partners(percent), "a bigint, b bigint", "candidates")
     both = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     once = one_each(prints)
     ids = materialize(both(pairs), "candidate-ids")
-    signed = materialize(once(set_rows(texts, ids, size).mapInArrow(_sign_wide, wide)), "wide-signatures")
+    signed = materialize(once(wide_signatures(texts, ids, size)), "wide-signatures")
     couples = pairs.select(F.xxhash64("a", "b").alias("key"), *one_block, F.explode(F.array("a", "b")).alias("id"))
     couples = couples.withColumn("root", F.col("id"))
     pairs = compare(couples, signed, _smallest_partners(percent), "a bigint, b bigint", "close-candidates")
     sets = materialize(once(set_rows(texts, both(pairs), size)), "shingle-sets")
     named = lambda x: sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}"))
     found = pairs.join(named("b"), "b").join(named("a"), "a").select("a", "b", "set_a", "set_b")
-    links = materialize(found.mapInArrow(_confirm(percent), "a bigint, b bigint"), "links")
+    links = materialize(found.mapInArrow(tidy(_confirm(percent)), "a bigint, b bigint"), "links")
     roots = materialize(connected_components(links), "roots")
 
     apart = "key bigint, id bigint, root bigint"
     rest = compare(_open_meetings(members, roots), classes, _still_apart(percent), apart, "still-apart")
-    signed = materialize(once(set_rows(texts, rest.select("id").distinct(), size).mapInArrow(_sign_wide, wide)), "wide-signatures")
+    signed = materialize(once(wide_signatures(texts, rest.select("id").distinct(), size)), "wide-signatures")
     rest = compare(rest.select("key", *one_block, "id", "root"), signed, _still_apart(percent), apart, "close-apart")
     sets = materialize(once(set_rows(texts, rest.select("id").distinct(), size)), "shingle-sets")
     more = rest.join(sets, "id").groupBy("key").applyInArrow(_link_block(percent), "a bigint, b bigint")

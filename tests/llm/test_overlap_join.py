@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import dimweave.llm.overlap_join as overlap
-from dimweave.llm.overlap_join import join_overlapping, link_sets, overlapping_documents, possible_pairs, signatures
+from dimweave.llm.overlap_join import join_overlapping, link_sets, overlapping_documents, possible_pairs, signatures, wide_signatures
 from tests.conftest import data_dir
 from tests.llm.rows import documents
 from tests.llm.test_near_duplicates import all_pairs, made_up, roots_of
@@ -34,6 +34,17 @@ def test_null_ids_and_empty_tables(spark):
     assert join_overlapping(docs.limit(0)).count() == 0
 
 
+def test_wide_signatures_take_one_python_step(spark, capsys, monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK", 3)
+    docs = spark.createDataFrame([(i, "a few words " * (i % 2) + f"and {i}") for i in range(10)] + [(None, "a b"), (10, " ")], "id bigint, text string")
+    signed = wide_signatures(docs, spark.range(11), 1)
+    signed.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    rows = {r.id: r for r in signed.collect()}
+    assert {i: r.n_shingles for i, r in rows.items()} == {i: 2 + 3 * (i % 2) for i in range(10)} | {10: 0}
+    assert all(int.from_bytes(r.signature).bit_count() == r.n_shingles and len(r.signature) == overlap.WIDE // 8 for r in rows.values())
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=1, max_size=30), st.sampled_from([50, 80, 100]))
 def test_a_tree_rules_out_no_link(groups, percent):
