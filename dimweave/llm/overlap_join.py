@@ -4,6 +4,9 @@ Documents meet by their rarest shingles.  Two sets with 80 percent of their
 union in common share one of the first 20 percent of each, in any order that
 all documents keep; shingles in crowded cells of a fixed hash table go last,
 so that a passage which many documents share brings none of them together.
+Long documents have some shingle in common with many others by chance, the more
+of them the larger the table is, so they meet by two shingles that are
+neighbours in that order in both.
 
 The documents of a meeting form a signature tree.  A leaf has the bitmap of
 its hashed shingles and its size; a node has the union of the bitmaps below it
@@ -32,7 +35,7 @@ from dimweave.llm.components import connected_components
 from dimweave.llm.membership import may_hold, member_filter
 from dimweave.llm.near_duplicates import distinct_groups, member_sets, one_each, set_rows, shingle_sets
 from dimweave.llm.tables import read_texts
-from dimweave.llm.tokens import SPACED, mix, words
+from dimweave.llm.tokens import SPACED, mix, shingles, words
 from dimweave.llm.worker_memory import tidy
 from dimweave.sources.workspace import materialize
 
@@ -40,6 +43,8 @@ from dimweave.sources.workspace import materialize
 BLOCK = 256
 #: Bits of a signature, and of the one that long sets need, which few documents are sent with; children of a node.
 BITS, WIDE, FANOUT = 1024, 16384, 4
+#: Shingles of a set that meets others by neighbours; fewer would not pay for the second key that it needs for each.
+LONG = 1024
 #: Cells of the table that tells crowded shingles, and how many times the mean makes a cell crowded.
 CELLS, CROWDED = 1 << 22, 8
 
@@ -73,21 +78,33 @@ def crowded_cells(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def rarest(found: np.ndarray, bounds: np.ndarray, percent: int, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first shingles of each set, enough of them for every link, and each set's bounds among them.
+    """The keys by which each set meets others, enough of them for every link, and each set's bounds among them.
 
-    ``crowded`` tells for each cell whether its shingles go last.
+    They are its first shingles, or if it is long, hashes of its first pairs of
+    neighbours.  A set that may link with both kinds has both.  ``crowded``
+    tells for each cell whether its shingles go last.
+
+    A shingle that only this set has parts two of its pairs, and one that only
+    the other set has parts one.  So a link leaves one of the first pairs whole
+    if they are more than twice the shingles that this set may have alone.
     """
     size = np.diff(bounds)
     owner = np.repeat(np.arange(len(size)), size)
     late = crowded[_cell(found)]
     if late.any():
         found = found[np.argsort(2 * owner + late, kind="stable")]
-    first = np.where(size > 0, size + percent * size // -100 + 1, 0)
-    return found[np.arange(len(found)) - bounds[owner] < first[owner]], np.concatenate([[0], np.cumsum(first)])
+    place = np.arange(len(found)) - bounds[owner]
+    long = LONG if percent >= 60 else np.inf  # below that, a link may part all pairs
+    ones = np.where((size > 0) & (percent * size < 100 * long), size + percent * size // -100 + 1, 0)
+    pairs = np.where(size >= long, 2 * (100 - percent) * size // 100 + 1, 0)
+    one, pair = place < ones[owner], (place < pairs[owner])[:-1]
+    keys = np.concatenate([found[one], shingles(found, 2)[pair]])
+    order = np.argsort(np.concatenate([owner[one], owner[:-1][pair]]), kind="stable")
+    return keys[order], np.concatenate([[0], np.cumsum(ones + pairs)])
 
 
 def _describe(size: int, percent: int, cells: np.ndarray):
-    """For each document its set's size, print and signature, and its rarest shingles; an empty set has no print."""
+    """For each document its set's size, print and signature, and the keys by which it meets others; an empty set has no print."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded = np.zeros(CELLS, dtype=bool)
@@ -311,6 +328,21 @@ def _confirm(percent: int):
     return confirm
 
 
+def merged_meetings(members: DataFrame) -> DataFrame:
+    """The meetings (``key``, ``id``), as one where their two smallest documents are the same.
+
+    Near copies of a long document meet by hundreds of keys, each time without
+    a few of them.  Meetings that together have more than twice the documents
+    of the largest are of different documents, and stay as they are.
+    ``first`` has the smallest document of each row's meeting.
+    """
+    others = members.where("id > first").groupBy("key").agg(F.min("first").alias("first"), F.min("id").alias("second"), F.count("*").alias("n"))
+    placed = members.select("key", "id").join(others.select("key", F.xxhash64("first", "second").alias("both"), (F.col("n") + 1).alias("n")), "key")
+    sizes = placed.groupBy("both", "id").agg(F.max("n").alias("n")).groupBy("both").agg(F.count("*").alias("all"), F.max("n").alias("n"))
+    alike = sizes.where("all <= 2 * n").select("both", F.col("both").alias("merged"))
+    return placed.join(alike, "both", "left").select(F.coalesce("merged", "key").alias("key"), "id").distinct()
+
+
 def _first_meetings(members: DataFrame) -> DataFrame:
     """All meetings, in blocks that each hold the meeting's first document."""
     sizes = members.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
@@ -366,7 +398,8 @@ def join_overlapping(docs: DataFrame, id_column: str = "doc_id", size: int = 5,
     shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     shared = member_filter(materialize(shared, "shared-shingles"), "key")
     placed = classes.select("id", "keys").mapInArrow(tidy(_shared_keys(shared)), "id bigint, key bigint")
-    members = materialize(distinct_groups(placed).select("key", "id"), "meetings")
+    members = materialize(distinct_groups(placed), "meetings")
+    members = materialize(merged_meetings(members), "merged-meetings")
 
     def compare(meetings: DataFrame, signed: DataFrame, task, schema: str, label: str) -> DataFrame:
         rows = meetings.join(signed.select("id", "n_shingles", "signature"), "id")
